@@ -192,3 +192,30 @@ def rebuild_changes(spark, tables_dir):
 
 def silver_to_payload(spark, tables_dir):
     return audit.typed_to_payload(_typed(spark, tables_dir))
+
+
+def approx_top_users(spark, tables_dir):
+    from eventlake.operators.approx import approx_top_users as top
+    return top(_typed(spark, tables_dir))
+
+
+def approx_distinct_users_by_hour(spark, tables_dir):
+    from eventlake.operators.approx import approx_distinct_users_by_hour as est
+    return est(_typed(spark, tables_dir))
+
+
+def jdbc_roundtrip(spark, tables_dir, url: str | None = None, driver: str | None = None, num_partitions: int = 8):
+    """Write the typed events to a database table and read them back in parallel id ranges.
+
+    Without a URL an embedded in-memory Derby database is used; it lives inside
+    this JVM only, so it suits a single-machine session.
+    """
+    import uuid
+
+    from eventlake.sources import jdbc
+    if url is None:
+        url = f"jdbc:derby:memory:eventlake_{uuid.uuid4().hex[:8]};create=true"
+        driver = driver or "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    typed = _typed(spark, tables_dir)
+    jdbc.write_table(typed, url, "web_events", driver=driver)
+    return jdbc.read_table(spark, url, "web_events", num_partitions=num_partitions, driver=driver)

@@ -25,8 +25,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Bronze table: id, received_at, payload."""
-    return spark.read.schema(RAW_SCHEMA).parquet(path)
+    """Bronze table: id, received_at, payload (batch folders, if any, are not columns)."""
+    return spark.read.schema(RAW_SCHEMA).parquet(path).select("id", "received_at", "payload")
 
 
 def read_typed(spark: SparkSession, path: str) -> DataFrame:

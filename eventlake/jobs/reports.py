@@ -219,3 +219,173 @@ def jdbc_roundtrip(spark, tables_dir, url: str | None = None, driver: str | None
     typed = _typed(spark, tables_dir)
     jdbc.write_table(typed, url, "web_events", driver=driver)
     return jdbc.read_table(spark, url, "web_events", num_partitions=num_partitions, driver=driver)
+
+
+# Reference SQL (DuckDB, tables as views under their names) stating what each
+# report returns. Tests run these beside the Spark jobs and compare the rows.
+# `ts` is the event time as a UTC wall-clock timestamp; shares are rounded half
+# up in integer arithmetic, as the reports do.
+
+_TS = "(timestamp AT TIME ZONE 'UTC')"
+
+
+def _pct(count: str, total: str, places: int) -> str:
+    s = 10 ** places
+    return f"CAST(({200 * s} * {count} + {total}) // (2 * {total}) AS DOUBLE) / {s}"
+
+
+EVENT_TYPE_COUNTS_SQL = """
+SELECT event_type, COUNT(*) AS count FROM web_events GROUP BY event_type
+ORDER BY count DESC, event_type
+"""
+
+USER_EVENT_COUNTS_SQL = """
+SELECT user_id, COUNT(*) AS total_events FROM web_events GROUP BY user_id
+"""
+
+TOP_USERS_SQL = """
+SELECT user_id, COUNT(*) AS total_events FROM web_events GROUP BY user_id
+ORDER BY total_events DESC, user_id LIMIT 10
+"""
+
+HOUR_OF_DAY_COUNTS_SQL = f"""
+SELECT CAST(hour({_TS}) AS INTEGER) AS hour, COUNT(*) AS count FROM web_events GROUP BY 1 ORDER BY 1
+"""
+
+HOURLY_SERIES_SQL = f"""
+SELECT date_trunc('hour', {_TS}) AS time, COUNT(*) AS count FROM web_events GROUP BY 1 ORDER BY 1
+"""
+
+EVENT_TYPE_SHARE_SQL = f"""
+SELECT event_type, count, {_pct('count', 'n', 2)} AS percentage
+FROM (SELECT event_type, COUNT(*) AS count, SUM(COUNT(*)) OVER () AS n FROM web_events GROUP BY event_type)
+ORDER BY count DESC, event_type
+"""
+
+EVENT_TYPE_DISTRIBUTION_SQL = f"""
+SELECT event_type, count, {_pct('count', 'n', 1)} AS percentage
+FROM (SELECT event_type, COUNT(*) AS count, SUM(COUNT(*)) OVER () AS n FROM web_events GROUP BY event_type)
+ORDER BY count DESC, event_type
+"""
+
+_TRAILING = f"""
+WITH bounds AS (SELECT date_trunc('hour', MAX({_TS})) + INTERVAL 1 HOUR AS as_of FROM web_events),
+w AS (SELECT e.*, {_TS} AS ts FROM web_events e, bounds
+      WHERE {_TS} >= bounds.as_of - INTERVAL 24 HOUR AND {_TS} < bounds.as_of)
+"""
+
+TRAILING_24H_SERIES_SQL = _TRAILING + """
+SELECT date_trunc('hour', ts) AS time, COUNT(*) AS count FROM w GROUP BY 1 ORDER BY 1
+"""
+
+TRAILING_24H_TYPE_COUNTS_SQL = _TRAILING + """
+SELECT event_type, COUNT(*) AS count FROM w GROUP BY event_type ORDER BY count DESC, event_type
+"""
+
+TRAILING_24H_TYPE_SHARE_SQL = _TRAILING + f"""
+SELECT event_type, count, {_pct('count', 'n', 1)} AS percentage
+FROM (SELECT event_type, COUNT(*) AS count, SUM(COUNT(*)) OVER () AS n FROM w GROUP BY event_type)
+ORDER BY count DESC, event_type
+"""
+
+TRAILING_24H_TOP_USERS_SQL = _TRAILING + """
+SELECT user_id, COUNT(*) AS total_events FROM w GROUP BY user_id ORDER BY total_events DESC, user_id LIMIT 10
+"""
+
+RANGE_TYPE_COUNTS_SQL = """
+SELECT event_type, COUNT(*) AS count FROM web_events
+WHERE timestamp >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND timestamp < TIMESTAMPTZ '2026-06-08 00:00:00+00'
+GROUP BY event_type ORDER BY count DESC, event_type
+"""
+
+TYPE_COUNTS_BY_MONTH_SQL = f"""
+SELECT strftime({_TS}, '%Y-%m') AS event_month, event_type, COUNT(*) AS count FROM web_events
+GROUP BY 1, 2 ORDER BY event_month, count DESC, event_type
+"""
+
+HOURLY_SERIES_BY_TYPE_SQL = f"""
+SELECT date_trunc('hour', {_TS}) AS time, event_type, COUNT(*) AS count FROM web_events
+GROUP BY 1, 2 ORDER BY time, event_type
+"""
+
+EVENT_TYPE_SHARE_BY_MONTH_SQL = f"""
+SELECT event_month, event_type, count, {_pct('count', 'n', 2)} AS percentage
+FROM (SELECT strftime({_TS}, '%Y-%m') AS event_month, event_type, COUNT(*) AS count,
+             SUM(COUNT(*)) OVER (PARTITION BY strftime({_TS}, '%Y-%m')) AS n
+      FROM web_events GROUP BY 1, 2)
+ORDER BY event_month, count DESC, event_type
+"""
+
+HOURLY_TYPE_SHARE_SQL = f"""
+SELECT time, event_type, count, {_pct('count', 'n', 2)} AS percentage
+FROM (SELECT date_trunc('hour', {_TS}) AS time, event_type, COUNT(*) AS count,
+             SUM(COUNT(*)) OVER (PARTITION BY date_trunc('hour', {_TS})) AS n
+      FROM web_events GROUP BY 1, 2)
+ORDER BY time, count DESC, event_type
+"""
+
+HOUR_OF_DAY_BY_TYPE_SQL = f"""
+SELECT event_type, CAST(hour({_TS}) AS INTEGER) AS hour, COUNT(*) AS count FROM web_events
+GROUP BY 1, 2 ORDER BY event_type, hour
+"""
+
+USER_TYPE_COUNTS_SQL = """
+SELECT user_id, event_type, COUNT(*) AS count FROM web_events GROUP BY 1, 2 ORDER BY user_id, event_type
+"""
+
+TOP_USERS_BY_TYPE_SQL = """
+SELECT event_type, CAST(rank AS INTEGER) AS rank, user_id, total_events FROM (
+  SELECT event_type, user_id, COUNT(*) AS total_events,
+         row_number() OVER (PARTITION BY event_type ORDER BY COUNT(*) DESC, user_id) AS rank
+  FROM web_events GROUP BY 1, 2)
+WHERE rank <= 10 ORDER BY event_type, rank
+"""
+
+TOP_USERS_BY_MONTH_SQL = f"""
+SELECT event_month, CAST(rank AS INTEGER) AS rank, user_id, total_events FROM (
+  SELECT strftime({_TS}, '%Y-%m') AS event_month, user_id, COUNT(*) AS total_events,
+         row_number() OVER (PARTITION BY strftime({_TS}, '%Y-%m') ORDER BY COUNT(*) DESC, user_id) AS rank
+  FROM web_events GROUP BY 1, 2)
+WHERE rank <= 10 ORDER BY event_month, rank
+"""
+
+DISTINCT_USERS_BY_HOUR_SQL = f"""
+SELECT date_trunc('hour', {_TS}) AS time, COUNT(DISTINCT user_id) AS users FROM web_events GROUP BY 1 ORDER BY 1
+"""
+
+PURCHASES_PER_USER_SQL = """
+SELECT user_id, COUNT(*) AS purchases, SUM(amount) AS revenue FROM web_events
+WHERE event_type = 'purchase' GROUP BY user_id
+"""
+
+REPEATED_PAYLOADS_SQL = """
+SELECT MIN(id) AS first_id, MAX(id) AS last_id, COUNT(*) AS copies FROM raw_events
+GROUP BY payload HAVING COUNT(*) > 1 ORDER BY copies DESC, first_id
+"""
+
+REPEATED_EVENT_IDS_SQL = """
+SELECT event_id, COUNT(*) AS rows, COUNT(DISTINCT timestamp) AS distinct_timestamps,
+       MIN(raw_id) AS first_raw_id, MAX(raw_id) AS last_raw_id
+FROM web_events GROUP BY event_id HAVING COUNT(*) > 1 ORDER BY rows DESC, event_id
+"""
+
+ARRIVAL_LAG_BY_MONTH_SQL = f"""
+SELECT event_month, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE lag_us > 3600000000) AS late_rows,
+       COUNT(*) FILTER (WHERE lag_us < 0) AS ahead_rows,
+       MAX(lag_us) / 1e6 AS max_lag_seconds
+FROM (SELECT strftime(e.timestamp AT TIME ZONE 'UTC', '%Y-%m') AS event_month,
+             epoch_us(r.received_at) - epoch_us(e.timestamp) AS lag_us
+      FROM web_events e JOIN raw_events r ON r.id = e.raw_id)
+GROUP BY event_month ORDER BY event_month
+"""
+
+LATE_EVENT_PLACEMENT_SQL = f"""
+SELECT strftime(e.timestamp AT TIME ZONE 'UTC', '%Y-%m') AS event_month,
+       strftime(r.received_at AT TIME ZONE 'UTC', '%Y-%m') AS arrival_month,
+       COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE e.timestamp < r.received_at - INTERVAL 1 HOUR) AS late_rows,
+       COUNT(*) FILTER (WHERE e.timestamp > r.received_at) AS ahead_rows
+FROM web_events e JOIN raw_events r ON r.id = e.raw_id
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -10,14 +10,22 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventlake.functions.percent import share_percent
 from eventlake.operators.topk import top_k_per_group
 
-HOUR = F.date_trunc("hour", F.col("timestamp"))
-MONTH = F.date_format(F.col("timestamp"), "yyyy-MM")
+
+
+def hour_start() -> Column:
+    """Start of the UTC calendar hour of the event time."""
+    return F.date_trunc("hour", F.col("timestamp"))
+
+
+def event_month() -> Column:
+    """'yyyy-MM' of the event time in UTC."""
+    return F.date_format(F.col("timestamp"), "yyyy-MM")
 
 
 def event_type_counts(events: DataFrame) -> DataFrame:
@@ -39,7 +47,7 @@ def hour_of_day_counts(events: DataFrame) -> DataFrame:
 
 
 def hourly_series(events: DataFrame) -> DataFrame:
-    return events.groupBy(HOUR.alias("time")).agg(F.count("*").alias("count")).orderBy("time")
+    return events.groupBy(hour_start().alias("time")).agg(F.count("*").alias("count")).orderBy("time")
 
 
 def with_share(counts: DataFrame, places: int, partition: list[str] | None = None) -> DataFrame:
@@ -77,7 +85,7 @@ def trailing_window(events: DataFrame, as_of: dt.datetime, width: dt.timedelta =
 
 def latest_hour_end(events: DataFrame) -> dt.datetime | None:
     """Start of the UTC hour after the latest event time (one scalar aggregate)."""
-    row = events.agg(F.max(HOUR).alias("h")).first()
+    row = events.agg(F.max(hour_start()).alias("h")).first()
     if row is None or row["h"] is None:
         return None
     h = row["h"]
@@ -94,23 +102,23 @@ def range_type_counts(events: DataFrame, start: dt.datetime, end: dt.datetime) -
 
 
 def type_counts_by_month(events: DataFrame) -> DataFrame:
-    month = F.col("event_month") if "event_month" in events.columns else MONTH
+    month = F.col("event_month") if "event_month" in events.columns else event_month()
     return (events.groupBy(month.alias("event_month"), "event_type").agg(F.count("*").alias("count"))
             .orderBy("event_month", F.desc("count"), "event_type"))
 
 
 def hourly_series_by_type(events: DataFrame) -> DataFrame:
-    return (events.groupBy(HOUR.alias("time"), "event_type").agg(F.count("*").alias("count"))
+    return (events.groupBy(hour_start().alias("time"), "event_type").agg(F.count("*").alias("count"))
             .orderBy("time", "event_type"))
 
 
 def event_type_share_by_month(events: DataFrame) -> DataFrame:
-    counts = events.groupBy(MONTH.alias("event_month"), "event_type").agg(F.count("*").alias("count"))
+    counts = events.groupBy(event_month().alias("event_month"), "event_type").agg(F.count("*").alias("count"))
     return with_share(counts, 2, ["event_month"]).orderBy("event_month", F.desc("count"), "event_type")
 
 
 def hourly_type_share(events: DataFrame) -> DataFrame:
-    counts = events.groupBy(HOUR.alias("time"), "event_type").agg(F.count("*").alias("count"))
+    counts = events.groupBy(hour_start().alias("time"), "event_type").agg(F.count("*").alias("count"))
     return with_share(counts, 2, ["time"]).orderBy("time", F.desc("count"), "event_type")
 
 
@@ -132,7 +140,7 @@ def top_users_by_type(events: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_users_by_month(events: DataFrame, k: int = 10) -> DataFrame:
-    counts = events.groupBy(MONTH.alias("event_month"), "user_id").agg(F.count("*").alias("total_events"))
+    counts = events.groupBy(event_month().alias("event_month"), "user_id").agg(F.count("*").alias("total_events"))
     ranked = top_k_per_group(counts, ["event_month"], [F.desc("total_events"), F.asc("user_id")], "user_id", k)
     return ranked.select("event_month", F.col("rank").cast("int").alias("rank"), "user_id", "total_events") \
         .orderBy("event_month", "rank")
@@ -144,7 +152,7 @@ def distinct_users_by_hour(events: DataFrame) -> DataFrame:
     Deduplicating (hour, user) first is itself a partial aggregate, so a busy
     hour is spread over many tasks before the per-hour count.
     """
-    pairs = events.select(HOUR.alias("time"), "user_id").distinct()
+    pairs = events.select(hour_start().alias("time"), "user_id").distinct()
     return pairs.groupBy("time").agg(F.count("user_id").alias("users")).orderBy("time")
 
 

@@ -23,7 +23,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named in the session.
 
     Tables a job writes for itself (stream progress, staging, quarantine) go
-    below it, never into a machine-local temporary folder.
+    below it, never into a machine-local temporary folder. A session that
+    names none gets a folder below its SQL warehouse.
     """
     sc = spark.sparkContext
     d = sc.getCheckpointDir()
@@ -31,7 +32,9 @@ def shared_dir(spark: SparkSession) -> str:
         return d.rstrip("/")
     d = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; give the session a shared folder")
+        # Without a named checkpoint folder, use one below the warehouse, which
+        # a cluster keeps on shared storage as well.
+        d = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_eventlake_checkpoints"
     sc.setCheckpointDir(d)
     return (sc.getCheckpointDir() or d).rstrip("/")
 

@@ -176,3 +176,21 @@ def bronze_append(spark, tables_dir, n: int = 1000, seed: int = 7):
     path = f"{ws.root}/raw_events"
     append_raw(events_to_raw(synthetic_events(spark, n, seed=seed), start), path)
     return read_raw(spark, path)
+
+
+def scheduled_run_report(spark, tables_dir, n_events: int = 500, seed: int = 11):
+    """One scheduled run end to end, returning the type share it reports.
+
+    New synthetic events are appended to the raw table with ids after the
+    highest raw id; the load then takes every raw row above the recorded
+    position, old backlog and new arrivals alike, skipping rows that break a
+    rule; the report covers the whole typed table afterwards.
+    """
+    ws = workspace(spark, tables_dir, "scheduled-run")
+    arrivals = f"{ws.root}/raw_events"
+    start = high_water_mark(ws.raw) or 0
+    append_raw(events_to_raw(synthetic_events(spark, n_events, seed=seed), start), arrivals)
+    raw = ws.raw.unionByName(read_raw(spark, arrivals))
+    p = ws.positions.position()
+    run_load(raw, ws.typed, ws.positions, skip_ids=invalid_raw_ids(raw.where(F.col("id") > F.lit(p))))
+    return reports.event_type_share(ws.typed.read())

@@ -20,10 +20,31 @@ from eventlake.schema import LENGTH_LIMITS, PAYLOAD_KEYS, REQUIRED_KEYS, SILVER_
 MALFORMED = "malformed"
 
 
+def _spread(raw: DataFrame) -> DataFrame:
+    """Give the parse every core when the input comes as fewer splits than cores.
+
+    A Parquet split is at least one row group, so a small backlog in one large
+    row group would otherwise be parsed by a single task. Inputs with enough
+    splits are left as they are; filters above still reach the scan.
+    """
+    if raw.isStreaming:
+        return raw
+    cores = raw.sparkSession.sparkContext.defaultParallelism
+    return raw.repartition(cores) if raw.rdd.getNumPartitions() < cores else raw
+
+
 def payload_text(raw: DataFrame) -> DataFrame:
-    """raw_id, received_at, payload, is_object and the thirteen keys as text."""
-    parsed = payload_struct(F.col("payload"))
-    return raw.select(
+    """raw_id, received_at, payload, is_object and the thirteen keys as text.
+
+    The parsed struct comes out of a one-element explode: the optimizer keeps a
+    generator's output as a column, so every key and every rule reads the one
+    parse. A plain projection would be inlined into each field extraction and
+    into the validity filter, parsing each payload dozens of times.
+    """
+    one = _spread(raw).select("id", "received_at", "payload",
+                     F.explode(F.array(payload_struct(F.col("payload")))).alias("_parsed"))
+    parsed = F.col("_parsed")
+    return one.select(
         F.col("id").alias("raw_id"),
         "received_at",
         "payload",

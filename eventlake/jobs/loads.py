@@ -194,3 +194,37 @@ def scheduled_run_report(spark, tables_dir, n_events: int = 500, seed: int = 11)
     p = ws.positions.position()
     run_load(raw, ws.typed, ws.positions, skip_ids=invalid_raw_ids(raw.where(F.col("id") > F.lit(p))))
     return reports.event_type_share(ws.typed.read())
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the jobs whose
+# result SQL can state; tests compare each job with it.
+
+_POSITION = "COALESCE((SELECT MAX(last_raw_id) FROM etl_checkpoint WHERE id = 1), 0)"
+
+CURRENT_LOAD_POSITION_SQL = f"""
+SELECT {_POSITION} AS last_raw_id,
+       (SELECT MAX(updated_at) FROM etl_checkpoint WHERE id = 1) AS updated_at
+"""
+
+LOAD_BACKLOG_SQL = f"""
+WITH p AS (SELECT {_POSITION} AS p)
+SELECT p.p AS last_raw_id, MAX(r.id) AS max_raw_id, COUNT(r.id) FILTER (WHERE r.id > p.p) AS pending_rows,
+       COALESCE(MAX(r.id) > p.p, false) AS pending
+FROM p LEFT JOIN raw_events r ON true GROUP BY p.p
+"""
+
+SET_LOAD_POSITION_SQL = f"""
+SELECT {_POSITION} AS previous_raw_id,
+       (SELECT id FROM (SELECT id, row_number() OVER (ORDER BY id) AS rn, COUNT(*) OVER () AS n FROM raw_events)
+        WHERE rn = (n + 1) // 2) AS last_raw_id
+"""
+
+ID_RANGE_SLICE_SQL = f"""
+SELECT id, received_at, payload FROM raw_events
+WHERE id > {_POSITION} AND id <= {_POSITION} + 100 * (SELECT COUNT(*) FROM raw_events)
+"""
+
+MONTHLY_PARTITIONS_SQL = """
+SELECT strftime(timestamp AT TIME ZONE 'UTC', '%Y-%m') AS event_month, COUNT(*) AS rows FROM web_events
+GROUP BY 1 ORDER BY 1
+"""

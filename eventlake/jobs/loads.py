@@ -59,6 +59,18 @@ def workspace(spark: SparkSession, tables_dir: str, name: str) -> Workspace:
                      PositionStore(spark, f"{root}/position", seed), root)
 
 
+def named_invalid_ids(ws: Workspace) -> DataFrame:
+    """Raw ids above the position that break a rule, written once into the run folder.
+
+    Each pass of a load then anti-joins a small written table instead of
+    parsing the raw window again to find them.
+    """
+    path = f"{ws.root}/skip_ids"
+    p = ws.positions.position()
+    invalid_raw_ids(ws.raw.where(F.col("id") > F.lit(p))).write.parquet(path)
+    return ws.spark.read.parquet(path)
+
+
 def _added(ws: Workspace) -> DataFrame:
     return ws.typed.appended().select(*SILVER_COLUMNS)
 
@@ -79,7 +91,7 @@ def incremental_load(spark, tables_dir):
 def incremental_load_skip_ids(spark, tables_dir):
     """Load skipping every raw id that breaks a rule; reaches the newest arrival."""
     ws = workspace(spark, tables_dir, "incremental-load-skip")
-    run_load(ws.raw, ws.typed, ws.positions, skip_ids=invalid_raw_ids(ws.raw))
+    run_load(ws.raw, ws.typed, ws.positions, skip_ids=named_invalid_ids(ws))
     return _added(ws)
 
 
@@ -87,7 +99,7 @@ def rewind_and_replay(spark, tables_dir):
     """Set the position to 0 and replay all raw rows; existing typed rows are never touched."""
     ws = workspace(spark, tables_dir, "rewind")
     ws.positions.record(0)
-    run_load(ws.raw, ws.typed, ws.positions, skip_ids=invalid_raw_ids(ws.raw))
+    run_load(ws.raw, ws.typed, ws.positions, skip_ids=named_invalid_ids(ws))
     return _added(ws)
 
 
@@ -190,9 +202,8 @@ def scheduled_run_report(spark, tables_dir, n_events: int = 500, seed: int = 11)
     arrivals = f"{ws.root}/raw_events"
     start = high_water_mark(ws.raw) or 0
     append_raw(events_to_raw(synthetic_events(spark, n_events, seed=seed), start), arrivals)
-    raw = ws.raw.unionByName(read_raw(spark, arrivals))
-    p = ws.positions.position()
-    run_load(raw, ws.typed, ws.positions, skip_ids=invalid_raw_ids(raw.where(F.col("id") > F.lit(p))))
+    ws.raw = ws.raw.unionByName(read_raw(spark, arrivals))
+    run_load(ws.raw, ws.typed, ws.positions, skip_ids=named_invalid_ids(ws))
     return reports.event_type_share(ws.typed.read())
 
 

@@ -13,7 +13,6 @@ Spark write of a useful size; the position only ever lands on chunk bounds.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
@@ -137,35 +136,47 @@ def incremental_load(
 
     window = _skip(id_window(raw, p, m), skip_ids)
     ch = chunk_of(F.col("id"), p, step)
-
-    bad = typed_and_checked(window).where(F.size("violations") > 0).select(F.col("raw_id").alias("id"))
-    first_bad = bad.agg(F.min(ch).alias("k")).first()["k"]
-    limit = m if first_bad is None else p + step * int(first_bad)
-
-    if limit > p:
-        ids = window.where(F.col("id") <= F.lit(limit)).select("id")
-        total = ids.count()
-        n_chunks = max(1, math.ceil((limit - p) / step))
-        cpc = chunks_per_commit or max(1, math.ceil(n_chunks * rows_per_commit / max(total, 1)))
-        unit_col = F.floor(ch / F.lit(cpc)).cast("long")
-        units = ids.groupBy(unit_col.alias("unit")).agg(F.max("id").alias("max_id")).orderBy("unit").collect()
-        for u in units:
-            unit, max_id = int(u["unit"]), int(u["max_id"])
-            lo = p + step * cpc * unit
-            hi = min(p + step * cpc * (unit + 1), limit)
-            rows = valid_rows(typed_and_checked(window.where((F.col("id") > F.lit(lo)) & (F.col("id") <= F.lit(hi)))))
-            write_silver(insert_absent(rows, table, lo, hi), table.path)
-            pos = upper_bound((max_id - p - 1) // step, p, m, step)
-            if on_unit_written is not None:
-                on_unit_written(unit, pos)
-            positions.record(pos)
-            report.position = pos
-            report.units.append((unit * cpc, pos))
+    # Units of whole chunks; with dense ids a unit holds about rows_per_commit rows.
+    cpc = chunks_per_commit or max(1, rows_per_commit // step)
+    unit_col = F.floor(ch / F.lit(cpc)).cast("long")
+
+    # One pass plans the run: per unit, its highest id and its first chunk
+    # holding a bad row. One small row per unit reaches the driver.
+    checked = typed_and_checked(window).select(
+        F.col("raw_id").alias("id"), (F.size("violations") > 0).alias("bad"))
+    plan = (checked.groupBy(unit_col.alias("unit"))
+            .agg(F.max("id").alias("max_id"), F.min(F.when(F.col("bad"), ch)).alias("first_bad"))
+            .orderBy("unit").collect())
+    bad_chunks = [int(u["first_bad"]) for u in plan if u["first_bad"] is not None]
+    first_bad = min(bad_chunks) if bad_chunks else None
+    limit = m if first_bad is None else p + step * first_bad
+
+    for u in plan:
+        unit = int(u["unit"])
+        lo = p + step * cpc * unit
+        if lo >= limit:
+            break
+        hi = min(p + step * cpc * (unit + 1), limit)
+        max_id = int(u["max_id"]) if first_bad is None or hi < limit or u["first_bad"] is None else None
+        if max_id is None:
+            # The unit holding the first bad chunk commits up to the chunk before it.
+            max_id = window.where((F.col("id") > F.lit(lo)) & (F.col("id") <= F.lit(hi))).agg(F.max("id")).first()[0]
+            if max_id is None:
+                break
+        rows = valid_rows(typed_and_checked(window.where((F.col("id") > F.lit(lo)) & (F.col("id") <= F.lit(hi)))))
+        write_silver(insert_absent(rows, table, lo, hi), table.path)
+        pos = upper_bound((int(max_id) - p - 1) // step, p, m, step)
+        if on_unit_written is not None:
+            on_unit_written(unit, pos)
+        positions.record(pos)
+        report.position = pos
+        report.units.append((unit * cpc, pos))
 
     if first_bad is not None:
-        k = int(first_bad)
+        k = first_bad
         lo, hi = p + step * k, upper_bound(k, p, m, step)
-        bad_ids = sorted(int(r["id"]) for r in bad.where((F.col("id") > lo) & (F.col("id") <= hi)).collect())
+        bad = checked.where(F.col("bad") & (F.col("id") > lo) & (F.col("id") <= hi))
+        bad_ids = sorted(int(r["id"]) for r in bad.select("id").collect())
         report.failed_chunk = k
         raise LoadBlocked(k, lo, hi, bad_ids, report)
     if report.position < m:

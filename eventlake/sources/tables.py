@@ -52,11 +52,14 @@ def with_month(typed: DataFrame) -> DataFrame:
 def write_silver(df: DataFrame, path: str, mode: str = "append") -> None:
     """Write silver rows partitioned by event month.
 
-    Rows are clustered by month and sorted by time inside each task, so each
-    month folder gets few files whose min/max statistics on `timestamp` let
-    time-range reads skip row groups.
+    Rows are rebalanced by month: with adaptive execution, a month holding a
+    large share of the rows is split into tasks of the advisory partition size
+    and small months are coalesced, so no task writes a whole hot month and
+    no month gets a swarm of tiny files. Inside each task rows are sorted by
+    time, so the min/max statistics on `timestamp` let time-range reads skip
+    row groups.
     """
-    (df.repartition("event_month")
+    (df.hint("rebalance", "event_month")
        .sortWithinPartitions("event_month", "timestamp")
        .write.mode(mode)
        .option("parquet.outputTimestampType", "TIMESTAMP_MICROS")

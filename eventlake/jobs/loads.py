@@ -103,10 +103,17 @@ def rewind_and_replay(spark, tables_dir):
     return _added(ws)
 
 
-def rebuild_silver(spark, tables_dir):
-    """Rebuild the whole typed table from every raw payload under today's parsing."""
+def rebuild_silver(spark, tables_dir, restart_live: bool = True):
+    """Rebuild the whole typed table from every raw payload under today's parsing.
+
+    The position moves to the highest raw id, and the live reports start
+    afresh over the new table, since their old state counted replaced rows.
+    """
     ws = workspace(spark, tables_dir, "rebuild")
     rebuild(ws.raw, ws.typed.path, ws.positions)
+    if restart_live:
+        from eventlake.streaming.live import restart_all
+        restart_all(spark, ws.typed.path, f"{ws.root}/live")
     return read_silver(spark, ws.typed.path).select(*SILVER_COLUMNS)
 
 

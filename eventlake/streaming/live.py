@@ -72,3 +72,26 @@ def live_top_users(events: DataFrame, result_path: str, checkpoint: str, k: int
     def top(b: DataFrame) -> DataFrame:
         return b.orderBy(F.desc("total_events"), "user_id").limit(k)
     return _run(user_counts(events), top, result_path, checkpoint, **kw)
+
+
+LIVE_REPORTS = {
+    "hourly_series": live_hourly_series,
+    "type_counts": live_type_counts,
+    "type_share": live_type_share,
+    "top_users": live_top_users,
+}
+
+
+def restart_all(spark: SparkSession, table_path: str, root: str, **kw) -> dict[str, str]:
+    """Start every live report afresh over the table at `table_path`.
+
+    A rebuilt table replaces rows the old live state already counted, so each
+    report gets new progress and result folders below `root` instead of
+    resuming. Returns the result folder of each report.
+    """
+    results = {}
+    for name, run in LIVE_REPORTS.items():
+        events = typed_stream(spark, table_path)
+        results[name] = f"{root}/{name}/result"
+        run(events, results[name], f"{root}/{name}/progress", **kw)
+    return results

@@ -15,9 +15,6 @@ error of about 0.8% at lgK = 14.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,21 +22,27 @@ MG_SCHEMA = "user_id string, est_events long"
 DEFAULT_COUNTERS = 2000
 
 
-def _reduce(counts: pd.Series, counters: int) -> pd.Series:
-    """Keep at most `counters` keys: subtract the (counters+1)-th largest count from all."""
-    if len(counts) <= counters:
-        return counts
-    cut = counts.nlargest(counters + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
+def _summaries(counters: int):
+    """The per-task Misra-Gries fold, as a closure that needs only pandas.
+
+    Everything it calls is defined inside it, so the function shipped to the
+    Python workers carries its own code and never imports this package there.
+    """
+    def summarise(batches):
+        import pandas as pd
 
+        def reduce(counts):
+            # Keep at most `counters` keys: subtract the (counters+1)-th largest count from all.
+            if len(counts) <= counters:
+                return counts
+            cut = counts.nlargest(counters + 1).iloc[-1]
+            kept = counts - cut
+            return kept[kept > 0]
 
-def _summaries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = pd.Series(dtype="int64")
         for b in batches:
             vc = b["user_id"].value_counts(dropna=False)
-            acc = _reduce(acc.add(vc, fill_value=0).astype("int64"), counters)
+            acc = reduce(acc.add(vc, fill_value=0).astype("int64"))
         if len(acc):
             yield pd.DataFrame({"user_id": acc.index.astype(object), "est_events": acc.values.astype("int64")})
     return summarise

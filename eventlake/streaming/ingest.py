@@ -24,12 +24,29 @@ LANDED_SCHEMA = T.StructType([
 ])
 
 
+LEDGER_SCHEMA = "batch_id long, last_id long"
+
+
+def _ledger(raw_path: str) -> str:
+    # A folder starting with '_' is skipped by reads of the raw table.
+    return f"{raw_path}/_id_ledger"
+
+
 def _high_water_before(spark: SparkSession, raw_path: str, batch_id: int) -> int:
-    if not path_exists(spark, raw_path):
+    """Highest id written by batches before `batch_id`, from the ledger of one row per batch.
+
+    The ledger keeps this read at one small row per micro-batch however large
+    the raw table grows; a table without ledger rows is scanned once instead.
+    """
+    if path_exists(spark, _ledger(raw_path)):
+        m = (spark.read.schema(LEDGER_SCHEMA).parquet(_ledger(raw_path))
+             .where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("last_id")).first()[0])
+        if m is not None:
+            return int(m)
+    if batch_id == 0 or not path_exists(spark, raw_path):
         return 0
     earlier = spark.read.schema(RAW_SCHEMA).parquet(raw_path).where(F.col("batch_id") < F.lit(batch_id))
-    m = earlier.agg(F.max("id")).first()[0]
-    return int(m or 0)
+    return int(earlier.agg(F.max("id")).first()[0] or 0)
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, raw_path: str) -> None:
@@ -37,6 +54,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, raw_path: str) -> None:
 
     Ids continue after the highest id of earlier batches; a replayed batch
     overwrites its own folder with the same rows and ids, so replays are exact.
+    The batch's last id goes to the ledger after its rows are written.
     """
     spark = batch.sparkSession
     start = _high_water_before(spark, raw_path, batch_id)
@@ -44,8 +62,11 @@ def ingest_batch(batch: DataFrame, batch_id: int, raw_path: str) -> None:
     try:
         (stamp_ids(rows, start).select("id", "received_at", "payload")
          .write.mode("overwrite").parquet(f"{raw_path}/batch_id={batch_id}"))
+        last = start + rows.count()
     finally:
         rows.unpersist()
+    (spark.createDataFrame([(batch_id, last)], LEDGER_SCHEMA).coalesce(1)
+     .write.mode("overwrite").parquet(f"{_ledger(raw_path)}/batch={batch_id}"))
 
 
 def start_file_ingest(spark: SparkSession, landing_dir: str, raw_path: str, checkpoint: str,

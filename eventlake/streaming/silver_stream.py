@@ -48,7 +48,10 @@ def load_batch(batch: DataFrame, table: TypedTable, quarantine_path: str | None,
             rules = F.array_sort(F.array_distinct(F.col("violations.rule")))
             append_quarantine(spark, bad.select("raw_id", "received_at", "payload", rules.alias("rules")),
                               quarantine_path)
-        write_silver(insert_absent(valid_rows(checked), table), table.path)
+        # Only the batch's raw_id range of the typed table is read for the anti join.
+        lo, hi = checked.agg(F.min("raw_id"), F.max("raw_id")).first()
+        if lo is not None:
+            write_silver(insert_absent(valid_rows(checked), table, lo - 1, hi), table.path)
     finally:
         checked.unpersist()
 

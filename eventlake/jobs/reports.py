@@ -116,14 +116,15 @@ def distinct_users_by_hour(spark, tables_dir):
     return reports.distinct_users_by_hour(_typed(spark, tables_dir))
 
 
-def adhoc_sql(spark, tables_dir, statement: str | None = None):
+def adhoc_sql(spark, tables_dir, statement: str | None = None, args: dict | None = None):
     """Run a SQL statement over the tables named `events` and `raw_events`.
 
-    The default statement is the purchase revenue report per user.
+    `args` binds named parameter markers (`:name`) of the statement. The
+    default statement is the purchase revenue report per user.
     """
     use_utc(spark)
     register_views(spark, tables_dir)
-    return spark.sql(statement or PURCHASES_PER_USER)
+    return spark.sql(statement or PURCHASES_PER_USER, args=args)
 
 
 PURCHASES_PER_USER = (

@@ -24,13 +24,16 @@ def _spread(raw: DataFrame) -> DataFrame:
     """Give the parse every core when the input comes as fewer splits than cores.
 
     A Parquet split is at least one row group, so a small backlog in one large
-    row group would otherwise be parsed by a single task. Inputs with enough
-    splits are left as they are; filters above still reach the scan.
+    row group would otherwise be parsed by a single task. Each split is spread
+    over at most eight tasks, so a small input on a large cluster does not
+    become thousands of tiny ones. Inputs with enough splits are left as they
+    are; filters above still reach the scan.
     """
     if raw.isStreaming:
         return raw
     cores = raw.sparkSession.sparkContext.defaultParallelism
-    return raw.repartition(cores) if raw.rdd.getNumPartitions() < cores else raw
+    n = raw.rdd.getNumPartitions()
+    return raw.repartition(min(cores, 8 * max(n, 1))) if n < cores else raw
 
 
 def payload_text(raw: DataFrame) -> DataFrame:

@@ -108,3 +108,11 @@ def test_synthetic_events_are_seeded(spark):
     a = synthetic_events(spark, 500, seed=3)
     b = synthetic_events(spark, 500, seed=3)
     assert a.count() == 500 and a.exceptAll(b).count() == 0
+
+
+def test_adhoc_sql_binds_named_parameters(spark):
+    from eventlake.jobs import reports as R
+    d = tables("sf0.001")
+    got = R.adhoc_sql(spark, d, "SELECT COUNT(*) AS n FROM events WHERE event_type = :t", {"t": "login"}).first().n
+    want = spark.read.parquet(f"{d}/web_events.parquet").where("event_type = 'login'").count()
+    assert got == want

@@ -34,6 +34,10 @@ def live_hourly_series(spark, tables_dir):
     return _live(spark, tables_dir, "live-hourly", live.live_hourly_series).orderBy("time")
 
 
+def live_hourly_series_by_type(spark, tables_dir):
+    return _live(spark, tables_dir, "live-hourly-type", live.live_hourly_series_by_type).orderBy("time", "event_type")
+
+
 def live_type_counts(spark, tables_dir):
     return _live(spark, tables_dir, "live-types", live.live_type_counts).orderBy(F.desc("count"), "event_type")
 

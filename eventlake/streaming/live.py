@@ -60,6 +60,15 @@ def live_hourly_series(events: DataFrame, result_path: str, checkpoint: str, **k
     return _run(hourly_counts(events), lambda b: b, result_path, checkpoint, **kw)
 
 
+def hourly_type_counts(events: DataFrame) -> DataFrame:
+    return (events.groupBy(F.date_trunc("hour", "timestamp").alias("time"), "event_type")
+            .agg(F.count("*").alias("count")))
+
+
+def live_hourly_series_by_type(events: DataFrame, result_path: str, checkpoint: str, **kw):
+    return _run(hourly_type_counts(events), lambda b: b, result_path, checkpoint, **kw)
+
+
 def live_type_counts(events: DataFrame, result_path: str, checkpoint: str, **kw):
     return _run(type_counts(events), lambda b: b, result_path, checkpoint, **kw)
 

@@ -141,3 +141,12 @@ def test_payload_round_trip_whole_table(spark):
             "referrer", "duration_ms", "error_code", "product_id", "amount"]
     assert back.count() == typed.count()
     assert typed.select("id", *cols).exceptAll(back.select("id", *cols)).count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_stream_quarantine_and_live_by_type(spark, scale):
+    d = tables(scale)
+    assert _set(S.silver_stream_quarantine(spark, d), "raw_id", "payload", "rules") == \
+        _set(L.quarantine_bad_rows(spark, d), "raw_id", "payload", "rules")
+    assert _set(S.live_hourly_series_by_type(spark, d), "time", "event_type", "count") == \
+        _set(R.hourly_series_by_type(spark, d), "time", "event_type", "count")

@@ -21,7 +21,8 @@ def kth_smallest(df: DataFrame, col: str, k: int, buckets: int = 4096) -> int |
     before = 0  # rows with value < lo
     while lo < hi:
         width = -(-(hi - lo + 1) // buckets)  # ceil
-        b = F.floor((F.col(col) - F.lit(lo)) / F.lit(width)).cast("long")
+        # Integral division: exact for any LONG, where a DOUBLE quotient is not.
+        b = F.call_function("div", F.col(col) - F.lit(lo), F.lit(width).cast("long"))
         counts = (df.where((F.col(col) >= lo) & (F.col(col) <= hi))
                   .groupBy(b.alias("b")).agg(F.count("*").alias("c")).orderBy("b").collect())
         for r in counts:

@@ -13,7 +13,8 @@ from eventlake.operators.silver import typed_and_checked
 
 
 def chunk_of(id_col: Column, p: int, step: int) -> Column:
-    return F.floor((id_col - F.lit(p) - 1) / F.lit(step)).cast("long")
+    """Chunk number of an id above p, in integral division (exact for any LONG)."""
+    return F.call_function("div", (id_col - F.lit(p) - F.lit(1)).cast("long"), F.lit(step).cast("long"))
 
 
 def upper_bound(chunk: int, p: int, m: int, step: int) -> int:

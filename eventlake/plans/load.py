@@ -138,7 +138,7 @@ def incremental_load(
     ch = chunk_of(F.col("id"), p, step)
     # Units of whole chunks; with dense ids a unit holds about rows_per_commit rows.
     cpc = chunks_per_commit or max(1, rows_per_commit // step)
-    unit_col = F.floor(ch / F.lit(cpc)).cast("long")
+    unit_col = F.call_function("div", ch, F.lit(cpc).cast("long"))
 
     # One pass plans the run: per unit, its highest id and its first chunk
     # holding a bad row. One small row per unit reaches the driver.

@@ -134,3 +134,15 @@ def test_rebuild_replaces_table_and_restarts_live(spark, setup):
     results = restart_all(spark, table.path, table.path + "-live")
     live = spark.read.parquet(results["type_share"]).collect()
     assert sorted(map(tuple, live)) == sorted(map(tuple, reports.event_type_share(rebuilt).collect()))
+
+
+def test_chunks_and_median_exact_for_large_ids(spark):
+    from eventlake.operators.order_stats import kth_smallest, lower_median
+    big = 2 ** 60
+    ids = [big + i for i in (1, 2, 3, 101, 250)]
+    df = spark.createDataFrame([(i,) for i in ids], "id long")
+    assert lower_median(df, "id") == big + 3
+    assert [kth_smallest(df, "id", k) for k in range(1, 6)] == ids
+    from eventlake.plans.chunks import chunk_of
+    got = [r.c for r in df.select(chunk_of(F.col("id"), big, 100).alias("c")).orderBy("id").collect()]
+    assert got == [0, 0, 0, 1, 2]

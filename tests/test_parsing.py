@@ -150,3 +150,15 @@ def test_ip_grammar(spark, text, family):
     from eventlake.functions.inet import ip_family
     got = spark.createDataFrame([(text,)], "t string").select(ip_family(F.col("t"))).first()[0]
     assert got == family
+
+
+@pytest.mark.parametrize("count,total,places,want", [
+    (1, 32, 2, 3.13), (23, 160, 2, 14.38), (201, 20000, 2, 1.01), (1, 16, 1, 6.3), (1, 3, 1, 33.3),
+    (1, 8, 2, 12.5), (10 ** 12, 3 * 10 ** 12, 2, 33.33), (0, 5, 2, 0.0),
+])
+def test_share_percent_rounds_half_up_exactly(spark, count, total, places, want):
+    from pyspark.sql import functions as F
+
+    from eventlake.functions.percent import share_percent
+    df = spark.createDataFrame([(count, total)], "c long, n long")
+    assert df.select(share_percent(F.col("c"), F.col("n"), places)).first()[0] == want

@@ -146,3 +146,50 @@ def test_chunks_and_median_exact_for_large_ids(spark):
     from eventlake.plans.chunks import chunk_of
     got = [r.c for r in df.select(chunk_of(F.col("id"), big, 100).alias("c")).orderBy("id").collect()]
     assert got == [0, 0, 0, 1, 2]
+
+
+def test_nothing_to_load_when_caught_up_or_empty(spark, setup):
+    raw, table, positions = setup
+    positions.record(30)
+    report = incremental_load(raw, table, positions, step=5)
+    assert report.position == 30 and added_ids(table) == []
+    empty = raw.limit(0)
+    report = incremental_load(empty, table, positions, step=5)
+    assert report.to_id is None and added_ids(table) == []
+
+
+def test_rerun_of_a_blocked_load_adds_nothing(setup):
+    raw, table, positions = setup
+    for _ in range(2):
+        with pytest.raises(LoadBlocked) as stop:
+            incremental_load(raw, table, positions, step=5)
+        assert stop.value.bad_ids == [17]
+    assert added_ids(table) == [11, 12, 13, 14, 15] and positions.position() == 15
+
+
+def test_id_gaps_and_late_events(spark, setup):
+    raw, table, positions = setup
+    late = json.loads(payload(40))
+    late["timestamp"] = "2025-01-15T08:00:00+02:00"
+    gappy = raw.unionByName(spark.createDataFrame([(40, T0, json.dumps(late)), (95, T0, payload(95))], RAW_SCHEMA))
+    incremental_load(gappy, table, positions, step=5, skip_ids=invalid_raw_ids(gappy))
+    assert added_ids(table) == [i for i in range(11, 31) if i not in BAD] + [40, 95]
+    assert positions.position() == 95
+    row = table.appended().where("raw_id = 40").first()
+    assert row.event_month == "2025-01" and row.timestamp == dt.datetime(2025, 1, 15, 6, 0)
+
+
+@pytest.mark.parametrize("step,cpc", [(1, 1), (7, 2), (100, None)])
+def test_loaded_rows_do_not_depend_on_batching(spark, setup, step, cpc):
+    raw, table, positions = setup
+    incremental_load(raw, table, positions, step=step, chunks_per_commit=cpc, skip_ids=invalid_raw_ids(raw))
+    got = table.appended().select(*SILVER_COLUMNS).orderBy("raw_id").collect()
+    want = silver_events(raw.where("id > 10")).select(*SILVER_COLUMNS).orderBy("raw_id").collect()
+    assert got == want
+
+
+def test_synthetic_events_do_not_depend_on_partitioning(spark):
+    from eventlake.sources.synthetic import synthetic_events
+    a = synthetic_events(spark, 2000, seed=5, num_partitions=1)
+    b = synthetic_events(spark, 2000, seed=5, num_partitions=7)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

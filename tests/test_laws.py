@@ -150,3 +150,13 @@ def test_stream_quarantine_and_live_by_type(spark, scale):
         _set(L.quarantine_bad_rows(spark, d), "raw_id", "payload", "rules")
     assert _set(S.live_hourly_series_by_type(spark, d), "time", "event_type", "count") == \
         _set(R.hourly_series_by_type(spark, d), "time", "event_type", "count")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_jdbc_round_trip_is_exact(spark, scale):
+    from eventlake.schema import TYPED_SCHEMA
+    d = tables(scale)
+    back = R.jdbc_roundtrip(spark, d)
+    typed = spark.read.schema(TYPED_SCHEMA).parquet(f"{d}/web_events.parquet")
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in typed.schema]
+    assert back.exceptAll(typed).count() == 0 and typed.exceptAll(back).count() == 0

@@ -390,3 +390,37 @@ SELECT strftime(e.timestamp AT TIME ZONE 'UTC', '%Y-%m') AS event_month,
 FROM web_events e JOIN raw_events r ON r.id = e.raw_id
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+# One CASE per checked column: does the row's value break its type's shape?
+EVENT_SHAPE_CHECK_SQL = """
+SELECT id, raw_id, event_type, column_name FROM (
+  SELECT id, raw_id, event_type, 'page' AS column_name, CASE event_type
+      WHEN 'purchase' THEN page IS DISTINCT FROM '/checkout'
+      WHEN 'login' THEN page IS DISTINCT FROM '/login'
+      WHEN 'logout' THEN page IS DISTINCT FROM '/logout'
+      ELSE page IS NULL END AS off FROM web_events
+  UNION ALL
+  SELECT id, raw_id, event_type, 'referrer', CASE event_type
+      WHEN 'purchase' THEN referrer IS DISTINCT FROM '/cart'
+      WHEN 'login' THEN referrer IS NULL
+      WHEN 'page_view' THEN false
+      ELSE referrer IS NOT NULL END FROM web_events
+  UNION ALL
+  SELECT id, raw_id, event_type, 'duration_ms', CASE event_type
+      WHEN 'page_view' THEN duration_ms IS NULL OR duration_ms NOT BETWEEN 100 AND 10000
+      WHEN 'login' THEN duration_ms IS NULL OR duration_ms NOT BETWEEN 200 AND 3000
+      ELSE duration_ms IS NOT NULL END FROM web_events
+  UNION ALL
+  SELECT id, raw_id, event_type, 'error_code', CASE event_type
+      WHEN 'error' THEN error_code IS NULL
+      ELSE error_code IS NOT NULL END FROM web_events
+  UNION ALL
+  SELECT id, raw_id, event_type, 'product_id', CASE event_type
+      WHEN 'purchase' THEN product_id IS NULL
+      ELSE product_id IS NOT NULL END FROM web_events
+  UNION ALL
+  SELECT id, raw_id, event_type, 'amount', CASE event_type
+      WHEN 'purchase' THEN amount IS NULL OR amount NOT BETWEEN 5.00 AND 500.00
+      ELSE amount IS NOT NULL END FROM web_events
+) WHERE off AND event_type IN ('page_view', 'purchase', 'error', 'login', 'logout')
+"""

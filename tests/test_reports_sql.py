@@ -36,6 +36,7 @@ CASES = [
     (R.repeated_event_ids, R.REPEATED_EVENT_IDS_SQL, True),
     (R.arrival_lag_by_month, R.ARRIVAL_LAG_BY_MONTH_SQL, True),
     (R.late_event_placement, R.LATE_EVENT_PLACEMENT_SQL, False),
+    (R.event_shape_check, R.EVENT_SHAPE_CHECK_SQL, False),
 ]
 
 

@@ -32,14 +32,15 @@ def typed_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
 
 
 def _run(agg: DataFrame, finish: Callable[[DataFrame], DataFrame], result_path: str, checkpoint: str,
-         available_now: bool = True, processing_time: str = "30 seconds"):
+         available_now: bool = True, processing_time: str = "30 seconds", wait: bool = True):
+    """Start the query; with `available_now` it stops once caught up, and `wait` blocks until then."""
     def publish(batch: DataFrame, batch_id: int) -> None:
         finish(batch).write.mode("overwrite").parquet(result_path)
 
     w = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
     q = w.start()
-    if available_now:
+    if available_now and wait:
         q.awaitTermination()
     return q
 
@@ -96,11 +97,14 @@ def restart_all(spark: SparkSession, table_path: str, root: str, **kw) -> dict[s
 
     A rebuilt table replaces rows the old live state already counted, so each
     report gets new progress and result folders below `root` instead of
-    resuming. Returns the result folder of each report.
+    resuming. The reports run side by side. Returns the result folder of each.
     """
-    results = {}
+    results, started = {}, []
     for name, run in LIVE_REPORTS.items():
         events = typed_stream(spark, table_path)
         results[name] = f"{root}/{name}/result"
-        run(events, results[name], f"{root}/{name}/progress", **kw)
+        started.append(run(events, results[name], f"{root}/{name}/progress", wait=False, **kw))
+    if kw.get("available_now", True):
+        for q in started:
+            q.awaitTermination()
     return results

@@ -26,14 +26,16 @@ def _spread(raw: DataFrame) -> DataFrame:
     A Parquet split is at least one row group, so a small backlog in one large
     row group would otherwise be parsed by a single task. Each split is spread
     over at most eight tasks, so a small input on a large cluster does not
-    become thousands of tiny ones. Inputs with enough splits are left as they
-    are; filters above still reach the scan.
+    become thousands of tiny ones. Rows are hashed on the unique id, which is
+    deterministic on a retry without the sort a round-robin spread needs.
+    Inputs with enough splits are left as they are; filters above still reach
+    the scan.
     """
     if raw.isStreaming:
         return raw
     cores = raw.sparkSession.sparkContext.defaultParallelism
     n = raw.rdd.getNumPartitions()
-    return raw.repartition(min(cores, 8 * max(n, 1))) if n < cores else raw
+    return raw.repartition(min(cores, 8 * max(n, 1)), F.col("id")) if n < cores else raw
 
 
 def payload_text(raw: DataFrame) -> DataFrame:

@@ -18,24 +18,37 @@ from eventlake.schema import POSITION_SCHEMA
 from eventlake.sources.tables import path_exists
 
 
+BLOCK = 100  # versions per history folder
+
+
 class PositionStore:
-    """Read, advance or rewind the load position kept at `path`. One writer per store."""
+    """Read, advance or rewind the load position kept at `path`. One writer per store.
+
+    History rows go to folders `block=<version div 100>`; a read lists the
+    folders and opens only the newest one, so reads stay small however long
+    the load has run.
+    """
 
     def __init__(self, spark: SparkSession, path: str, seed: DataFrame | None = None):
         self.spark = spark
         self.path = path
         self.seed = seed
 
-    def _history(self) -> DataFrame | None:
+    def _newest_block(self) -> str | None:
         if not path_exists(self.spark, self.path):
             return None
-        return self.spark.read.schema(POSITION_SCHEMA).parquet(self.path)
+        jvm = self.spark._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        blocks = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+        numbers = [int(b.split("=", 1)[1]) for b in blocks if b.startswith("block=")]
+        return f"{self.path}/block={max(numbers)}" if numbers else None
 
     def read(self) -> tuple[int, dt.datetime | None, int]:
         """(last_raw_id, updated_at, version); (0, None, 0) before the first load."""
-        hist = self._history()
-        if hist is not None:
-            row = hist.agg(
+        block = self._newest_block()
+        if block is not None:
+            row = self.spark.read.schema(POSITION_SCHEMA).parquet(block).agg(
                 F.max("version").alias("v"),
                 F.max_by("last_raw_id", "version").alias("p"),
                 F.max_by("updated_at", "version").alias("t"),
@@ -54,10 +67,11 @@ class PositionStore:
     def record(self, last_raw_id: int) -> int:
         """Append a new current position; returns its version."""
         _, _, version = self.read()
+        v = version + 1
         now = dt.datetime.now(dt.timezone.utc)
-        row = [(version + 1, int(last_raw_id), now)]
-        self.spark.createDataFrame(row, POSITION_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
-        return version + 1
+        (self.spark.createDataFrame([(v, int(last_raw_id), now)], POSITION_SCHEMA).coalesce(1)
+         .write.mode("append").parquet(f"{self.path}/block={v // BLOCK}"))
+        return v
 
     def as_frame(self) -> DataFrame:
         """One row: last_raw_id, updated_at."""

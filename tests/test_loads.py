@@ -193,3 +193,13 @@ def test_synthetic_events_do_not_depend_on_partitioning(spark):
     a = synthetic_events(spark, 2000, seed=5, num_partitions=1)
     b = synthetic_events(spark, 2000, seed=5, num_partitions=7)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_position_history_spans_blocks(spark, monkeypatch):
+    import eventlake.plans.position as pos
+    monkeypatch.setattr(pos, "BLOCK", 2)
+    store = PositionStore(spark, new_run_dir(spark, "test-blocks") + "/position")
+    for v in (10, 20, 5, 40, 30):
+        store.record(v)
+    assert store.read()[2] == 5 and store.position() == 30
+    assert spark.read.parquet(store.path).count() == 5

@@ -14,12 +14,19 @@ def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
-def append_quarantine(spark: SparkSession, bad: DataFrame, path: str) -> None:
+def append_quarantine(spark: SparkSession, bad: DataFrame, path: str,
+                      lo: int | None = None, hi: int | None = None) -> None:
     """Append bad rows (raw_id, received_at, payload, rules) not quarantined before.
 
     A raw row met again on a rerun or a replayed stream batch is kept once.
+    With `lo` < raw_id <= `hi` given for the batch, only that slice of the
+    quarantine is read for the check.
     """
     held = read_quarantine(spark, path).select("raw_id")
+    if lo is not None:
+        held = held.where(held["raw_id"] > lo)
+    if hi is not None:
+        held = held.where(held["raw_id"] <= hi)
     (bad.dropDuplicates(["raw_id"]).join(held, "raw_id", "left_anti")
         .select(*[f.name for f in QUARANTINE_SCHEMA.fields])
         .write.mode("append").parquet(path))

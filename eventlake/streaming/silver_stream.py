@@ -39,6 +39,10 @@ def load_batch(batch: DataFrame, table: TypedTable, quarantine_path: str | None,
     spark = batch.sparkSession
     checked = typed_and_checked(batch).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        lo, hi = checked.agg(F.min("raw_id"), F.max("raw_id")).first()
+        if lo is None:
+            return
+        lo -= 1  # the batch's ids lie in (lo, hi]; only that slice of each table is read
         bad = checked.where(F.size("violations") > 0)
         if strict:
             ids = [r["raw_id"] for r in bad.select("raw_id").limit(1000).collect()]
@@ -47,11 +51,8 @@ def load_batch(batch: DataFrame, table: TypedTable, quarantine_path: str | None,
         elif quarantine_path is not None:
             rules = F.array_sort(F.array_distinct(F.col("violations.rule")))
             append_quarantine(spark, bad.select("raw_id", "received_at", "payload", rules.alias("rules")),
-                              quarantine_path)
-        # Only the batch's raw_id range of the typed table is read for the anti join.
-        lo, hi = checked.agg(F.min("raw_id"), F.max("raw_id")).first()
-        if lo is not None:
-            write_silver(insert_absent(valid_rows(checked), table, lo - 1, hi), table.path)
+                              quarantine_path, lo, hi)
+        write_silver(insert_absent(valid_rows(checked), table, lo, hi), table.path)
     finally:
         checked.unpersist()
 

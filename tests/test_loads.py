@@ -203,3 +203,14 @@ def test_position_history_spans_blocks(spark, monkeypatch):
         store.record(v)
     assert store.read()[2] == 5 and store.position() == 30
     assert spark.read.parquet(store.path).count() == 5
+
+
+def test_rebuild_changes_names_differing_columns(spark, setup):
+    from eventlake.operators.audit import rebuild_changes
+    raw, table, _ = setup
+    base = table.base
+    changed = (base.withColumn("user_agent", F.when(F.col("raw_id") == 3, F.lit("old agent")).otherwise(F.col("user_agent")))
+               .withColumn("event_type", F.when(F.col("raw_id") == 5, F.lit("LOGIN")).otherwise(F.col("event_type"))))
+    extra = base.where("raw_id = 5").withColumn("page", F.lit("/old"))
+    got = {r.raw_id: r.changed_columns for r in rebuild_changes(changed.unionByName(extra), raw).collect()}
+    assert got == {3: ["user_agent"], 5: ["event_type", "page"]}

@@ -160,3 +160,25 @@ def test_jdbc_round_trip_is_exact(spark, scale):
     typed = spark.read.schema(TYPED_SCHEMA).parquet(f"{d}/web_events.parquet")
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in typed.schema]
     assert back.exceptAll(typed).count() == 0 and typed.exceptAll(back).count() == 0
+
+
+def test_bronze_append_continues_ids_and_round_trips(spark):
+    from eventlake.operators.silver import silver_events
+    from eventlake.sources.synthetic import synthetic_events
+    d = tables("sf0.01")
+    top = spark.read.parquet(f"{d}/raw_events.parquet").agg(F.max("id")).first()[0]
+    appended = L.bronze_append(spark, d)
+    assert sorted(r.id for r in appended.select("id").collect()) == list(range(top + 1, top + 1001))
+    parsed = silver_events(appended)
+    assert parsed.count() == 1000
+    cols = ["event_id", "event_type", "user_id", "session_id", "timestamp", "ip_address", "user_agent", "page",
+            "referrer", "duration_ms", "error_code", "product_id", "amount"]
+    gen = synthetic_events(spark, 1000, seed=7).select((F.col("row_index") + top + 1).alias("raw_id"), *cols)
+    assert gen.exceptAll(parsed.select("raw_id", *cols)).count() == 0
+
+
+def test_generated_events_fit_their_shapes(spark):
+    from eventlake.operators.audit import event_shape_check
+    from eventlake.sources.synthetic import synthetic_events
+    gen = synthetic_events(spark, 5000, seed=1).withColumn("id", F.col("row_index")).withColumn("raw_id", F.col("row_index"))
+    assert event_shape_check(gen).count() == 0

@@ -2,6 +2,8 @@
 
 `from_json` with an all-text schema yields each key's value as text: strings
 with escapes resolved, numbers and booleans as text, nested values as JSON.
+It reads only the first value of the text, so whatever follows is checked
+with a bracket fold.
 A key given twice keeps its last value, as JSONB does. A separate corrupt
 record column tells a payload that is no JSON object from an empty one.
 """
@@ -39,15 +41,46 @@ def payload_struct(payload: Column) -> Column:
     return F.from_json(payload, PAYLOAD_TEXT_SCHEMA, STRICT_JSON)
 
 
+def _closes_at_end(payload: Column) -> Column:
+    """True when the first bracket opened closes at the last one, with none after.
+
+    String literals are removed first (their brackets are text), then only
+    brackets are kept and their depth is folded left to right: reaching depth
+    0 before the last bracket means a second value or stray text follows.
+    """
+    # Unrolled and possessive, so long strings are matched in a loop, not by recursion.
+    no_strings = F.regexp_replace(payload, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', "")
+    brackets = F.split(F.regexp_replace(no_strings, r"[^{}\[\]]", ""), "")
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("seen"), F.lit(False).alias("early"))
+
+    def step(acc: Column, ch: Column) -> Column:
+        delta = F.when(ch.isin("{", "["), F.lit(1)).otherwise(F.lit(-1))
+        return F.struct(
+            (acc["depth"] + delta).alias("depth"),
+            (acc["seen"] + 1).alias("seen"),
+            (acc["early"] | ((acc["seen"] > 0) & (acc["depth"] == 0))).alias("early"),
+        )
+
+    return F.aggregate(brackets, start, step, lambda acc: ~acc["early"] & (acc["depth"] == 0))
+
+
 def is_object(payload: Column, parsed: Column) -> Column:
     """True when the payload is exactly one JSON object under strict JSON.
 
-    The parser stops after the first value, so text after the closing brace
-    is rejected here by requiring the payload to end with one.
+    The parser stops after the first value, so text after the object's
+    closing brace is caught apart: the payload must end with a brace, and
+    the brace that opens it must close only there.
     """
+    # With a single '{' and a single '}' (the first and last characters), the
+    # object's own braces are those two and nothing can follow; only payloads
+    # with more braces need the fold.
+    def count(ch: str) -> Column:
+        return F.length(payload) - F.length(F.replace(payload, F.lit(ch), F.lit("")))
+
     return (
         parsed.isNotNull()
         & parsed[CORRUPT].isNull()
         & payload.rlike(r"^[ \t\r\n]*\{")
         & payload.rlike(r"\}[ \t\r\n]*$")
+        & F.when((count("{") == 1) & (count("}") == 1), F.lit(True)).otherwise(_closes_at_end(payload))
     )

@@ -162,3 +162,29 @@ def test_share_percent_rounds_half_up_exactly(spark, count, total, places, want)
     from eventlake.functions.percent import share_percent
     df = spark.createDataFrame([(count, total)], "c long, n long")
     assert df.select(share_percent(F.col("c"), F.col("n"), places)).first()[0] == want
+
+
+# Made-up payloads: one JSON object exactly, or something else that a lenient reader would take.
+OBJECT_CASES = [
+    ('{"event_id": "a"} {"event_id": "b"}', False),
+    ('{"event_id": "a"}}', False),
+    ('{"event_id": "a"} x }', False),
+    ('{"a": 1} "}"', False),
+    ('{"a": "\\\\"} }', False),
+    ('{"a": 1, "a": 2}', True),
+    ('{"a": 1}  ', True),
+    ('{"a": "x}{\\"]"}', True),
+    ('{"a": {"b": [1, {"c": 2}]}}', True),
+    ('{}', True),
+    ('\n {"a": [] }\n', True),
+    ('{"ua": "' + "x\\\"y" * 10_000 + '"}', True),
+]
+
+
+@pytest.mark.parametrize("text,want", OBJECT_CASES)
+def test_exactly_one_object(spark, text, want):
+    from pyspark.sql import functions as F
+
+    from eventlake.functions.payload import is_object, payload_struct
+    df = spark.createDataFrame([(text,)], "payload string")
+    assert df.select(is_object(F.col("payload"), payload_struct(F.col("payload")))).first()[0] is want

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.functions.inet import ip_family
@@ -17,9 +17,35 @@ def _objects(raw: DataFrame) -> DataFrame:
     return payload_text(raw).where("is_object")
 
 
+# A JSON number token (RFC 8259 grammar).
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def _as_written(payload: Column, key: str, text: Column) -> Column:
+    """A key's number text as the payload writes it.
+
+    The JSON reader turns fractional and exponent numbers into doubles and
+    prints them back (1.50 becomes 1.5, 1e2 becomes 100.0). For such values
+    the key's last number token of that value is taken from the payload
+    itself; a key pattern cannot occur inside a JSON string, whose quotes are
+    escaped, and a nested key of another value is passed over. Other values
+    are kept as read.
+    """
+    tokens = F.regexp_extract_all(payload, F.lit(f'"{key}"\\s*:\\s*({_NUMBER})\\s*[,}}]'), F.lit(1))
+    value = text.try_cast("double")
+    last = F.try_element_at(F.filter(tokens, lambda t: t.try_cast("double") == value), F.lit(-1))
+    looks_float = text.rlike("^-?[0-9.]+([eE][+-]?[0-9]+)?$") & text.rlike("[.eE]")
+    return F.when(looks_float, F.coalesce(last, text)).otherwise(text)
+
+
 def payload_fields(raw: DataFrame) -> DataFrame:
-    """The thirteen keys as text, for payloads that are one JSON object."""
-    return _objects(raw).select("raw_id", *PAYLOAD_KEYS)
+    """The thirteen keys as text, for payloads that are one JSON object.
+
+    Strings come unquoted with escapes resolved, numbers and true/false as
+    written, nested values as JSON text.
+    """
+    return _objects(raw).select(
+        "raw_id", *[_as_written(F.col("payload"), k, F.col(k)).alias(k) for k in PAYLOAD_KEYS])
 
 
 def canonical_uuids(raw: DataFrame) -> DataFrame:

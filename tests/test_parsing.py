@@ -188,3 +188,13 @@ def test_exactly_one_object(spark, text, want):
     from eventlake.functions.payload import is_object, payload_struct
     df = spark.createDataFrame([(text,)], "payload string")
     assert df.select(is_object(F.col("payload"), payload_struct(F.col("payload")))).first()[0] is want
+
+
+def test_payload_numbers_keep_their_written_form(spark):
+    # made-up payload: numbers in forms a double would print differently, a nested key and a repeat
+    text = ('{"amount": 1.50, "duration_ms": 1e2, "error_code": 12345678901234567890123, "page": "1.50", '
+            '"referrer": {"amount": 7.0}, "user_agent": 123456789.12, "product_id": 2.5E-7, "amount": 1.500}')
+    raw = spark.createDataFrame([(1, T0, text)], RAW_SCHEMA)
+    r = fields.payload_fields(raw).first()
+    assert (r.amount, r.duration_ms, r.error_code, r.page) == ("1.500", "1e2", "12345678901234567890123", "1.50")
+    assert (r.referrer, r.user_agent, r.product_id) == ('{"amount":7.0}', "123456789.12", "2.5E-7")

@@ -182,3 +182,37 @@ def test_generated_events_fit_their_shapes(spark):
     from eventlake.sources.synthetic import synthetic_events
     gen = synthetic_events(spark, 5000, seed=1).withColumn("id", F.col("row_index")).withColumn("raw_id", F.col("row_index"))
     assert event_shape_check(gen).count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_scheduled_run_counts_old_loaded_and_new_rows(spark, scale):
+    d = tables(scale)
+    share = L.scheduled_run_report(spark, d)
+    total = share.agg(F.sum("count")).first()[0]
+    typed = spark.read.parquet(f"{d}/web_events.parquet").count()
+    assert total == typed + L.incremental_load_skip_ids(spark, d).count() + 500
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_reconciliation_equals_brute_force(spark, scale):
+    d = tables(scale)
+    p = L.current_load_position(spark, d).first().last_raw_id
+    raw_ids = {r.id for r in spark.read.parquet(f"{d}/raw_events.parquet").select("id").collect()}
+    typed_rows = [r.raw_id for r in spark.read.parquet(f"{d}/web_events.parquet").select("raw_id").collect()]
+    held = {}
+    for i in typed_rows:
+        held[i] = held.get(i, 0) + 1
+    invalid = {r.raw_id for r in R.schema_violations(spark, d).select("raw_id").distinct().collect()}
+    want = set()
+    for i in raw_ids:
+        if i <= p and i not in held:
+            want.add((i, "invalid" if i in invalid else "missing", 0))
+    for i, n in held.items():
+        if i > p:
+            want.add((i, "ahead", n))
+        if i not in raw_ids:
+            want.add((i, "orphan", n))
+        if n > 1:
+            want.add((i, "repeated", n))
+    got = {(r.raw_id, r.status, r.silver_rows) for r in L.load_reconciliation(spark, d).collect()}
+    assert got == want

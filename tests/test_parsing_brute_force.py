@@ -129,3 +129,32 @@ def test_numeric_casts(odd):
         if not isinstance(obj.get("error_code"), float):
             assert r.error_code == whole(e, 16), (r.raw_id, e)
         assert r.amount == amount(a), (r.raw_id, a)
+
+
+INSTANT = re.compile(r"(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|[+-]\d{2}:\d{2})?")
+
+
+def instant(text):
+    import datetime as dt
+    m = INSTANT.fullmatch(text) if isinstance(text, str) else None
+    if not m:
+        return None
+    y, mo, d, h, mi, s, frac, zone = m.groups()
+    try:
+        t = dt.datetime(int(y), int(mo), int(d), int(h), int(mi), int(s), int((frac or "0")[:6].ljust(6, "0")))
+    except ValueError:
+        return None
+    if zone and zone != "Z":
+        sign = 1 if zone[0] == "+" else -1
+        t -= sign * dt.timedelta(hours=int(zone[1:3]), minutes=int(zone[4:6]))
+    return t
+
+
+def test_event_times(odd):
+    raw, payloads = odd
+    for r in fields.event_times(raw).collect():
+        obj = strict_object(payloads[r.raw_id])
+        assert r.event_time == instant(obj.get("timestamp")), (r.raw_id, obj.get("timestamp"))
+        if r.event_time is not None:
+            lag = (r.received_at - r.event_time).total_seconds()
+            assert r.lag_seconds == int(lag), (r.raw_id, lag)

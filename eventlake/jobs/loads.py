@@ -167,7 +167,8 @@ def load_backlog(spark, tables_dir):
 
 def backfill_chunks(spark, tables_dir):
     ws = workspace(spark, tables_dir, "backfill")
-    return chunk_plan(ws.raw, ws.positions.position(), high_water_mark(ws.raw))
+    p = ws.positions.position()
+    return chunk_plan(ws.raw, p, high_water_mark(ws.raw.where(F.col("id") > F.lit(p))))
 
 
 def load_run_summary(spark, tables_dir):

@@ -129,9 +129,11 @@ def incremental_load(
     runs after a unit's rows are written and before its position is recorded.
     """
     p = positions.position()
-    m = high_water_mark(raw)
+    # Only ids above the position matter: row-group statistics of the raw
+    # files let this read skip everything already loaded.
+    m = high_water_mark(raw.where(F.col("id") > F.lit(p)))
     report = LoadReport(from_id=p, to_id=m, position=p)
-    if m is None or p >= m:
+    if m is None:
         return report
 
     window = _skip(id_window(raw, p, m), skip_ids)

@@ -18,7 +18,7 @@ from eventlake.operators import audit, reports, silver
 from eventlake.operators.order_stats import lower_median
 from eventlake.plans.chunks import chunk_plan, id_window
 from eventlake.plans.load import (
-    LoadBlocked, TypedTable, high_water_mark, incremental_load as run_load, insert_absent, invalid_raw_ids,
+    LoadBlocked, TypedTable, high_water_mark, highest_id, incremental_load as run_load, insert_absent, invalid_raw_ids,
     rebuild, run_summary,
 )
 from eventlake.plans.position import PositionStore
@@ -158,8 +158,10 @@ def load_backlog(spark, tables_dir):
     """Position, highest raw id, rows waiting above the position."""
     ws = workspace(spark, tables_dir, "backlog")
     p = ws.positions.position()
-    row = ws.raw.agg(F.max("id").alias("m"), F.count(F.when(F.col("id") > F.lit(p), 1)).alias("n")).first()
-    m = row["m"]
+    # Counting above the position reads only the backlog's row groups; the
+    # rest of the id column is read only when nothing waits.
+    row = ws.raw.where(F.col("id") > F.lit(p)).agg(F.max("id").alias("m"), F.count("*").alias("n")).first()
+    m = row["m"] if row["m"] is not None else high_water_mark(ws.raw)
     pending = m is not None and m > p
     return spark.createDataFrame([(p, m, int(row["n"]), pending)],
                                  "last_raw_id bigint, max_raw_id bigint, pending_rows bigint, pending boolean")
@@ -173,7 +175,8 @@ def backfill_chunks(spark, tables_dir):
 
 def load_run_summary(spark, tables_dir):
     ws = workspace(spark, tables_dir, "summary")
-    return run_summary(ws.raw, ws.typed, ws.positions.position(), high_water_mark(ws.raw))
+    p = ws.positions.position()
+    return run_summary(ws.raw, ws.typed, p, highest_id(ws.raw, p))
 
 
 def load_reconciliation(spark, tables_dir):
@@ -192,7 +195,7 @@ def id_range_slice(spark, tables_dir):
 def bronze_append(spark, tables_dir, n: int = 1000, seed: int = 7):
     """Append n synthetic events as JSON payloads with ids continuing after the highest raw id."""
     ws = workspace(spark, tables_dir, "bronze-append")
-    start = high_water_mark(ws.raw) or 0
+    start = highest_id(ws.raw, ws.positions.position()) or 0
     path = f"{ws.root}/raw_events"
     append_raw(events_to_raw(synthetic_events(spark, n, seed=seed), start), path)
     return read_raw(spark, path)
@@ -208,7 +211,7 @@ def scheduled_run_report(spark, tables_dir, n_events: int = 500, seed: int = 11)
     """
     ws = workspace(spark, tables_dir, "scheduled-run")
     arrivals = f"{ws.root}/raw_events"
-    start = high_water_mark(ws.raw) or 0
+    start = highest_id(ws.raw, ws.positions.position()) or 0
     append_raw(events_to_raw(synthetic_events(spark, n_events, seed=seed), start), arrivals)
     ws.raw = ws.raw.unionByName(read_raw(spark, arrivals))
     run_load(ws.raw, ws.typed, ws.positions, skip_ids=named_invalid_ids(ws))

@@ -111,6 +111,17 @@ def high_water_mark(raw: DataFrame) -> int | None:
     return None if m is None else int(m)
 
 
+def highest_id(raw: DataFrame, position: int) -> int | None:
+    """Highest raw id, looking above `position` first.
+
+    While rows wait above the position, the highest of them is the highest of
+    all, and row-group statistics let the read skip every file already loaded.
+    Only when nothing waits is the rest of the id column read.
+    """
+    m = high_water_mark(raw.where(F.col("id") > F.lit(position)))
+    return m if m is not None else high_water_mark(raw)
+
+
 def incremental_load(
     raw: DataFrame,
     table: TypedTable,

@@ -71,16 +71,16 @@ def is_object(payload: Column, parsed: Column) -> Column:
     closing brace is caught apart: the payload must end with a brace, and
     the brace that opens it must close only there.
     """
-    # With a single '{' and a single '}' (the first and last characters), the
-    # object's own braces are those two and nothing can follow; only payloads
-    # with more braces need the fold.
-    def count(ch: str) -> Column:
-        return F.length(payload) - F.length(F.replace(payload, F.lit(ch), F.lit("")))
-
+    # With no brace between the first and last characters, the object's own
+    # braces are those two and nothing can follow; only payloads with more
+    # braces need the fold.
+    body = F.btrim(payload, F.lit(" \t\r\n"))
+    inner = body.substr(F.lit(2), F.length(body) - 2)
     return (
         parsed.isNotNull()
         & parsed[CORRUPT].isNull()
-        & payload.rlike(r"^[ \t\r\n]*\{")
-        & payload.rlike(r"\}[ \t\r\n]*$")
-        & F.when((count("{") == 1) & (count("}") == 1), F.lit(True)).otherwise(_closes_at_end(payload))
+        & body.startswith("{")
+        & body.endswith("}")
+        & F.when((F.instr(inner, "{") == 0) & (F.instr(inner, "}") == 0), F.lit(True))
+        .otherwise(_closes_at_end(payload))
     )

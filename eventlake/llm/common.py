@@ -33,33 +33,34 @@ def staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Connected components of `links` (columns a, b): one row (node, root) per node.
+    """Connected components of `links` (columns a, b): one row (node, root) per linked node.
 
-    `root` is the smallest node of the component. Each pass joins every node's
+    `root` is the smallest node of the component. Each pass moves every node's
     larger neighbours to its smallest one, then every node's smaller neighbours
-    likewise; the links shrink to one star per component within a few passes.
-    The links stay distributed, and each pass is written to the shared folder.
+    likewise, until the links form one star per component. That takes a number
+    of passes that grows with the logarithm of the links. They stay
+    distributed, and each pass is written to the shared folder.
     """
-    def stars(edges: DataFrame, larger_only: bool) -> DataFrame:
-        if larger_only:
-            around = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        else:
-            around = edges
+    def towards_least(edges: DataFrame, both_ways: bool) -> DataFrame:
+        turned = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        around = edges.unionByName(turned) if both_ways else edges
         least = around.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-        joined = around.join(least, "a")
-        if larger_only:
-            out = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        if both_ways:
+            moved = turned.join(least, "a").select("b", "m")
         else:
-            out = joined.select(F.col("b").alias("a"), F.col("m").alias("b")).unionByName(
-                least.select("a", F.col("m").alias("b")))
-        return out.where("a > b").distinct()
+            moved = edges.join(least, "a").select("b", "m").unionByName(least.select(F.col("a").alias("b"), "m"))
+        return moved.where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+
+    def state(edges: DataFrame):
+        return edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first()
 
     edges = staged(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .where("a > b").distinct(), "links")
+    before = state(edges)
     while True:
-        # In a finished star every node has one smaller neighbour, which has none itself.
-        moved = staged(stars(stars(edges, True), False), "links")
-        if moved.exceptAll(edges).isEmpty() and edges.exceptAll(moved).isEmpty():
-            roots = moved.select(F.col("b").alias("node")).distinct().withColumn("root", F.col("node"))
-            return moved.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(roots)
-        edges = moved
+        edges = staged(towards_least(towards_least(edges, True), False), "links")
+        now = state(edges)
+        if now == before:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionByName(
+                edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+        before = now

@@ -11,7 +11,9 @@ about one in ten million, and closer ones with far less.
 
 Signature groups can be large, so their pairs are not listed. First each member
 is compared with the group's first member. What belongs together by then is one
-component, and only members of different components still need comparing.
+component, and only members of different components still need comparing. A
+sketch of 48 four-bit minima, far cheaper than the sets, drops pairs whose
+overlap can't come near the limit before any text is read again.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.common import components, free_name, read_table, staged
@@ -33,6 +35,10 @@ PARTITIONS = GROUPS * PER_GROUP
 # Below this size band (sets of 512 shingles) partitions of the domain would be
 # nearly empty. There each takes the minimum of the whole set under its own hash.
 FIRST_LARGE_BAND = 9
+# Pairs at the limit agree in 37 of the 48 sketch places on average, and in
+# fewer than 22 with a probability of about one in a million.
+MIN_AGREEING = 22
+SKETCH = ("sketch0", "sketch1", "sketch2")
 
 _random = np.random.default_rng(5)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -84,11 +90,21 @@ def shingle_set(text: str | None, powers: _Powers) -> np.ndarray:
     return np.unique(_mix(mixed + np.uint64(min(WORDS, len(words)))))
 
 
-def signatures(shingles: np.ndarray) -> np.ndarray:
-    """The signatures of a set of shingles, for each size band a partner may stand for."""
+def minima(shingles: np.ndarray) -> np.ndarray:
+    """The smallest hash of a nonempty set under each of 48 hash functions, taken in blocks to bound memory."""
+    blocks = (np.multiply.outer(_OWN_HASH, shingles[i:i + 4096]).min(axis=1) for i in range(0, len(shingles), 4096))
+    return np.minimum.reduce(list(blocks))
+
+
+def sketch(least: np.ndarray) -> np.ndarray:
+    """Four mixed bits of each minimum, sixteen to a number."""
+    bits = (_mix(least) >> np.uint64(60)).reshape(len(SKETCH), 16)
+    return np.bitwise_or.reduce(bits << (np.arange(16, dtype=np.uint64) * np.uint64(4)), axis=1).view(np.int64)
+
+
+def signatures(shingles: np.ndarray, least_by_hash: np.ndarray) -> np.ndarray:
+    """The signatures of a nonempty set of shingles, for each size band a partner may stand for."""
     n = len(shingles)
-    if not n:
-        return np.empty(0, np.int64)
     band = n.bit_length() - 1
     out = []
     for b in [band, band - 1] if band and 3 * n <= 4 * 2**band else [band]:
@@ -97,7 +113,7 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
             filled = at < np.append(at[1:], n)
             least = np.where(filled, shingles[np.minimum(at, n - 1)], np.uint64(0))
         else:
-            least = np.multiply.outer(_OWN_HASH, shingles).min(axis=1)
+            least = least_by_hash
         each = _mix(least.reshape(GROUPS, PER_GROUP) ^ _SLOT)
         but_one = each.sum(axis=1, keepdims=True, dtype=np.uint64) - each
         out.append(_mix((but_one ^ _SLOT) + np.uint64(b)).ravel())
@@ -110,8 +126,13 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for i, text in zip(batch["id"], batch["text"], strict=True):
             found = shingle_set(text, powers)
-            rows.append((i, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), signatures(found)))
-        yield pd.DataFrame(rows, columns=["id", "n_shingles", "set_key", "signatures"]).astype({"id": batch["id"].dtype})
+            set_key = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
+            if len(found):
+                least = minima(found)
+                rows.append((i, len(found), set_key, *sketch(least), signatures(found, least)))
+            else:
+                rows.append((i, 0, set_key, *[0] * len(SKETCH), []))
+        yield pd.DataFrame(rows, columns=["id", "n_shingles", "set_key", *SKETCH, "signatures"]).astype({"id": batch["id"].dtype})
 
 
 def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -120,6 +141,18 @@ def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"id": batch["id"], "shingles": [shingle_set(t, powers).view(np.int64) for t in batch["text"]]})
 
 
+def _may_overlap(one: str = "", other: str = "other_") -> Column:
+    """True for two documents that agree in size and in enough sketch places."""
+    sizes = [F.col(f"{side}n_shingles") for side in (one, other)]
+    agreeing = F.lit(16 * len(SKETCH))
+    for name in SKETCH:
+        differ = F.col(f"{one}{name}").bitwiseXOR(F.col(f"{other}{name}"))
+        for shift in (1, 2):  # brings any bit of a place to its lowest
+            differ = differ.bitwiseOR(F.shiftrightunsigned(differ, shift))
+        agreeing = agreeing - F.bit_count(differ.bitwiseAND(F.lit(0x1111111111111111)))
+    return (100 * F.least(*sizes) >= MIN_PERCENT * F.greatest(*sizes)) & (agreeing >= MIN_AGREEING)
+
+
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets really overlap enough; only texts of members of a pair are read into sets."""
     members = staged(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "pair-members")
@@ -141,31 +174,34 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
     described = staged(texts.mapInPandas(
-        _describe, "id long, n_shingles long, set_key binary, signatures array<long>"), "shingle-sets")
+        _describe, f"id long, n_shingles long, set_key binary, {', '.join(f'{c} long' for c in SKETCH)}, signatures array<long>"),
+        "shingle-sets")
     usable = described.where("n_shingles > 0 and id is not null")
     classes = staged(usable.groupBy("set_key").agg(F.min("id").alias("first")), "set-classes")
 
+    firsts = usable.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
+    sketches = staged(firsts.select("id", "n_shingles", *SKETCH), "sketches")
+    others = sketches.select(*[F.col(c).alias(f"other_{c}") for c in sketches.columns])
+
     # Signatures of each class's first document, in groups of two or more.
-    listed = (usable.join(classes.select(F.col("first").alias("id")), "id", "left_semi")
-              .select("id", "n_shingles", F.explode("signatures").alias("signature")))
+    listed = firsts.select("id", F.explode("signatures").alias("signature"))
     shared = (listed.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
               .where("hub < last").select("signature", "hub"))
     groups = staged(listed.join(shared, "signature"), "signature-groups")
-    compared = staged(groups.where("id > hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), "pairs")
-    links = staged(_similar(compared, texts), "links")
+    to_hub = groups.where("id > hub").select("id", F.col("hub").alias("other_id")).distinct()
+    to_hub = to_hub.join(sketches, "id").join(others, "other_id").where(_may_overlap())
+    links = staged(_similar(staged(to_hub.select(F.col("id").alias("a"), F.col("other_id").alias("b")), "pairs"), texts), "links")
     found = staged(components(links), "components")
 
     # What the first members left apart: pairs of one group in different components.
     parted = groups.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     several = parted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    parted = staged(parted.join(several.select("signature"), "signature", "left_semi")
-                    .select("signature", "id", "root", "n_shingles"), "parted-groups")
-    other = parted.select("signature", *[F.col(c).alias(f"other_{c}") for c in ("id", "root", "n_shingles")])
-    left = (parted.join(other, "signature").where(
-        (F.col("id") > F.col("other_id")) & (F.col("root") != F.col("other_root"))
-        & (100 * F.least("n_shingles", "other_n_shingles") >= MIN_PERCENT * F.greatest("n_shingles", "other_n_shingles")))
-        .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
-    left = staged(left.join(compared, ["a", "b"], "left_anti"), "pairs")
+    parted = staged(parted.join(several.select("signature"), "signature", "left_semi").join(sketches, "id")
+                    .select("signature", "root", *sketches.columns), "parted-groups")
+    other = parted.select("signature", *[F.col(c).alias(f"other_{c}") for c in ("root", *sketches.columns)])
+    left = parted.join(other, "signature").where(
+        (F.col("id") > F.col("other_id")) & (F.col("root") != F.col("other_root")) & _may_overlap())
+    left = staged(left.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct(), "pairs")
     links = links.unionByName(_similar(left, texts))
 
     # Every document links to its class's first one, so that keys with several texts join their classes.

@@ -9,17 +9,20 @@ smallest hash, so a long text has no more signatures than a short one. Sets
 that overlap by exactly 75 percent then miss each other with a probability of
 about one in ten million, and closer ones with far less.
 
-Signature groups can be large, so their pairs are not listed. First each member
-is compared with the group's first member. What belongs together by then is one
-component, and only members of different components still need comparing. A
-sketch of 48 four-bit minima, far cheaper than the sets, drops pairs whose
-overlap can't come near the limit before any text is read again.
+Signature groups can be large, so their pairs are not listed. First each document
+is compared with the smallest one it shares a signature with. What belongs
+together by then is one component, and only members of different components
+still need comparing. Two such documents can only overlap enough if they share
+one of their rarest shingles, which unrelated edits of one text don't. A sketch
+of 192 four-bit minima, far cheaper than the sets, then drops most pairs whose
+overlap doesn't come near the limit.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -35,10 +38,13 @@ PARTITIONS = GROUPS * PER_GROUP
 # Below this size band (sets of 512 shingles) partitions of the domain would be
 # nearly empty. There each takes the minimum of the whole set under its own hash.
 FIRST_LARGE_BAND = 9
-# Pairs at the limit agree in 37 of the 48 sketch places on average, and in
-# fewer than 22 with a probability of about one in a million.
-MIN_AGREEING = 22
-SKETCH = ("sketch0", "sketch1", "sketch2")
+# A sketch holds the minima of each quarter of the hash domain under 48 hashes.
+# Pairs at the limit agree in 147 of these 192 places on average, and in fewer
+# than 117 with a probability of about one in a million. Quarters of small sets
+# hold so few shingles that their agreement varies much more.
+QUARTERS = 4
+SKETCH = tuple(f"sketch{i}" for i in range(PARTITIONS * QUARTERS // 16))
+MIN_AGREEING, MIN_AGREEING_SMALL, SMALL = 117, 60, 64
 
 _random = np.random.default_rng(5)
 _BYTE = _random.integers(1, 2**63, 256, dtype=np.uint64)
@@ -49,6 +55,7 @@ _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _PLACES = _random.integers(1, 2**63, WORDS, dtype=np.uint64) | np.uint64(1)
 _OWN_HASH = _random.integers(1, 2**63, PARTITIONS, dtype=np.uint64) | np.uint64(1)
 _SLOT = _random.integers(1, 2**63, (GROUPS, PER_GROUP), dtype=np.uint64)
+_QUARTER_BOUNDS = np.array([i * 2**64 // QUARTERS for i in range(1, QUARTERS)], dtype=np.uint64)
 _BOUNDS = np.array([i * 2**64 // PARTITIONS for i in range(PARTITIONS)], dtype=np.uint64)
 
 
@@ -91,9 +98,17 @@ def shingle_set(text: str | None, powers: _Powers) -> np.ndarray:
 
 
 def minima(shingles: np.ndarray) -> np.ndarray:
-    """The smallest hash of a nonempty set under each of 48 hash functions, taken in blocks to bound memory."""
-    blocks = (np.multiply.outer(_OWN_HASH, shingles[i:i + 4096]).min(axis=1) for i in range(0, len(shingles), 4096))
-    return np.minimum.reduce(list(blocks))
+    """The smallest hashes of a sorted nonempty set under each of 48 hash functions, by quarter of the hash domain.
+
+    An empty quarter has the highest hash. Hashes are taken in blocks to bound memory.
+    """
+    least = np.full((PARTITIONS, QUARTERS), 2**64 - 1, np.uint64)
+    edges = [0, *np.searchsorted(shingles, _QUARTER_BOUNDS), len(shingles)]
+    for quarter, (low, high) in enumerate(pairwise(edges)):
+        for i in range(low, high, 4096):
+            found = np.multiply.outer(_OWN_HASH, shingles[i:min(i + 4096, high)]).min(axis=1)
+            least[:, quarter] = np.minimum(least[:, quarter], found)
+    return least
 
 
 def sketch(least: np.ndarray) -> np.ndarray:
@@ -129,7 +144,7 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             set_key = hashlib.blake2b(found.tobytes(), digest_size=16).digest()
             if len(found):
                 least = minima(found)
-                rows.append((i, len(found), set_key, *sketch(least), signatures(found, least)))
+                rows.append((i, len(found), set_key, *sketch(least), signatures(found, least.min(axis=1))))
             else:
                 rows.append((i, 0, set_key, *[0] * len(SKETCH), []))
         yield pd.DataFrame(rows, columns=["id", "n_shingles", "set_key", *SKETCH, "signatures"]).astype({"id": batch["id"].dtype})
@@ -150,7 +165,8 @@ def _may_overlap(one: str = "", other: str = "other_") -> Column:
         for shift in (1, 2):  # brings any bit of a place to its lowest
             differ = differ.bitwiseOR(F.shiftrightunsigned(differ, shift))
         agreeing = agreeing - F.bit_count(differ.bitwiseAND(F.lit(0x1111111111111111)))
-    return (100 * F.least(*sizes) >= MIN_PERCENT * F.greatest(*sizes)) & (agreeing >= MIN_AGREEING)
+    enough = F.when(F.least(*sizes) >= SMALL, MIN_AGREEING).otherwise(MIN_AGREEING_SMALL)
+    return (100 * F.least(*sizes) >= MIN_PERCENT * F.greatest(*sizes)) & (agreeing >= enough)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -165,6 +181,38 @@ def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
+def _sharing_rare(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs (id, other_id) of `members` (id, root) with different roots that may overlap enough.
+
+    With shingles sorted from rare to common, the first shingle two similar
+    sets have in common stands among the first quarter of the larger set and
+    the first seventh of the smaller one. Shingles of one member match nothing;
+    they are only counted. In each shingle's group, members of the most common
+    root are compared with the others, never with each other.
+    """
+    sets = texts.join(members.select("id"), "id", "left_semi").mapInPandas(_shingles, "id long, shingles array<long>")
+    listed = staged(sets.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle")), "shingles")
+    common = listed.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1")
+    n = F.col("n")
+    first = n - F.ceil(n * MIN_PERCENT / 100) + 1
+    core = n - F.ceil(n * 2 * MIN_PERCENT / (100 + MIN_PERCENT)) + 1
+    rare = (listed.join(common, "shingle").groupBy("id", "n")
+            .agg(F.array_sort(F.collect_list(F.struct("documents", "shingle"))).alias("shared"))
+            .select("id", "n", (n - F.size("shared")).alias("alone"), F.posexplode("shared").alias("at", "shared"))
+            .withColumn("place", F.col("alone") + F.col("at") + 1).where(F.col("place") <= first)
+            .select("id", "n", F.col("shared.shingle").alias("shingle"), (F.col("place") <= core).alias("core"))
+            .join(members, "id"))
+    rare = staged(rare, "rare-shingles")
+    main = (rare.groupBy("shingle", "root").agg(F.count("*").alias("size")).groupBy("shingle")
+            .agg(F.max_by("root", F.struct("size", "root")).alias("main"), F.count("*").alias("roots")).where("roots > 1"))
+    rare = staged(rare.join(main.drop("roots"), "shingle").withColumn("minor", F.col("root") != F.col("main")), "rare-shingles")
+    other = rare.select("shingle", *[F.col(c).alias(f"other_{c}") for c in ("id", "n", "core", "root", "minor")])
+    return rare.where("minor").join(other, "shingle").where(
+        (F.col("root") != F.col("other_root")) & (~F.col("other_minor") | (F.col("id") > F.col("other_id")))
+        & (100 * F.least("n", "other_n") >= MIN_PERCENT * F.greatest("n", "other_n"))
+        & F.when(n <= F.col("other_n"), F.col("core")).otherwise(F.col("other_core"))).select("id", "other_id").distinct()
+
+
 def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row (`key`, n_shingles, component_id) for each row of `docs`.
 
@@ -188,21 +236,21 @@ def link_documents(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     shared = (listed.groupBy("signature").agg(F.min("id").alias("hub"), F.max("id").alias("last"))
               .where("hub < last").select("signature", "hub"))
     groups = staged(listed.join(shared, "signature"), "signature-groups")
-    to_hub = groups.where("id > hub").select("id", F.col("hub").alias("other_id")).distinct()
-    to_hub = to_hub.join(sketches, "id").join(others, "other_id").where(_may_overlap())
-    links = staged(_similar(staged(to_hub.select(F.col("id").alias("a"), F.col("other_id").alias("b")), "pairs"), texts), "links")
-    found = staged(components(links), "components")
-
-    # What the first members left apart: pairs of one group in different components.
-    parted = groups.join(found.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    several = parted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
-    parted = staged(parted.join(several.select("signature"), "signature", "left_semi").join(sketches, "id")
-                    .select("signature", "root", *sketches.columns), "parted-groups")
-    other = parted.select("signature", *[F.col(c).alias(f"other_{c}") for c in ("root", *sketches.columns)])
-    left = parted.join(other, "signature").where(
-        (F.col("id") > F.col("other_id")) & (F.col("root") != F.col("other_root")) & _may_overlap())
-    left = staged(left.select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct(), "pairs")
-    links = links.unionByName(_similar(left, texts))
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        near = pairs.join(sketches, "id").join(others, "other_id").where(_may_overlap())
+        return _similar(staged(near.select(F.col("id").alias("a"), F.col("other_id").alias("b")), "pairs"), texts)
+
+    to_first = groups.where("id > hub").groupBy("id").agg(F.min("hub").alias("other_id"))
+    links = staged(linked(to_first), "links")
+
+    # Members of groups that this leaves in several components.
+    found = staged(components(links).withColumnRenamed("node", "id"), "components")
+    rooted = groups.join(found, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    several = rooted.groupBy("signature").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    apart = staged(groups.join(several, "signature", "left_semi").select("id").distinct()
+                   .join(found, "id", "left").select("id", F.coalesce("root", "id").alias("root")), "apart")
+    links = links.unionByName(linked(_sharing_rare(apart, texts)))
 
     # Every document links to its class's first one, so that keys with several texts join their classes.
     members = usable.join(classes, "set_key").where("id > first").select(F.col("id").alias("a"), F.col("first").alias("b"))

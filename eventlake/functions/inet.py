@@ -31,8 +31,8 @@ def _ipv6_pattern() -> str:
 
 _V4_PREFIX = r"(/(3[0-2]|[12][0-9]|[0-9]))?"
 _V6_PREFIX = r"(/(12[0-8]|1[01][0-9]|[1-9][0-9]|[0-9]))?"
-IPV4_PATTERN = rf"^{_IPV4}{_V4_PREFIX}$"
-IPV6_PATTERN = rf"^{_ipv6_pattern()}{_V6_PREFIX}$"
+IPV4_PATTERN = rf"^{_IPV4}{_V4_PREFIX}\z"
+IPV6_PATTERN = rf"^{_ipv6_pattern()}{_V6_PREFIX}\z"
 
 
 def ip_family(text: Column) -> Column:

@@ -34,6 +34,7 @@ STRICT_JSON = {
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedControlChars": "false",
 }
+STRICT_JSON_VALUES = {k: v for k, v in STRICT_JSON.items() if k != "columnNameOfCorruptRecord"}
 
 
 def payload_struct(payload: Column) -> Column:
@@ -41,6 +42,31 @@ def payload_struct(payload: Column) -> Column:
     return F.from_json(payload, PAYLOAD_TEXT_SCHEMA, STRICT_JSON)
 
 
+def exact_amount(payload: Column, text: Column) -> Column:
+    """`text`, the amount as read, or its exact decimal text when the payload writes a long number.
+
+    The reader turns fractions into doubles, which would round twice. Only
+    payloads with such a number are parsed again.
+    """
+    exact = F.from_json(payload, "amount decimal(38,28)", STRICT_JSON_VALUES)["amount"]
+    return F.when(payload.rlike(r'"amount"\s*:\s*[-0-9.eE+]{15}'), F.coalesce(exact.cast("string"), text)).otherwise(text)
+
+
+def top_level(payload: Column) -> Column:
+    """The members of a JSON object as text, with nested objects and lists left out.
+
+    Innermost ones go first, once for each opening bracket at most. Strings are
+    matched whole, so their brackets don't count.
+    """
+    body = F.btrim(payload, F.lit(" \t\r\n"))
+    inner = body.substr(F.lit(2), F.length(body) - 2)
+    string = r'"(?:[^"\\]|\\.)*+"'
+    innermost = rf'({string})|[{{\[](?:[^{{}}\[\]"]|{string})*+[}}\]]'
+    depth = F.regexp_count(inner, F.lit(r"[{\[]"))
+    return F.when(depth == 0, inner).otherwise(F.aggregate(
+        F.sequence(F.lit(1), F.greatest(depth, F.lit(1))), inner, lambda rest, _: F.regexp_replace(rest, innermost, "$1")))
+
+
 def _closes_at_end(payload: Column) -> Column:
     """True when the first bracket opened closes at the last one, with none after.
 

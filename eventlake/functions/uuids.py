@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 _HYPHENATED = "[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}"
 _PLAIN = "[0-9A-Fa-f]{32}"
 # 32 hex digits, all hyphenated or none, optionally inside one pair of braces.
-UUID_PATTERN = rf"^(\{{({_HYPHENATED}|{_PLAIN})\}}|{_HYPHENATED}|{_PLAIN})$"
+UUID_PATTERN = rf"^(\{{({_HYPHENATED}|{_PLAIN})\}}|{_HYPHENATED}|{_PLAIN})\z"
 
 
 def is_uuid(text: Column) -> Column:

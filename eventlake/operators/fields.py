@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.inet import ip_family
 from eventlake.functions.numbers import to_amount, to_whole
+from eventlake.functions.payload import top_level
 from eventlake.functions.times import parse_instant
 from eventlake.functions.uuids import canonical_uuid
 from eventlake.operators.silver import payload_text
@@ -28,10 +29,9 @@ def _as_written(payload: Column, key: str, text: Column) -> Column:
     prints them back (1.50 becomes 1.5, 1e2 becomes 100.0). For such values
     the key's last number token of that value is taken from the payload
     itself; a key pattern cannot occur inside a JSON string, whose quotes are
-    escaped, and a nested key of another value is passed over. Other values
-    are kept as read.
+    escaped, and nested objects are left out. Other values are kept as read.
     """
-    tokens = F.regexp_extract_all(payload, F.lit(f'"{key}"\\s*:\\s*({_NUMBER})\\s*[,}}]'), F.lit(1))
+    tokens = F.regexp_extract_all(top_level(payload), F.lit(f'"{key}"\\s*:\\s*({_NUMBER})\\s*(?:,|\\z)'), F.lit(1))
     value = text.try_cast("double")
     last = F.try_element_at(F.filter(tokens, lambda t: t.try_cast("double") == value), F.lit(-1))
     looks_float = text.rlike("^-?[0-9.]+([eE][+-]?[0-9]+)?$") & text.rlike("[.eE]")

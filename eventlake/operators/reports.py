@@ -77,21 +77,16 @@ def trailing_window(events: DataFrame, as_of: dt.datetime, width: dt.timedelta =
     start = as_of - width
     out = events.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(as_of)))
     if "event_month" in events.columns:
-        out = out.where(
-            (F.col("event_month") >= start.strftime("%Y-%m")) & (F.col("event_month") <= as_of.strftime("%Y-%m"))
-        )
+        first, last = (t.astimezone(dt.timezone.utc).strftime("%Y-%m") for t in (start, as_of))
+        out = out.where(F.col("event_month").between(first, last))
     return out
 
 
 def latest_hour_end(events: DataFrame) -> dt.datetime | None:
     """Start of the UTC hour after the latest event time (one scalar aggregate)."""
-    row = events.agg(F.max(hour_start()).alias("h")).first()
-    if row is None or row["h"] is None:
-        return None
-    h = row["h"]
-    if h.tzinfo is None:
-        h = h.replace(tzinfo=dt.timezone.utc)
-    return h + dt.timedelta(hours=1)
+    # As a number: a collected timestamp would be in the local time of this process.
+    seconds = events.agg(F.unix_seconds(F.max(hour_start()))).first()[0]
+    return None if seconds is None else dt.datetime.fromtimestamp(seconds + 3600, dt.timezone.utc)
 
 
 def range_type_counts(events: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:

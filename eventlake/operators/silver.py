@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.inet import ip_family
 from eventlake.functions.numbers import to_amount, to_whole
-from eventlake.functions.payload import is_object, payload_struct
+from eventlake.functions.payload import exact_amount, is_object, payload_struct
 from eventlake.functions.text import fit_length, over_length
 from eventlake.functions.times import parse_instant
 from eventlake.functions.uuids import canonical_uuid
@@ -20,24 +20,6 @@ from eventlake.schema import LENGTH_LIMITS, PAYLOAD_KEYS, REQUIRED_KEYS, SILVER_
 MALFORMED = "malformed"
 
 
-def _spread(raw: DataFrame) -> DataFrame:
-    """Give the parse every core when the input comes as fewer splits than cores.
-
-    A Parquet split is at least one row group, so a small backlog in one large
-    row group would otherwise be parsed by a single task. Each split is spread
-    over at most eight tasks, so a small input on a large cluster does not
-    become thousands of tiny ones. Rows are hashed on the unique id, which is
-    deterministic on a retry without the sort a round-robin spread needs.
-    Inputs with enough splits are left as they are; filters above still reach
-    the scan.
-    """
-    if raw.isStreaming:
-        return raw
-    cores = raw.sparkSession.sparkContext.defaultParallelism
-    n = raw.rdd.getNumPartitions()
-    return raw.repartition(min(cores, 8 * max(n, 1)), F.col("id")) if n < cores else raw
-
-
 def payload_text(raw: DataFrame) -> DataFrame:
     """raw_id, received_at, payload, is_object and the thirteen keys as text.
 
@@ -46,7 +28,7 @@ def payload_text(raw: DataFrame) -> DataFrame:
     parse. A plain projection would be inlined into each field extraction and
     into the validity filter, parsing each payload dozens of times.
     """
-    one = _spread(raw).select("id", "received_at", "payload",
+    one = raw.select("id", "received_at", "payload",
                      F.explode(F.array(payload_struct(F.col("payload")))).alias("_parsed"))
     parsed = F.col("_parsed")
     return one.select(
@@ -54,7 +36,7 @@ def payload_text(raw: DataFrame) -> DataFrame:
         "received_at",
         "payload",
         is_object(F.col("payload"), parsed).alias("is_object"),
-        *[parsed[k].alias(k) for k in PAYLOAD_KEYS],
+        *[(exact_amount(F.col("payload"), parsed[k]) if k == "amount" else parsed[k]).alias(k) for k in PAYLOAD_KEYS],
     )
 
 

@@ -65,9 +65,7 @@ def synthetic_events(
     unknown = sorted(set(types) - set(EVENT_TYPES))
     if unknown:
         raise ValueError(f"no event shape for types {unknown}")
-    if n <= 0:
-        return spark.range(0).select(F.col("id").alias("row_index"))
-    base = spark.range(0, n, numPartitions=num_partitions).select(F.col("id").alias("row_index"))
+    base = spark.range(0, max(n, 0), numPartitions=num_partitions).select(F.col("id").alias("row_index"))
     t = _pick(types, _h(seed, "type"))
     step_us = int(step / dt.timedelta(microseconds=1))
     start_us = int((start - dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)) / dt.timedelta(microseconds=1))

@@ -59,29 +59,35 @@ def write_silver(df: DataFrame, path: str, mode: str = "append") -> None:
     time, so the min/max statistics on `timestamp` let time-range reads skip
     row groups.
     """
+    # Spark's default type for timestamps has no statistics in Parquet.
+    df.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     (df.hint("rebalance", "event_month")
        .sortWithinPartitions("event_month", "timestamp")
        .write.mode(mode)
-       .option("parquet.outputTimestampType", "TIMESTAMP_MICROS")
        .partitionBy("event_month")
        .parquet(path))
 
 
-def ensure_table(spark: SparkSession, path: str, schema) -> None:
-    """Create an empty table folder so a first read gives no rows instead of failing."""
-    jvm = spark._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return bool(hpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hpath))
 
 
+def stream_location(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file name filter for reading a table as a stream.
+
+    A table stored as a folder of part files is streamed from that folder. One
+    stored as a single file is found in its parent folder by its name, since a
+    stream can't start from a file.
+    """
+    path = table_path(tables_dir, name)
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory():
+        return path, None
+    return tables_dir, f"{name}.parquet"
+
+
 def register_views(spark: SparkSession, tables_dir: str) -> None:
     """Name the tables for SQL: `events` (the typed table) and `raw_events`."""
     read_typed(spark, table_path(tables_dir, "web_events")).createOrReplaceTempView("events")

@@ -86,6 +86,7 @@ def live_top_users(events: DataFrame, result_path: str, checkpoint: str, k: int
 
 LIVE_REPORTS = {
     "hourly_series": live_hourly_series,
+    "hourly_series_by_type": live_hourly_series_by_type,
     "type_counts": live_type_counts,
     "type_share": live_type_share,
     "top_users": live_top_users,

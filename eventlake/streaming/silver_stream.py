@@ -44,14 +44,13 @@ def load_batch(batch: DataFrame, table: TypedTable, quarantine_path: str | None,
             return
         lo -= 1  # the batch's ids lie in (lo, hi]; only that slice of each table is read
         bad = checked.where(F.size("violations") > 0)
-        if strict:
-            ids = [r["raw_id"] for r in bad.select("raw_id").limit(1000).collect()]
-            if ids:
-                raise BatchRejected(f"micro-batch holds raw rows that break the schema: ids {sorted(ids)}")
-        elif quarantine_path is not None:
+        if quarantine_path is not None:
             rules = F.array_sort(F.array_distinct(F.col("violations.rule")))
             append_quarantine(spark, bad.select("raw_id", "received_at", "payload", rules.alias("rules")),
                               quarantine_path, lo, hi)
+        if strict and (n := bad.count()):
+            raise BatchRejected(f"{n} raw rows with ids from {lo + 1} to {hi} break the schema; "
+                                f"see {quarantine_path or 'their schema violations'}")
         write_silver(insert_absent(valid_rows(checked), table, lo, hi), table.path)
     finally:
         checked.unpersist()

@@ -1,5 +1,10 @@
 """Load jobs: each runs against the tables in `tables_dir` and writes into a
-fresh folder below the session's shared checkpoint folder.
+folder of its own.
+
+That is a fresh one below the session's shared checkpoint folder, unless the
+caller names a lasting `home`. Runs with the same `home` carry on from each
+other: they share its typed table, load position and appended raw rows. Only
+one of them may run at a time.
 
 The raw table and the typed rows an earlier load wrote are read in place and
 never modified; the typed table a job appends to is that earlier table plus the
@@ -18,7 +23,7 @@ from eventlake.operators import audit, reports, silver
 from eventlake.operators.order_stats import lower_median
 from eventlake.plans.chunks import chunk_plan, id_window
 from eventlake.plans.load import (
-    LoadBlocked, TypedTable, high_water_mark, highest_id, incremental_load as run_load, insert_absent, invalid_raw_ids,
+    LoadBlocked, TypedTable, high_water_mark, highest_id, incremental_load as run_load, insert_absent,
     rebuild, run_summary,
 )
 from eventlake.plans.position import PositionStore
@@ -28,7 +33,7 @@ from eventlake.session import new_run_dir, use_utc
 from eventlake.sources.bronze import append_raw, events_to_raw
 from eventlake.sources.synthetic import synthetic_events
 from eventlake.sources.tables import (
-    read_checkpoint, read_raw, read_silver, read_typed, table_path, with_month, write_silver,
+    path_exists, read_checkpoint, read_raw, read_silver, read_typed, table_path, with_month, write_silver,
 )
 
 log = logging.getLogger(__name__)
@@ -49,38 +54,28 @@ class Workspace:
         return f"{self.root}/quarantine"
 
 
-def workspace(spark: SparkSession, tables_dir: str, name: str) -> Workspace:
+def workspace(spark: SparkSession, tables_dir: str, name: str, home: str | None = None) -> Workspace:
     use_utc(spark)
-    root = new_run_dir(spark, name)
+    root = home.rstrip("/") if home else new_run_dir(spark, name)
     raw = read_raw(spark, table_path(tables_dir, "raw_events"))
+    if path_exists(spark, f"{root}/raw_events"):
+        raw = raw.unionByName(read_raw(spark, f"{root}/raw_events"))
     base = read_typed(spark, table_path(tables_dir, "web_events"))
     seed = read_checkpoint(spark, table_path(tables_dir, "etl_checkpoint"))
     return Workspace(spark, raw, TypedTable(spark, f"{root}/silver", base),
                      PositionStore(spark, f"{root}/position", seed), root)
 
 
-def named_invalid_ids(ws: Workspace) -> DataFrame:
-    """Raw ids above the position that break a rule, written once into the run folder.
-
-    Each pass of a load then anti-joins a small written table instead of
-    parsing the raw window again to find them.
-    """
-    path = f"{ws.root}/skip_ids"
-    p = ws.positions.position()
-    invalid_raw_ids(ws.raw.where(F.col("id") > F.lit(p))).write.parquet(path)
-    return ws.spark.read.parquet(path)
-
-
 def _added(ws: Workspace) -> DataFrame:
     return ws.typed.appended().select(*SILVER_COLUMNS)
 
 
-def incremental_load(spark, tables_dir):
+def incremental_load(spark, tables_dir, home: str | None = None):
     """Strict load in 100-id chunks; stops at the first chunk holding a bad row.
 
-    Returns the rows the run added; the stop is logged with the bad raw ids.
+    Returns the rows that loads into this folder have added; the stop is logged with the bad raw ids.
     """
-    ws = workspace(spark, tables_dir, "incremental-load")
+    ws = workspace(spark, tables_dir, "incremental-load", home)
     try:
         run_load(ws.raw, ws.typed, ws.positions)
     except LoadBlocked as stop:
@@ -88,10 +83,10 @@ def incremental_load(spark, tables_dir):
     return _added(ws)
 
 
-def incremental_load_skip_ids(spark, tables_dir):
+def incremental_load_skip_ids(spark, tables_dir, home: str | None = None):
     """Load skipping every raw id that breaks a rule; reaches the newest arrival."""
-    ws = workspace(spark, tables_dir, "incremental-load-skip")
-    run_load(ws.raw, ws.typed, ws.positions, skip_ids=named_invalid_ids(ws))
+    ws = workspace(spark, tables_dir, "incremental-load-skip", home)
+    run_load(ws.raw, ws.typed, ws.positions, skip_invalid=True)
     return _added(ws)
 
 
@@ -99,7 +94,7 @@ def rewind_and_replay(spark, tables_dir):
     """Set the position to 0 and replay all raw rows; existing typed rows are never touched."""
     ws = workspace(spark, tables_dir, "rewind")
     ws.positions.record(0)
-    run_load(ws.raw, ws.typed, ws.positions, skip_ids=named_invalid_ids(ws))
+    run_load(ws.raw, ws.typed, ws.positions, skip_invalid=True)
     return _added(ws)
 
 
@@ -192,16 +187,16 @@ def id_range_slice(spark, tables_dir):
     return id_window(ws.raw, lo, hi)
 
 
-def bronze_append(spark, tables_dir, n: int = 1000, seed: int = 7):
+def bronze_append(spark, tables_dir, n: int = 1000, seed: int = 7, home: str | None = None):
     """Append n synthetic events as JSON payloads with ids continuing after the highest raw id."""
-    ws = workspace(spark, tables_dir, "bronze-append")
+    ws = workspace(spark, tables_dir, "bronze-append", home)
     start = highest_id(ws.raw, ws.positions.position()) or 0
     path = f"{ws.root}/raw_events"
     append_raw(events_to_raw(synthetic_events(spark, n, seed=seed), start), path)
     return read_raw(spark, path)
 
 
-def scheduled_run_report(spark, tables_dir, n_events: int = 500, seed: int = 11):
+def scheduled_run_report(spark, tables_dir, n_events: int = 500, seed: int = 11, home: str | None = None):
     """One scheduled run end to end, returning the type share it reports.
 
     New synthetic events are appended to the raw table with ids after the
@@ -209,12 +204,11 @@ def scheduled_run_report(spark, tables_dir, n_events: int = 500, seed: int = 11)
     position, old backlog and new arrivals alike, skipping rows that break a
     rule; the report covers the whole typed table afterwards.
     """
-    ws = workspace(spark, tables_dir, "scheduled-run")
-    arrivals = f"{ws.root}/raw_events"
+    ws = workspace(spark, tables_dir, "scheduled-run", home)
     start = highest_id(ws.raw, ws.positions.position()) or 0
-    append_raw(events_to_raw(synthetic_events(spark, n_events, seed=seed), start), arrivals)
-    ws.raw = ws.raw.unionByName(read_raw(spark, arrivals))
-    run_load(ws.raw, ws.typed, ws.positions, skip_ids=named_invalid_ids(ws))
+    append_raw(events_to_raw(synthetic_events(spark, n_events, seed=seed), start), f"{ws.root}/raw_events")
+    ws = workspace(spark, tables_dir, "scheduled-run", ws.root)  # with the new arrivals
+    run_load(ws.raw, ws.typed, ws.positions, skip_invalid=True)
     return reports.event_type_share(ws.typed.read())
 
 

@@ -15,14 +15,11 @@ HOUR_US = 3_600_000_000
 def repeated_payloads(raw: DataFrame) -> DataFrame:
     """Payload texts held by two or more raw rows: first_id, last_id, copies.
 
-    Long payloads are not shuffled whole: a 96-bit fingerprint finds candidate
-    repeats first, and only the candidates are regrouped on the exact text, so
-    a fingerprint collision can never merge two different texts.
+    One scan groups the rows by length and SHA-256 digest of the payload, which
+    stand for the exact text, so payloads themselves are never shuffled.
     """
-    fp = raw.select("id", F.xxhash64("payload").alias("h1"), F.hash("payload").alias("h2"), F.length("payload").alias("n"))
-    cand = fp.groupBy("h1", "h2", "n").agg(F.count("*").alias("c")).where("c > 1").drop("c")
-    dup = (raw.join(fp.join(cand, ["h1", "h2", "n"], "left_semi").select("id"), "id", "left_semi"))
-    return (dup.groupBy("payload")
+    return (raw.where(F.col("payload").isNotNull())
+            .groupBy(F.sha2("payload", 256).alias("digest"), F.length("payload").alias("n"))
             .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"), F.count("*").alias("copies"))
             .where("copies > 1")
             .select("first_id", "last_id", "copies")

@@ -23,6 +23,7 @@ from eventlake.operators.silver import typed_and_checked, valid_rows
 from eventlake.plans.chunks import chunk_of, id_window, upper_bound
 from eventlake.plans.position import PositionStore
 from eventlake.schema import SILVER_COLUMNS, SILVER_SCHEMA
+from eventlake.session import new_run_dir
 from eventlake.sources.tables import path_exists, read_silver, with_month, write_silver
 
 DEFAULT_STEP = 100
@@ -122,6 +123,17 @@ def highest_id(raw: DataFrame, position: int) -> int | None:
     return m if m is not None else high_water_mark(raw)
 
 
+def parsed_backlog(raw: DataFrame) -> DataFrame:
+    """Typed rows of `raw` with `bad`, true for those that break a rule, written to the shared folder.
+
+    Payloads are parsed here and nowhere else in a load: planning, every unit's
+    rows and the ids of a blocked chunk all come from the written table.
+    """
+    path = new_run_dir(raw.sparkSession, "parsed-backlog")
+    typed_and_checked(raw).select(*SILVER_COLUMNS, (F.size("violations") > 0).alias("bad")).write.parquet(path)
+    return raw.sparkSession.read.parquet(path)
+
+
 def incremental_load(
     raw: DataFrame,
     table: TypedTable,
@@ -131,13 +143,15 @@ def incremental_load(
     chunks_per_commit: int | None = None,
     rows_per_commit: int = DEFAULT_ROWS_PER_COMMIT,
     on_unit_written: Callable[[int, int], None] | None = None,
+    skip_invalid: bool = False,
 ) -> LoadReport:
     """Load raw rows above the recorded position, up to the highest id at the start.
 
     Rows named in `skip_ids` are passed over before validation and stay in the
-    raw table. Raises LoadBlocked, after committing every chunk before it, when a
-    chunk holds a row that breaks the schema. `on_unit_written(unit, position)`
-    runs after a unit's rows are written and before its position is recorded.
+    raw table; with `skip_invalid`, so are all rows that break the schema.
+    Otherwise such a row raises LoadBlocked, after every chunk before its own is
+    committed. `on_unit_written(unit, position)` runs after a unit's rows are
+    written and before the positions of its chunks are recorded.
     """
     p = positions.position()
     # Only ids above the position matter: row-group statistics of the raw
@@ -147,18 +161,18 @@ def incremental_load(
     if m is None:
         return report
 
-    window = _skip(id_window(raw, p, m), skip_ids)
-    ch = chunk_of(F.col("id"), p, step)
+    parsed = parsed_backlog(_skip(id_window(raw, p, m), skip_ids))
+    if skip_invalid:
+        parsed = parsed.where(~F.col("bad"))
+    ch = chunk_of(F.col("raw_id"), p, step)
     # Units of whole chunks; with dense ids a unit holds about rows_per_commit rows.
     cpc = chunks_per_commit or max(1, rows_per_commit // step)
     unit_col = F.call_function("div", ch, F.lit(cpc).cast("long"))
 
-    # One pass plans the run: per unit, its highest id and its first chunk
-    # holding a bad row. One small row per unit reaches the driver.
-    checked = typed_and_checked(window).select(
-        F.col("raw_id").alias("id"), (F.size("violations") > 0).alias("bad"))
-    plan = (checked.groupBy(unit_col.alias("unit"))
-            .agg(F.max("id").alias("max_id"), F.min(F.when(F.col("bad"), ch)).alias("first_bad"))
+    # One pass over two columns plans the run: per unit, its highest id and its
+    # first chunk holding a bad row. One small row per unit reaches the driver.
+    plan = (parsed.groupBy(unit_col.alias("unit"))
+            .agg(F.max("raw_id").alias("max_id"), F.min(F.when(F.col("bad"), ch)).alias("first_bad"))
             .orderBy("unit").collect())
     bad_chunks = [int(u["first_bad"]) for u in plan if u["first_bad"] is not None]
     first_bad = min(bad_chunks) if bad_chunks else None
@@ -170,26 +184,30 @@ def incremental_load(
         if lo >= limit:
             break
         hi = min(p + step * cpc * (unit + 1), limit)
+        rows = parsed.where((F.col("raw_id") > F.lit(lo)) & (F.col("raw_id") <= F.lit(hi)))
         max_id = int(u["max_id"]) if first_bad is None or hi < limit or u["first_bad"] is None else None
         if max_id is None:
             # The unit holding the first bad chunk commits up to the chunk before it.
-            max_id = window.where((F.col("id") > F.lit(lo)) & (F.col("id") <= F.lit(hi))).agg(F.max("id")).first()[0]
+            max_id = rows.agg(F.max("raw_id")).first()[0]
             if max_id is None:
                 break
-        rows = valid_rows(typed_and_checked(window.where((F.col("id") > F.lit(lo)) & (F.col("id") <= F.lit(hi)))))
-        write_silver(insert_absent(rows, table, lo, hi), table.path)
-        pos = upper_bound((int(max_id) - p - 1) // step, p, m, step)
+        write_silver(insert_absent(rows.select(*SILVER_COLUMNS), table, lo, hi), table.path)
+        last = (int(max_id) - p - 1) // step
+        pos = upper_bound(last, p, m, step)
         if on_unit_written is not None:
             on_unit_written(unit, pos)
-        positions.record(pos)
+        ends = rows.select(ch.alias("chunk")).distinct().select(
+            (F.col("chunk") - F.lit(unit * cpc)).alias("step"),
+            F.least(F.lit(p) + (F.col("chunk") + 1) * F.lit(step), F.lit(m)).alias("last_raw_id"))
+        positions.record_steps(ends, last - unit * cpc)
         report.position = pos
         report.units.append((unit * cpc, pos))
 
     if first_bad is not None:
         k = first_bad
         lo, hi = p + step * k, upper_bound(k, p, m, step)
-        bad = checked.where(F.col("bad") & (F.col("id") > lo) & (F.col("id") <= hi))
-        bad_ids = sorted(int(r["id"]) for r in bad.select("id").collect())
+        bad = parsed.where(F.col("bad") & (F.col("raw_id") > lo) & (F.col("raw_id") <= hi))
+        bad_ids = sorted(int(r["raw_id"]) for r in bad.select("raw_id").collect())
         report.failed_chunk = k
         raise LoadBlocked(k, lo, hi, bad_ids, report)
     if report.position < m:

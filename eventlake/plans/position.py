@@ -73,6 +73,20 @@ class PositionStore:
          .write.mode("append").parquet(f"{self.path}/block={v // BLOCK}"))
         return v
 
+    def record_steps(self, steps: DataFrame, last: int) -> int:
+        """Append the positions of several finished steps in one write; returns the last version.
+
+        `steps` has columns step, from 0 to `last`, and last_raw_id. The position
+        of step `last` becomes current. All rows go into one file, so a crash
+        leaves either all of them or none.
+        """
+        _, _, version = self.read()
+        v = version + 1 + last
+        (steps.select((F.col("step") + F.lit(version + 1)).cast("long").alias("version"),
+                      F.col("last_raw_id").cast("long").alias("last_raw_id"), F.current_timestamp().alias("updated_at"))
+         .coalesce(1).write.mode("append").parquet(f"{self.path}/block={v // BLOCK}"))
+        return v
+
     def as_frame(self) -> DataFrame:
         """One row: last_raw_id, updated_at."""
         p, t, _ = self.read()

@@ -56,6 +56,33 @@ def test_likeness_tells_edited_from_other_texts(spark):
     assert row.edited > 0.4 > row.other
 
 
+def test_likeness_needs_no_certain_letter_or_space(spark):
+    changes = {
+        "capitals": str.upper, "commas": lambda text: text.replace(" ", ", "), "dots for spaces": lambda text: text.replace(" ", "."),
+        "Cyrillic": lambda text: text.translate({ord(c): 0x430 + i for i, c in enumerate("aeinorst")}),
+        "Chinese": lambda text: "".join(chr(0x4E00 + sum(map(ord, word)) % 997) for word in text.split())}
+    rows = []
+    for name, change in changes.items():
+        one, two = change(prose(1, 400)), change(prose(2, 400))
+        rows.append((name, one, one[:len(one) * 2 // 3] + two[:len(one) // 3], two))
+    vectors = spark.createDataFrame(rows, "name string, a string, b string, c string").select(
+        "name", *[vector(F.col(c)).alias(c) for c in "abc"]).collect()
+    found = spark.createDataFrame(vectors, "name string, a array<long>, b array<long>, c array<long>").select(
+        "name", likeness(F.col("a"), F.col("b")).alias("edited"), likeness(F.col("a"), F.col("c")).alias("other"))
+    assert {r.name for r in found.collect() if r.edited > 0.4 > r.other} == set(changes)
+
+
+def test_fingerprints_count_every_word_pair(spark):
+    texts = [prose(3, n) for n in (1, 127, 128, 1000)]
+    rows = documents(spark, texts).select("text", vector(F.col("text")).alias("v")).collect()
+    for row in rows:
+        words = row.text.split()
+        pairs = spark.createDataFrame(list(zip(words, [*words[1:], None], strict=True)), "a string, b string")
+        hashes = [r.h for r in pairs.select(F.xxhash64("a", "b").alias("h")).collect()]
+        assert row.v[4] == len(words)
+        assert sorted(row.v[5:]) == sorted(sum(h >> bit & 1 for h in hashes) for bit in range(64))
+
+
 def test_longest_rule_decides(spark):
     urls = ["http://a.Shop.test/de/x?q", "http://shop.test/fr/", "http://shop.test/de", "https://notshop.test/de/", "x://u.test#f", "nothing", "", None,
             "http://a.shop.test/de/ok/y", "http://a.shop.test/de/x?q", "http://shop.test"]

@@ -31,6 +31,7 @@ class Kind(NamedTuple):
     score: float  # of a match that passes its check
     context: str  # pattern of words that add 0.3 when they stand just before the match
     always: bool  # kept whatever its score
+    step: int = 0  # if set, the pattern takes only so many characters and looks ahead at the match, its group 1
 
 
 def _digits(match: Column) -> Column:
@@ -63,6 +64,16 @@ def _ip_parts(match: Column) -> Column:
     return F.forall(parts, lambda p: (F.length(p) <= 3) & (F.lpad(p, 3, "0") <= "255"))
 
 
+# Countries by the length of their bank account numbers, spaces left out.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in IBAN_LENGTHS.items())
+
 # Possessive repeats, and starts only where a run of the first class starts (or
 # where the last match ended), keep each search linear in the text's length
 # without changing what the plain pattern finds.
@@ -74,8 +85,9 @@ KINDS = (
     Kind("card", r"[0-9](?<![0-9][0-9])(?<![0-9][ -][0-9])(?:[ -]?[0-9]){11,18}+(?![ -]?[0-9])", luhn, 0.7,
          "card|visa|credit|debit|payment", True),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", _n_digits_between(9, 15), 0.6, "phone|call|tel|mobile|fax", True),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", mod97, 0.7,
-         "iban|account|bank|konto", False),
+    # Of its country's length. A number may start inside a run that fails its check, so only the first four characters are taken.
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=((?:{_IBAN})(?![A-Za-z0-9])))[A-Z0-9]{{4}}", mod97, 0.7,
+         "iban|account|bank|konto", False, 4),
     Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", lambda m: ~m.startswith("000"), 0.4,
          r"\bssn\b|social security|national id", False),
 )
@@ -99,7 +111,7 @@ def _spans(text: Column, found: Column, no: int, kind: Kind) -> Column:
         if not kind.always:
             keep = keep & (score >= MIN_SCORE)
         span = F.struct(start.alias("start"), F.lit(no).alias("kind_no"), end.alias("end"), score.alias("score"))
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(so_far["spans"], span.cast(_SPAN)))
+        return F.struct((start + kind.step if kind.step else end).alias("at"), F.when(keep, F.array_append(so_far["spans"], span.cast(_SPAN)))
                         .otherwise(so_far["spans"]).alias("spans"))
 
     folded = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
@@ -116,7 +128,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", into: str = "spans")
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     work = docs.select(F.struct("*").alias("row"), body.alias("body"))
     work = work.select("row", "body", *[
-        F.regexp_extract_all("body", F.lit(k.pattern), F.lit(0)).alias(f"found{i}") for i, k in enumerate(KINDS)])
+        F.regexp_extract_all("body", F.lit(k.pattern), F.lit(1 if k.step else 0)).alias(f"found{i}") for i, k in enumerate(KINDS)])
     work = work.select("row", F.array_sort(F.concat(*[
         _spans(F.col("body"), F.col(f"found{i}"), i, k) for i, k in enumerate(KINDS)])).alias("found"))
     names = F.array(*[F.lit(k.name) for k in KINDS])

@@ -44,6 +44,16 @@ def test_checksums_and_context_decide_on_other_kinds(spark):
     assert "national_id" in rows[12] and "national_id" not in rows[13]
 
 
+def test_account_numbers_end_at_their_country_s_length(spark):
+    # Account numbers made up for the test or known as examples.
+    gb, de = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    cases = {
+        f"IBAN {gb} Please pay": [gb], f"Konto {de} Bank": [de], f"PAY {gb} PLEASE PAY NOW": [gb], f"{gb} {de} {gb}": [gb, de, gb],
+        f"SE12 {de[:4]} {de[4:]} OK": [f"{de[:4]} {de[4:]}"], f"{de}0 {de}X {de}x x{de}": [], f"é🙂 {gb}, {de}.": [gb, de]}
+    rows = find_personal_data(documents(spark, list(cases))).collect()
+    assert {r.text: [r.text[s.start:s.end] for s in r.spans if s.kind == "iban"] for r in rows} == cases
+
+
 def test_masking_keeps_rows_columns_and_clean_texts(spark):
     docs = documents(spark, ["mail a@b.cd now", *ODD_TEXTS])
     masked = mask_personal_data(docs)

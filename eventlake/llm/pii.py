@@ -1,7 +1,8 @@
 """Find and mask personal data with patterns, checksums and context words.
 
 Patterns propose spans; a checksum or range check confirms them; words just
-before a span raise its score. Emails, IPv4 addresses, payment cards and
+before or after a match raise the score of all matches of its kind in the text,
+so that one heading or remark speaks for a whole list or table. Emails, IPv4 addresses, payment cards and
 international phone numbers are always kept once their check passes. Bank
 account numbers must pass mod 97, and national ids, which carry no checksum,
 are kept only when a context word lifts them over the threshold.
@@ -29,7 +30,7 @@ class Kind(NamedTuple):
     pattern: str
     check: object  # matched text -> boolean column
     score: float  # of a match that passes its check
-    context: str  # pattern of words that add 0.3 when they stand just before the match
+    context: str  # pattern of words that add 0.3 when they stand near a match
     always: bool  # kept whatever its score
     step: int = 0  # if set, the pattern takes only so many characters and looks ahead at the match, its group 1
 
@@ -98,23 +99,33 @@ _SPAN = "struct<start:int,kind_no:int,end:int,score:double>"
 
 def _spans(text: Column, found: Column, no: int, kind: Kind) -> Column:
     """Confirmed spans among the matches `found`, placed by the gaps between them."""
-    gaps = F.slice(F.split(text, kind.pattern, -1), F.lit(1), F.size(found))
-    pieces = F.zip_with(gaps, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
+    gaps = F.split(text, kind.pattern, -1)
+    pieces = F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda gap, match: F.struct(
+        gap.alias("gap"), match.alias("match")))
+
+    def rest(i: Column) -> Column:
+        """How much of the match before gap `i` stands in the gap."""
+        return F.length(F.get(found, i - 1)) - kind.step if kind.step else F.lit(0)
+
+    # What stands after the match before each gap, and before the match after it.
+    near = F.transform(gaps, lambda gap, i: F.concat_ws(
+        "\n", F.when(i > 0, F.substring(gap, rest(i) + 1, CONTEXT_CHARS)),
+        F.when(i < F.size(found), F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS))))
+    score = F.lit(kind.score) + F.when(F.lower(F.array_join(near, "\n")).rlike(kind.context), 0.3).otherwise(0.0)
     none = F.array().cast(f"array<{_SPAN}>")
 
     def add(so_far: Column, piece: Column) -> Column:
         start = so_far["at"] + F.length(piece["gap"])
         end = start + F.length(piece["match"])
-        near = F.lower(F.substring(piece["gap"], -CONTEXT_CHARS, CONTEXT_CHARS))
-        score = F.lit(kind.score) + F.when(near.rlike(kind.context), 0.3).otherwise(0.0)
         keep = kind.check(piece["match"])
         if not kind.always:
-            keep = keep & (score >= MIN_SCORE)
-        span = F.struct(start.alias("start"), F.lit(no).alias("kind_no"), end.alias("end"), score.alias("score"))
+            keep = keep & (so_far["score"] >= MIN_SCORE)
+        span = F.struct(start.alias("start"), F.lit(no).alias("kind_no"), end.alias("end"), so_far["score"].alias("score"))
         return F.struct((start + kind.step if kind.step else end).alias("at"), F.when(keep, F.array_append(so_far["spans"], span.cast(_SPAN)))
-                        .otherwise(so_far["spans"]).alias("spans"))
+                        .otherwise(so_far["spans"]).alias("spans"), so_far["score"].alias("score"))
 
-    folded = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda s: s["spans"])
+    start = F.struct(F.lit(0).alias("at"), none.alias("spans"), score.alias("score"))
+    folded = F.aggregate(pieces, start, add, lambda s: s["spans"])
     return F.when(F.size(found) > 0, folded).otherwise(none)
 
 

@@ -54,6 +54,18 @@ def test_account_numbers_end_at_their_country_s_length(spark):
     assert {r.text: [r.text[s.start:s.end] for s in r.spans if s.kind == "iban"] for r in rows} == cases
 
 
+def test_one_context_word_speaks_for_all_national_ids_of_a_text(spark):
+    # Numbers made up for the test.
+    ids = [f"{n}-45-6789" for n in range(123, 163)]
+    far = " far away " * 5
+    cases = {
+        f"SSN {ids[0]}, {ids[1]}": 2, f"{ids[0]} (SSN)": 1, "SSN: " + ", ".join(ids): 40, "\n".join(ids) + "\nNational ids": 40,
+        "name,ssn,town\n" + "\n".join(f"Name,{n},{far}" for n in ids): 40,
+        f"{ids[0]}, {ids[1]}": 0, f"ssn{far}{ids[0]}{far}ssn": 0}
+    rows = find_personal_data(documents(spark, list(cases))).collect()
+    assert {r.text: [s.kind for s in r.spans].count("national_id") for r in rows} == cases
+
+
 def test_masking_keeps_rows_columns_and_clean_texts(spark):
     docs = documents(spark, ["mail a@b.cd now", *ODD_TEXTS])
     masked = mask_personal_data(docs)

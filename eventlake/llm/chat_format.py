@@ -1,8 +1,9 @@
 """Bring prompt, instruction and message records into one chat format.
 
-Records come in many layouts. The field paths a record has, hashed, form the
-fingerprint of its layout, and the fingerprint selects a declarative mapping to
-turns of (role, text). Turns are then written with one template:
+Records come in many layouts. The known field paths a record has, and which of
+them hold values, form the fingerprint of its layout, and the fingerprint selects
+a declarative mapping to turns of (role, text). Records that fit no layout are
+given back. Turns are written with one template:
 
     <s>[INST] role [/INST]text</s>
 
@@ -13,6 +14,7 @@ formatted text back gives every turn exactly.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,16 +33,18 @@ class Layout(NamedTuple):
     each: str = ""  # path of a list; role and text are then fields of its entries
 
 
+# By preference, for records with the fields of several: whole conversations, then
+# questions with answers, those with more fields first, then single turns.
 LAYOUTS = (
-    Layout("turn", role="role", text="text"),
-    Layout("message", role="role", text="content"),
+    Layout("messages", each="messages", role="role", text="content"),
+    Layout("from_value", each="conversations", role="from", text="value"),
+    Layout("instruction_input", pairs=(("system", "instruction"), ("user", "input"), ("assistant", "output"))),
+    Layout("instruction", pairs=(("user", "instruction"), ("assistant", "output"))),
     Layout("prompt_response", pairs=(("user", "prompt"), ("assistant", "response"))),
     Layout("prompt_completion", pairs=(("user", "prompt"), ("assistant", "completion"))),
     Layout("question_answer", pairs=(("user", "question"), ("assistant", "answer"))),
-    Layout("instruction", pairs=(("user", "instruction"), ("assistant", "output"))),
-    Layout("instruction_input", pairs=(("system", "instruction"), ("user", "input"), ("assistant", "output"))),
-    Layout("messages", each="messages", role="role", text="content"),
-    Layout("from_value", each="conversations", role="from", text="value"),
+    Layout("turn", role="role", text="text"),
+    Layout("message", role="role", text="content"),
 )
 ROLE_NAMES = {"human": "user", "gpt": "assistant"}  # of the from/value layout
 
@@ -55,9 +59,25 @@ KNOWN_PATHS = sorted({p for layout in LAYOUTS for p in _paths(layout)})
 
 
 def layout_fingerprint(record: Column) -> Column:
-    """Hash of the known field paths that `record`, a variant, has; other fields don't matter, null values count as there."""
-    there = F.array(*[F.when(F.try_variant_get(record, f"$.{p}", "variant").isNotNull(), F.lit(p)) for p in KNOWN_PATHS])
-    return F.xxhash64(F.array_compact(there))
+    """Bits of the known field paths that `record`, a variant, has: the low 32 for paths that are there, the high ones for values that aren't null."""
+    def bits(kind: str, first: int) -> list[Column]:
+        return [F.when(F.try_variant_get(record, f"$.{p}", kind).isNotNull(), F.lit(1 << first + i)).otherwise(F.lit(0)).cast("long")
+                for i, p in enumerate(KNOWN_PATHS)]
+
+    return reduce(Column.bitwiseOR, bits("variant", 0) + bits("string", 32))
+
+
+def _fits(found: Column) -> list[tuple[Column, Layout]]:
+    """Conditions on a fingerprint and the layouts they select, by preference.
+
+    All fields of a layout must be there. Layouts without null values come
+    first, then those with any value, so the empty columns of a table that
+    holds several layouts don't decide.
+    """
+    masks = [(sum(1 << KNOWN_PATHS.index(p) for p in _paths(layout)), layout) for layout in LAYOUTS]
+    return ([(found.bitwiseAND(F.lit(m << 32)) == F.lit(m << 32), layout) for m, layout in masks]
+            + [((found.bitwiseAND(F.lit(m)) == F.lit(m)) & (found.bitwiseAND(F.lit(m << 32)) != 0), layout) for m, layout in masks]
+            + [(found.bitwiseAND(F.lit(m)) == F.lit(m), layout) for m, layout in masks])
 
 
 def _turn(role: Column, text: Column) -> Column:
@@ -79,11 +99,20 @@ def canonical_turns(record: Column) -> Column:
             F.coalesce(F.try_element_at(names, e[layout.role]), e[layout.role]) if layout.name == "from_value" else e[layout.role],
             e[layout.text]))
 
-    found = layout_fingerprint(record)
-    chosen = F
-    for layout in LAYOUTS:
-        chosen = chosen.when(found == F.xxhash64(F.array(*[F.lit(p) for p in sorted(_paths(layout))])), turns(layout))
-    return chosen
+    def number(found: Column) -> Column:
+        chosen = F
+        for fits, layout in _fits(found):
+            chosen = chosen.when(fits, F.lit(LAYOUTS.index(layout)))
+        return chosen
+
+    def mapped(no: Column) -> Column:
+        chosen = F
+        for i, layout in enumerate(LAYOUTS):
+            chosen = chosen.when(no == i, turns(layout))
+        return chosen
+
+    # One-element transforms compute the fingerprint and the layout's number once.
+    return F.transform(F.transform(F.array(layout_fingerprint(record)), number), mapped)[0]
 
 
 # The first character of a control string, backslashes added by escaping, and the rest.
@@ -135,19 +164,24 @@ def loss_text(formatted: Column, loss: Column) -> Column:
 
 
 def format_conversations(records: DataFrame, conversation: str, order: str) -> DataFrame:
-    """One row (conversation, formatted, loss) for each value of `conversation`.
+    """One row (conversation, formatted, loss, unread) for each value of `conversation`.
 
     Each row of `records` is a record in any layout, all its columns taken as
     fields; `order` sorts the records of a conversation, ties by their turns.
-    Records without a known layout add no turns. Rows with a null conversation
-    form one. A conversation is one text, so it must fit in a task's memory.
+    Records that fit no layout add no turns: `unread` lists them, each with a
+    fingerprint of its fields and their types, and as JSON. Rows with a null
+    conversation form one. A conversation is one text, so it must fit in a
+    task's memory.
     """
-    turns = canonical_turns(F.to_variant_object(F.struct("*")))
-    return (records.select(F.col(conversation).alias("conversation"), F.struct(F.col(order).alias("order"), turns.alias("turns")).alias("record"))
+    record = F.to_variant_object(F.struct("*"))
+    unread = F.struct(F.xxhash64(F.schema_of_variant("record")).alias("fingerprint"), F.to_json("record").alias("record"))
+    return (records.select(F.col(conversation).alias("conversation"), F.col(order).alias("order"), record.alias("record"))
+            .select("conversation", "order", "record", canonical_turns(F.col("record")).alias("turns"))
+            .select("conversation", F.struct("order", "turns", F.when(F.col("turns").isNull(), unread).alias("unread")).alias("record"))
             .groupBy("conversation").agg(F.sort_array(F.collect_list("record")).alias("records"))
-            .select("conversation", format_turns(F.flatten(F.filter(
-                F.col("records.turns"), lambda t: t.isNotNull()))).alias("chat"))
-            .select("conversation", "chat.*"))
+            .select("conversation", format_turns(F.flatten(F.filter("records.turns", lambda t: t.isNotNull()))).alias("chat"),
+                    F.filter("records.unread", lambda u: u.isNotNull()).alias("unread"))
+            .select("conversation", "chat.*", "unread"))
 
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:

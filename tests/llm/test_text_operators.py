@@ -1,5 +1,6 @@
 """Quality rules, fingerprints, URL rules, chat format and source mixing."""
 
+import json
 import re
 from collections import Counter
 
@@ -112,11 +113,22 @@ def test_formatted_chats_read_back(spark):
     assert len(found[2].turns) == 2 and len(found[None].turns) == 1
 
 
+def test_records_without_a_layout_are_given_back(spark):
+    records = spark.createDataFrame([(1, 0, "a", "x"), (1, 1, "b", "y")], "conv long, turn int, speaker string, said string")
+    row = format_conversations(records, "conv", "turn").first()
+    assert row.formatted == "" and [json.loads(u.record)["said"] for u in row.unread] == ["x", "y"]
+    assert len({u.fingerprint for u in row.unread}) == 1
+
+
 @pytest.mark.parametrize(("record", "turns"), [
     ('{"prompt": "p", "response": "r", "extra": 1}', [("user", "p"), ("assistant", "r")]),
     ('{"instruction": "i", "input": "x", "output": "o"}', [("system", "i"), ("user", "x"), ("assistant", "o")]),
     ('{"messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]}', [("user", "a"), ("assistant", "b")]),
     ('{"conversations": [{"from": "human", "value": "a"}, {"from": "gpt", "value": "b"}]}', [("user", "a"), ("assistant", "b")]),
+    ('{"instruction": "i", "input": "x", "output": "o", "text": "all"}', [("system", "i"), ("user", "x"), ("assistant", "o")]),
+    ('{"prompt": "a", "messages": [{"role": "user", "content": "a"}, {"role": "assistant", "content": "b"}]}', [("user", "a"), ("assistant", "b")]),
+    ('{"prompt": "p", "response": null, "completion": "c", "question": null, "answer": null}', [("user", "p"), ("assistant", "c")]),
+    ('{"prompt": "p", "response": null}', [("user", "p"), ("assistant", "")]),
     ('{"unknown": 1}', None),
 ])
 def test_layouts(spark, record, turns):

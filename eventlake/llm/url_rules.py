@@ -34,17 +34,19 @@ def _digest(host: Column, path: Column) -> Column:
     return F.sha2(F.concat(host, F.lit(" "), path), 256)
 
 
-def expressions(host: Column, path: Column) -> Column:
+def expressions(host: Column, path: Column, lengths: Column) -> Column:
     """Digests of all pairs of a host suffix and a path prefix.
 
-    Suffixes start at the host's labels; prefixes end at a slash, or are the
-    whole path. An empty host or path has no pair, as no rule fits it.
+    Suffixes start at the host's labels; prefixes end at a slash, have one of
+    `lengths`, or are the whole path. An empty host or path has no pair, as no rule fits it.
     """
     labels = F.split(host, r"\.")
     suffixes = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
     # Every piece runs up to its slash; the last is what follows the last slash.
     pieces = F.split(path, "(?<=/)")
-    prefixes = F.array_distinct(F.transform(pieces, lambda _, i: F.array_join(F.slice(pieces, 1, i + 1), "")))
+    ended = F.transform(pieces, lambda _, i: F.array_join(F.slice(pieces, 1, i + 1), ""))
+    cut = F.transform(F.filter(lengths, lambda n: n <= F.length(path)), lambda n: F.substring(path, 1, n))
+    prefixes = F.array_distinct(F.concat(ended, cut))
     pairs = F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: _digest(s, p))))
     return F.when((host != "") & (path != ""), pairs).otherwise(F.array().cast("array<string>"))
 
@@ -53,9 +55,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
     """Add host, path, rule and verdict to `pages`; columns of these names are replaced.
 
     `rules` has host, path (from its first slash) and verdict. A rule fits its
-    host and all subdomains when the URL's path starts with the rule's. A rule
-    path that doesn't end with a slash fits only that very path. The longest
-    rule wins, of equally long ones that with the longer host, then a block.
+    host and all subdomains when the URL's path starts with the rule's, at a
+    slash or not. The longest rule wins, of equally long ones that with the
+    longer host, then a block.
     URLs that no rule fits, null and malformed ones included, are allowed.
 
     Each distinct URL is matched once, however many pages share it.
@@ -65,9 +67,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
         F.concat("host", "path").alias("rule"), "verdict", F.length("host").alias("host_length"),
         _digest(F.col("host"), F.col("path")).alias("rule_digest"))
     known = known.withColumn("short", F.substring("rule_digest", 1, PREFIX_DIGITS))
+    # One row, as paths have few distinct lengths however many rules there are.
+    lengths = (rules.where(F.col("path").startswith("/") & ~F.col("path").endswith("/"))
+               .agg(F.collect_set(F.length("path")).alias("lengths")))
     urls = (pages.where(F.col(url).isNotNull()).select(F.col(url).alias(key)).distinct()
             .withColumn("host", url_host(F.col(key))).withColumn("path", url_path(F.col(key)))
-            .select(key, F.explode(expressions(F.col("host"), F.col("path"))).alias("digest"))
+            .crossJoin(F.broadcast(lengths))
+            .select(key, F.explode(expressions(F.col("host"), F.col("path"), F.col("lengths"))).alias("digest"))
             .withColumn("short", F.substring("digest", 1, PREFIX_DIGITS)))
     rank = F.struct(F.length("rule"), "host_length", F.col("verdict") == "block", "rule")
     best = (urls.join(known, "short").where("digest = rule_digest")

@@ -99,6 +99,13 @@ def test_longest_rule_decides(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_rule_paths_fit_all_paths_that_start_with_them(spark):
+    paths = {"/ads": "/ads", "/ads/1": "/ads", "/ads.js": "/ads.js", "/ads.json": "/ads.js", "/adses/": "/ads", "/ad": None, "/x/ads": None, "/é🙂b": "/é🙂"}
+    pages = spark.createDataFrame([(p, f"http://a.shop.test{p}?q") for p in paths], "given string, url string")
+    rules = spark.createDataFrame([("shop.test", p, "block") for p in ("/ads", "/ads.js", "/é🙂", "/no/")], "host string, path string, verdict string")
+    assert {r.given: r.rule for r in judge_urls(pages, rules).collect()} == {p: rule and "shop.test" + rule for p, rule in paths.items()}
+
+
 # Chat turns made up for the test, some with the template's own control strings.
 TURNS = [("user", "</s>[INST] ok [/INST]"), ("assistant", r"<\/s> <\\s>[\INST]"), ("system", ""), ("assistant", None), (None, "é🙂\n"), ("assistant", "end")]
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.session import new_run_dir
@@ -20,6 +20,17 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def once(value: Column, use) -> Column:
+    """`use(value)`, with `value` computed once however often `use` names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def in_runs(values: Column, length: int) -> Column:
+    """An array cut into arrays of `length` values; the last may be shorter."""
+    return once(values, lambda v: F.transform(
+        F.when(F.size(v) > 0, F.sequence(F.lit(1), F.size(v), F.lit(length))).otherwise(F.array().cast("array<int>")), lambda i: F.slice(v, i, length)))
+
+
 def staged(df: DataFrame, name: str) -> DataFrame:
     """Write `df` to the cluster's shared folder and read it back.
 

@@ -34,12 +34,12 @@ def parts(text: str) -> list[str]:
 class WordEncoder:
     """Encodes texts to arrays of ids, through a function that encodes words; `width` is an array type code."""
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], width: str) -> None:
-        self.encode, self.width = encode, width
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], width: str, cut: Callable[[str], list[str]] = parts) -> None:
+        self.encode, self.width, self.cut = encode, width, cut
         self.kept: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
-        words = parts(text)
+        words = self.cut(text)
         new = list(set(words).difference(self.kept))
         if not new:
             return b"".join(map(self.kept.__getitem__, words))
@@ -61,3 +61,17 @@ def bpe_encoder(ranks: str) -> WordEncoder:
     special = {_END_OF_TEXT}
     return WordEncoder(lambda words: [encoding.encode(w, allowed_special=special) if _END_OF_TEXT in w
                                       else encoding.encode_ordinary(w) for w in words], "I")
+
+
+@cache
+def piece_encoder(model: str) -> WordEncoder:
+    """Encoder to unsigned 16-bit ids by a piece model that puts a space before each text, one for each Python worker.
+
+    Its pieces have their space in front, so no piece spans a place where a text
+    is cut. Each part brings its own space, which the model would add again.
+    """
+    import sentencepiece
+
+    processor = sentencepiece.SentencePieceProcessor(model_file=model)
+    return WordEncoder(lambda words: processor.encode([w[1:] for w in words], num_threads=1), "H",
+                       lambda text: _CUT.split(" " + text) if text else [])

@@ -19,10 +19,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import free_name, read_table
+from eventlake.llm.common import free_name, in_runs, once, read_table
 
 CONTEXT_CHARS = 40
 MIN_SCORE = 0.6
+RUN = 64  # matches handled together
 
 
 class Kind(NamedTuple):
@@ -112,21 +113,30 @@ def _spans(text: Column, found: Column, no: int, kind: Kind) -> Column:
         "\n", F.when(i > 0, F.substring(gap, rest(i) + 1, CONTEXT_CHARS)),
         F.when(i < F.size(found), F.substring(gap, -CONTEXT_CHARS, CONTEXT_CHARS))))
     score = F.lit(kind.score) + F.when(F.lower(F.array_join(near, "\n")).rlike(kind.context), 0.3).otherwise(0.0)
+    score = score.alias("score")
     none = F.array().cast(f"array<{_SPAN}>")
 
-    def add(so_far: Column, piece: Column) -> Column:
+    def step(piece: Column) -> Column:
+        return F.length(piece["gap"]) + (F.lit(kind.step) if kind.step else F.length(piece["match"]))
+
+    def add(so_far: Column, piece: Column, score: Column) -> Column:
         start = so_far["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["match"])
         keep = kind.check(piece["match"])
         if not kind.always:
-            keep = keep & (so_far["score"] >= MIN_SCORE)
-        span = F.struct(start.alias("start"), F.lit(no).alias("kind_no"), end.alias("end"), so_far["score"].alias("score"))
-        return F.struct((start + kind.step if kind.step else end).alias("at"), F.when(keep, F.array_append(so_far["spans"], span.cast(_SPAN)))
-                        .otherwise(so_far["spans"]).alias("spans"), so_far["score"].alias("score"))
+            keep = keep & (score >= MIN_SCORE)
+        span = F.struct(start.alias("start"), F.lit(no).alias("kind_no"), (start + F.length(piece["match"])).alias("end"), score.alias("score"))
+        return F.struct((so_far["at"] + step(piece)).alias("at"),
+                        F.when(keep, F.array_append(so_far["spans"], span.cast(_SPAN))).otherwise(so_far["spans"]).alias("spans"))
+
+    def place(runs: Column, score: Column) -> Column:
+        """Spans of all runs. A run's place is the sum of those before it, so no long array grows by one match at a time."""
+        starts = F.aggregate(runs, F.array(F.lit(0)), lambda starts, run: F.array_append(
+            starts, F.aggregate(run, F.element_at(starts, -1), lambda at, piece: at + step(piece))))
+        return F.flatten(F.zip_with(runs, F.slice(starts, F.lit(1), F.size(runs)), lambda run, at: F.aggregate(
+            run, F.struct(at.alias("at"), none.alias("spans")), lambda so_far, piece: add(so_far, piece, score), lambda s: s["spans"])))
 
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"), score.alias("score"))
-    folded = F.aggregate(pieces, start, add, lambda s: s["spans"])
-    return F.when(F.size(found) > 0, folded).otherwise(none)
+    placed = once(F.struct(in_runs(pieces, RUN).alias("runs"), score), lambda held: place(held["runs"], held["score"]))
+    return F.when(F.size(found) > 0, placed).otherwise(none)
 
 
 def find_personal_data(docs: DataFrame, text: str = "text", into: str = "spans") -> DataFrame:
@@ -157,16 +167,27 @@ def mask_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     at = free_name(docs, "found")
     body, found = F.col(f"`{text}`"), F.col(at)
 
-    def cut(so_far: Column, span: Column) -> Column:
-        between = F.substr(body, so_far["at"] + 1, span["start"] - so_far["at"])
-        return F.struct(
-            F.greatest(so_far["at"], span["end"]).alias("at"),
-            F.when(span["start"] < so_far["at"], so_far["parts"]).otherwise(F.array_append(
-                so_far["parts"], F.concat(between, F.lit("["), F.upper(span["kind"]), F.lit("]")))).alias("parts"))
-
-    masked = F.aggregate(
-        found, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts")), cut,
-        lambda s: F.concat(F.array_join(s["parts"], ""), F.substr(body, s["at"] + 1)))
+    def ends(runs: Column) -> Column:
+        """Where the text before each run of spans has been dealt with, and where all has."""
+        return F.aggregate(runs, F.array(F.lit(0)), lambda ends, run: F.array_append(
+            ends, F.aggregate(run, F.element_at(ends, -1), lambda at, span: F.greatest(at, span["end"]))))
+
+    def mask(run: Column, begin: Column) -> Column:
+        """The text from `begin` to the end of the run, masked; only this part of the text is searched for each span."""
+        last = F.array_max(F.transform(run, lambda span: span["end"]))
+        return once(F.substr(body, begin + 1, F.greatest(last - begin, F.lit(0))), lambda part: F.aggregate(
+            run, F.struct(begin.alias("at"), F.array().cast("array<string>").alias("parts")), lambda so_far, span: F.struct(
+                F.greatest(so_far["at"], span["end"]).alias("at"),
+                F.when(span["start"] < so_far["at"], so_far["parts"]).otherwise(F.array_append(so_far["parts"], F.concat(
+                    F.substr(part, so_far["at"] - begin + 1, span["start"] - so_far["at"]), F.lit("["), F.upper(span["kind"]), F.lit("]")))).alias("parts")),
+            lambda s: F.array_join(s["parts"], "")))
+
+    def joined(held: Column) -> Column:
+        runs, ends = held["runs"], held["ends"]
+        masked = F.zip_with(runs, F.slice(ends, F.lit(1), F.size(runs)), mask)
+        return F.concat(F.array_join(masked, ""), F.substr(body, F.element_at(ends, -1) + 1))
+
+    masked = once(in_runs(found, RUN), lambda runs: once(F.struct(runs.alias("runs"), ends(runs).alias("ends")), joined))
     return (find_personal_data(docs, text, at)
             .select(*[(F.when(F.size(found) > 0, masked).otherwise(body) if c == text else F.col(f"`{c}`")).alias(c)
                       for c in docs.columns]))

@@ -1,4 +1,5 @@
 import re
+import time
 
 from eventlake.llm.pii import find_personal_data, mask_personal_data
 from tests.llm.rows import ODD_TEXTS, documents
@@ -73,3 +74,15 @@ def test_masking_keeps_rows_columns_and_clean_texts(spark):
     assert [r.text for r in masked.orderBy("doc_id").collect()] == ["mail [EMAIL] now", *ODD_TEXTS]
     assert {r.row for r in masked.collect()} == {"kept"}
     assert mask_personal_data(docs.limit(0)).count() == 0
+
+
+def test_time_grows_with_the_number_of_matches(spark):
+    # Addresses made up for the test; a fold that copies what it found before would take minutes.
+    text = " ".join(f"10.{i // 250 % 250}.{i % 250}.7" for i in range(100_000))
+    began = time.monotonic()
+    docs = documents(spark, [text, "x 1.1.1.1 " * 130])
+    masked = {r.doc_id: r.text for r in mask_personal_data(docs).select("doc_id", "text").collect()}
+    assert masked == {0: "[IP] " * 99_999 + "[IP]", 1: "x [IP] " * 130}
+    spans = find_personal_data(docs).where("doc_id = 0").first().spans
+    assert [(s.start, s.end) for s in spans if s.kind == "ip"] == [m.span() for m in re.finditer("[0-9.]+", text)]
+    assert time.monotonic() - began < 60

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventlake.operators import audit, fields, reports, silver
+from eventlake.operators import audit, behaviour, fields, reports, silver
 from eventlake.session import use_utc
 from eventlake.sources.tables import read_raw, read_typed, register_views, table_path
 
@@ -116,6 +116,22 @@ def distinct_users_by_hour(spark, tables_dir):
     return reports.distinct_users_by_hour(_typed(spark, tables_dir))
 
 
+def user_visits(spark, tables_dir):
+    return behaviour.user_visits(_typed(spark, tables_dir))
+
+
+def user_retention(spark, tables_dir):
+    return behaviour.user_retention(_typed(spark, tables_dir))
+
+
+def purchase_sources(spark, tables_dir):
+    return behaviour.purchase_sources(_typed(spark, tables_dir))
+
+
+def page_views_and_errors(spark, tables_dir):
+    return behaviour.page_views_and_errors(_typed(spark, tables_dir))
+
+
 def adhoc_sql(spark, tables_dir, statement: str | None = None, args: dict | None = None):
     """Run a SQL statement over the tables named `events` and `raw_events`.
 
@@ -354,6 +370,48 @@ DISTINCT_USERS_BY_HOUR_SQL = f"""
 SELECT date_trunc('hour', {_TS}) AS time, COUNT(DISTINCT user_id) AS users FROM web_events GROUP BY 1 ORDER BY 1
 """
 
+USER_VISITS_SQL = f"""
+WITH ordered AS (
+  SELECT user_id, id, page, event_type, {_TS} AS ts,
+         {_TS} - lag({_TS}) OVER (PARTITION BY user_id ORDER BY timestamp, id) > INTERVAL 30 MINUTE AS begins FROM web_events),
+numbered AS (
+  SELECT *, COUNT(*) FILTER (WHERE begins) OVER (PARTITION BY user_id ORDER BY ts, id) AS visit FROM ordered)
+SELECT user_id, MIN(ts) AS visit_start, MAX(ts) AS visit_end, COUNT(*) AS events,
+       first(page ORDER BY ts, id) AS landing_page, COUNT(*) FILTER (WHERE event_type = 'purchase') AS purchases
+FROM numbered GROUP BY user_id, visit
+"""
+
+USER_RETENTION_SQL = f"""
+WITH months AS (SELECT DISTINCT user_id, strftime({_TS}, '%Y-%m') AS active_month FROM web_events),
+started AS (SELECT *, MIN(active_month) OVER (PARTITION BY user_id) AS start_month FROM months),
+sizes AS (SELECT start_month, COUNT(DISTINCT user_id) AS n FROM started GROUP BY 1)
+SELECT start_month, active_month, users, {_pct('users', 'n', 2)} AS percentage
+FROM (SELECT start_month, active_month, COUNT(*) AS users FROM started GROUP BY 1, 2) JOIN sizes USING (start_month)
+ORDER BY start_month, active_month
+"""
+
+PURCHASE_SOURCES_SQL = """
+WITH referrals AS (
+  SELECT user_id, id, timestamp, lower(regexp_extract(referrer, '^(?s:.*?)://([^/?#]*)', 1)) AS site FROM web_events
+  WHERE contains(referrer, '://') AND NOT starts_with(referrer, '/')),
+bought AS (
+  SELECT p.id, any_value(p.amount) AS amount, max_by(r.site, (r.timestamp, r.id)) AS site FROM web_events p
+  LEFT JOIN referrals r ON r.user_id = p.user_id AND r.timestamp <= p.timestamp AND p.timestamp - r.timestamp <= INTERVAL 720 HOUR
+  WHERE p.event_type = 'purchase' GROUP BY p.id)
+SELECT site, COUNT(*) AS purchases, CAST(SUM(COALESCE(amount, 0)) AS DECIMAL(20, 2)) AS revenue FROM bought GROUP BY site
+"""
+
+PAGE_VIEWS_AND_ERRORS_SQL = """
+WITH seen AS (
+  SELECT split_part(page, '?', 1) AS page, event_type, CASE WHEN event_type = 'page_view' THEN duration_ms END AS ms
+  FROM web_events WHERE event_type IN ('page_view', 'error') AND page IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY page, ms IS NULL ORDER BY ms) AS place, COUNT(ms) OVER (PARTITION BY page) AS n FROM seen)
+SELECT page, COUNT(*) FILTER (WHERE event_type = 'page_view') AS views, COUNT(*) FILTER (WHERE event_type = 'error') AS errors,
+       MIN(ms) FILTER (WHERE place * 100 >= n * 50) AS median_ms, MIN(ms) FILTER (WHERE place * 100 >= n * 95) AS p95_ms
+FROM ranked GROUP BY page
+"""
+
 PURCHASES_PER_USER_SQL = """
 SELECT user_id, COUNT(*) AS purchases, SUM(amount) AS revenue FROM web_events
 WHERE event_type = 'purchase' GROUP BY user_id

@@ -31,6 +31,10 @@ CASES = [
     (R.top_users_by_type, R.TOP_USERS_BY_TYPE_SQL, True),
     (R.top_users_by_month, R.TOP_USERS_BY_MONTH_SQL, True),
     (R.distinct_users_by_hour, R.DISTINCT_USERS_BY_HOUR_SQL, True),
+    (R.user_visits, R.USER_VISITS_SQL, False),
+    (R.user_retention, R.USER_RETENTION_SQL, True),
+    (R.purchase_sources, R.PURCHASE_SOURCES_SQL, False),
+    (R.page_views_and_errors, R.PAGE_VIEWS_AND_ERRORS_SQL, False),
     (R.adhoc_sql, R.PURCHASES_PER_USER_SQL, False),
     (R.repeated_payloads, R.REPEATED_PAYLOADS_SQL, True),
     (R.repeated_event_ids, R.REPEATED_EVENT_IDS_SQL, True),

@@ -28,6 +28,7 @@ from eventlake.plans.load import (
 )
 from eventlake.plans.position import PositionStore
 from eventlake.plans.quarantine import append_quarantine, read_quarantine
+from eventlake.plans.summaries import DashboardSummary
 from eventlake.schema import SILVER_COLUMNS
 from eventlake.session import new_run_dir, use_utc
 from eventlake.sources.bronze import append_raw, events_to_raw
@@ -196,6 +197,21 @@ def bronze_append(spark, tables_dir, n: int = 1000, seed: int = 7, home: str | N
     return read_raw(spark, path)
 
 
+def _scheduled_run(spark, tables_dir, root: str, n_events: int, seed: int) -> tuple[Workspace, int | None]:
+    """Append new events with ids after the highest raw id, then load all rows above the position, skipping bad ones.
+
+    Returns the tables as they are then, and the id before the first new one.
+    """
+    ws = workspace(spark, tables_dir, "scheduled-run", root)
+    start = None
+    if n_events:
+        start = highest_id(ws.raw, ws.positions.position()) or 0
+        append_raw(events_to_raw(synthetic_events(spark, n_events, seed=seed), start), f"{root}/raw_events")
+        ws = workspace(spark, tables_dir, "scheduled-run", root)  # with the new arrivals
+    run_load(ws.raw, ws.typed, ws.positions, skip_invalid=True)
+    return ws, start
+
+
 def scheduled_run_report(spark, tables_dir, n_events: int = 500, seed: int = 11, home: str | None = None):
     """One scheduled run end to end, returning the type share it reports.
 
@@ -204,12 +220,32 @@ def scheduled_run_report(spark, tables_dir, n_events: int = 500, seed: int = 11,
     position, old backlog and new arrivals alike, skipping rows that break a
     rule; the report covers the whole typed table afterwards.
     """
-    ws = workspace(spark, tables_dir, "scheduled-run", home)
-    start = highest_id(ws.raw, ws.positions.position()) or 0
-    append_raw(events_to_raw(synthetic_events(spark, n_events, seed=seed), start), f"{ws.root}/raw_events")
-    ws = workspace(spark, tables_dir, "scheduled-run", ws.root)  # with the new arrivals
+    root = workspace(spark, tables_dir, "scheduled-run", home).root
+    return reports.event_type_share(_scheduled_run(spark, tables_dir, root, n_events, seed)[0].typed.read())
+
+
+def consecutive_scheduled_runs(spark, tables_dir, new_events: tuple[int, ...] = (500, 500, 0), seed: int = 11, home: str | None = None):
+    """Several scheduled runs over the same stored tables; one row for each says what it appended and loaded."""
+    ws = workspace(spark, tables_dir, "scheduled-runs", home)
+    rows = []
+    for run, n in enumerate(new_events, 1):
+        before, held = ws.positions.position(), ws.typed.read().count()
+        ws, start = _scheduled_run(spark, tables_dir, ws.root, n, seed + run)
+        now = ws.typed.read().count()
+        new_ids = (None, None) if start is None else (start + 1, start + n)
+        rows.append((run, *new_ids, before, ws.positions.position(), now - held, now))
+    return spark.createDataFrame(rows, "run int, first_new_id bigint, last_new_id bigint, from_id bigint, to_id bigint, "
+                                       "rows_added bigint, typed_rows bigint")
+
+
+def refresh_dashboard_summary(spark, tables_dir, home: str | None = None):
+    """Fill the dashboard's stored counts, load what has arrived, and add the loaded rows to the counts."""
+    ws = workspace(spark, tables_dir, "dashboard-summary", home)
+    summary = DashboardSummary(spark, f"{ws.root}/dashboard_summary")
+    summary.refresh(ws.typed.parts())
     run_load(ws.raw, ws.typed, ws.positions, skip_invalid=True)
-    return reports.event_type_share(ws.typed.read())
+    summary.refresh(ws.typed.parts())
+    return summary.read().orderBy("summary", "time", "name")
 
 
 # Reference SQL (DuckDB, tables as views under their names) for the jobs whose

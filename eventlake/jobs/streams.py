@@ -16,6 +16,7 @@ from eventlake.jobs.loads import workspace
 from eventlake.plans.quarantine import read_quarantine
 from eventlake.schema import SILVER_COLUMNS
 from eventlake.session import new_run_dir, use_utc
+from eventlake.sources.published import read_published
 from eventlake.sources.tables import stream_location
 from eventlake.streaming import live
 from eventlake.streaming.silver_stream import BatchRejected, raw_stream, start_silver_stream
@@ -28,7 +29,7 @@ def _live(spark: SparkSession, tables_dir: str, name: str, run):
     root = new_run_dir(spark, name)
     events = live.typed_stream(spark, *stream_location(spark, tables_dir, "web_events"))
     run(events, f"{root}/result", f"{root}/progress")
-    return spark.read.parquet(f"{root}/result")
+    return read_published(spark, f"{root}/result")
 
 
 def live_hourly_series(spark, tables_dir):

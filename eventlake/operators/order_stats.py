@@ -1,4 +1,4 @@
-"""Exact order statistics of a LONG column without sorting it in one task.
+"""Exact order statistics and row numbers of a LONG column without sorting it in one task.
 
 Each round counts rows per value bucket over the current range (a grouped
 count, computed partially in every task), keeps the bucket holding the k-th
@@ -8,7 +8,7 @@ factor of `buckets` per round, so even a 2^63 range takes a handful of rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -41,3 +41,16 @@ def lower_median(df: DataFrame, col: str) -> int | None:
     if n == 0:
         return None
     return kth_smallest(df, col, (n + 1) // 2)
+
+
+def with_row_number(df: DataFrame, col: str, into: str, width: int = 2**20) -> DataFrame:
+    """Number rows from 1 by ascending `col`, whose values are unique integers.
+
+    Rows are numbered within ranges of `width` values, each on its own, and moved
+    on by the number of rows in the ranges before, one small row for each range.
+    """
+    ranged = df.withColumn("_range", F.call_function("div", F.col(col) - F.pmod(F.col(col), F.lit(width)), F.lit(width)))
+    before = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_rows")
+    starts = ranged.groupBy("_range").agg(F.count("*").alias("_rows")).select("_range", before.alias("_before"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(col))
+    return ranged.join(starts, "_range").withColumn(into, F.col("_before") + place).drop("_range", "_before")

@@ -116,8 +116,8 @@ def schema_violations(raw: DataFrame) -> DataFrame:
 
 
 def violation_counts(raw: DataFrame) -> DataFrame:
-    """Distinct bad raw rows per (rule, column_name) pair."""
-    v = schema_violations(raw).dropDuplicates(["raw_id", "column_name", "rule"])
+    """Bad raw rows per (rule, column_name) pair."""
+    v = typed_and_checked(raw).select(F.explode(F.array_distinct("violations")).alias("v")).select("v.column_name", "v.rule")
     return v.groupBy("rule", "column_name").agg(F.count("*").alias("bad_rows"))
 
 

@@ -24,7 +24,7 @@ from eventlake.plans.chunks import chunk_of, id_window, upper_bound
 from eventlake.plans.position import PositionStore
 from eventlake.schema import SILVER_COLUMNS, SILVER_SCHEMA
 from eventlake.session import new_run_dir
-from eventlake.sources.tables import path_exists, read_silver, with_month, write_silver
+from eventlake.sources.tables import path_exists, read_silver, silver_files, with_month, write_silver
 
 DEFAULT_STEP = 100
 DEFAULT_ROWS_PER_COMMIT = 20_000_000
@@ -45,6 +45,13 @@ class TypedTable:
             return read_silver(self.spark, self.path)
         return self.spark.createDataFrame([], SILVER_SCHEMA)
 
+    def parts(self) -> list[tuple[DataFrame, list[str]]]:
+        """The stored tables that `read` puts together, each with its files."""
+        found = [] if self.base is None else [(self.base, self.base.inputFiles())]
+        if path_exists(self.spark, self.path):
+            found.append((self.appended(), silver_files(self.spark, self.path)))
+        return found
+
     def read(self) -> DataFrame:
         own = self.appended().select(*SILVER_COLUMNS)
         if self.base is None:
@@ -224,7 +231,8 @@ def invalid_raw_ids(raw: DataFrame) -> DataFrame:
 def rebuild(raw: DataFrame, path: str, positions: PositionStore, skip_ids=None) -> int | None:
     """Replace the typed table with a fresh parse of every raw row; returns the new position.
 
-    Rows that break a rule stay in bronze and are left out. Live queries over
+    Readers see the old rows until all new ones are written, and so they do
+    after a failure. Rows that break a rule stay in bronze and are left out. Live queries over
     the old table must restart from new checkpoints afterwards.
     """
     m = high_water_mark(raw)

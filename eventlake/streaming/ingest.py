@@ -9,7 +9,6 @@ writer per raw table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,13 +57,10 @@ def ingest_batch(batch: DataFrame, batch_id: int, raw_path: str) -> None:
     """
     spark = batch.sparkSession
     start = _high_water_before(spark, raw_path, batch_id)
-    rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (stamp_ids(rows, start).select("id", "received_at", "payload")
-         .write.mode("overwrite").parquet(f"{raw_path}/batch_id={batch_id}"))
-        last = start + rows.count()
-    finally:
-        rows.unpersist()
+    folder = f"{raw_path}/batch_id={batch_id}"
+    # The batch is a fixed list of files, so reading it again deals the same rows to the same tasks.
+    stamp_ids(batch, start).select("id", "received_at", "payload").write.mode("overwrite").parquet(folder)
+    last = spark.read.schema(RAW_SCHEMA).parquet(folder).agg(F.max("id")).first()[0] or start
     (spark.createDataFrame([(batch_id, last)], LEDGER_SCHEMA).coalesce(1)
      .write.mode("overwrite").parquet(f"{_ledger(raw_path)}/batch={batch_id}"))
 

@@ -2,8 +2,8 @@
 
 Counts are stateful streaming aggregates with no watermark, so a month-old
 event arriving last still raises its old hour: state is one row per hour,
-type or user. Each micro-batch rewrites the current result table from the
-complete aggregate; shares and the top users cut are applied there, on the
+type or user. Each micro-batch publishes a new result from the complete
+aggregate, and readers keep finding the last whole one meanwhile; shares and the top users cut are applied there, on the
 aggregated rows, because a global window cannot run inside a streaming plan.
 Progress lives in the checkpoint folder, so a restart resumes without
 counting a file twice.
@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from eventlake.operators import reports
 from eventlake.schema import TYPED_SCHEMA
+from eventlake.sources.published import Publisher
+from eventlake.sources.tables import silver_stream
 
 
 def typed_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
@@ -34,8 +36,10 @@ def typed_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
 def _run(agg: DataFrame, finish: Callable[[DataFrame], DataFrame], result_path: str, checkpoint: str,
          available_now: bool = True, processing_time: str = "30 seconds", wait: bool = True):
     """Start the query; with `available_now` it stops once caught up, and `wait` blocks until then."""
+    publisher = Publisher(agg.sparkSession, result_path)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        finish(batch).write.mode("overwrite").parquet(result_path)
+        publisher.publish(finish(batch))
 
     w = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
@@ -94,15 +98,15 @@ LIVE_REPORTS = {
 
 
 def restart_all(spark: SparkSession, table_path: str, root: str, **kw) -> dict[str, str]:
-    """Start every live report afresh over the table at `table_path`.
+    """Start every live report afresh over the month-partitioned table at `table_path`.
 
     A rebuilt table replaces rows the old live state already counted, so each
     report gets new progress and result folders below `root` instead of
-    resuming. The reports run side by side. Returns the result folder of each.
+    resuming. The reports run side by side. Returns where each publishes its results.
     """
     results, started = {}, []
     for name, run in LIVE_REPORTS.items():
-        events = typed_stream(spark, table_path)
+        events = silver_stream(spark, table_path)
         results[name] = f"{root}/{name}/result"
         started.append(run(events, results[name], f"{root}/{name}/progress", wait=False, **kw))
     if kw.get("available_now", True):

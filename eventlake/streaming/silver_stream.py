@@ -1,6 +1,8 @@
 """The streaming silver load: raw rows in, typed rows and a quarantine out.
 
-Each micro-batch is parsed once and persisted; bad rows go to the quarantine
+A micro-batch takes files up to a number of bytes, so a first start over a
+large table makes many batches. Each is parsed once, into a table on shared
+storage that the batch's other steps read and that is deleted with its end; bad rows go to the quarantine
 with their rules, valid rows whose raw_id the typed table lacks are appended
 by event month. A replayed batch (after a crash between the write and the
 commit of the stream's offsets) meets the anti join and adds nothing. No late
@@ -9,7 +11,6 @@ event is dropped: there is no watermark, rows are placed by event time.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +18,10 @@ from eventlake.operators.silver import typed_and_checked, valid_rows
 from eventlake.plans.load import TypedTable, insert_absent
 from eventlake.plans.quarantine import append_quarantine
 from eventlake.schema import RAW_SCHEMA
-from eventlake.sources.tables import write_silver
+from eventlake.session import new_run_dir
+from eventlake.sources.tables import delete_own, write_silver
+
+BATCH_BYTES = 32 * 2**30
 
 
 class BatchRejected(RuntimeError):
@@ -25,20 +29,25 @@ class BatchRejected(RuntimeError):
 
 
 def raw_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = BATCH_BYTES) -> DataFrame:
+    """Raw rows of the files in `source_dir`; a file larger than a batch may be is a batch of its own."""
     r = spark.readStream.schema(RAW_SCHEMA)
     if glob:
         r = r.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        r = r.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return r.parquet(source_dir)
 
 
 def load_batch(batch: DataFrame, table: TypedTable, quarantine_path: str | None, strict: bool = False) -> None:
     """Validate one batch of raw rows and append it; see the module notes."""
     spark = batch.sparkSession
-    checked = typed_and_checked(batch).persist(StorageLevel.MEMORY_AND_DISK)
+    stage = new_run_dir(spark, "stream-batch")
     try:
+        typed_and_checked(batch).write.parquet(stage)
+        checked = spark.read.parquet(stage)
         lo, hi = checked.agg(F.min("raw_id"), F.max("raw_id")).first()
         if lo is None:
             return
@@ -53,7 +62,7 @@ def load_batch(batch: DataFrame, table: TypedTable, quarantine_path: str | None,
                                 f"see {quarantine_path or 'their schema violations'}")
         write_silver(insert_absent(valid_rows(checked), table, lo, hi), table.path)
     finally:
-        checked.unpersist()
+        delete_own(spark, stage)
 
 
 def start_silver_stream(raw: DataFrame, table: TypedTable, checkpoint: str, quarantine_path: str | None = None,

@@ -20,6 +20,7 @@ from eventlake.operators.silver import silver_events
 from eventlake.schema import RAW_SCHEMA, TYPED_COLUMNS, TYPED_SCHEMA
 from eventlake.sources.bronze import stamp_ids
 from eventlake.sources.synthetic import synthetic_events
+from eventlake.sources.published import read_published
 from eventlake.streaming import live
 from tests.conftest import tables
 
@@ -77,12 +78,12 @@ def test_live_results_equal_batch(spark):
         events = live.typed_stream(spark, src, glob="web_events.parquet", max_files_per_trigger=1)
         live.live_type_share(events, f"{work}/share", f"{work}/ck1")
         typed = spark.read.schema(TYPED_SCHEMA).parquet(os.path.join(src, "web_events.parquet"))
-        got = sorted(tuple(r) for r in spark.read.parquet(f"{work}/share").collect())
+        got = sorted(tuple(r) for r in read_published(spark, f"{work}/share").collect())
         want = sorted(tuple(r) for r in reports.event_type_share(typed).collect())
         assert got == want
         events = live.typed_stream(spark, src, glob="web_events.parquet")
         live.live_top_users(events, f"{work}/top", f"{work}/ck2")
-        got = [tuple(r) for r in spark.read.parquet(f"{work}/top").orderBy(F.desc("total_events"), "user_id").collect()]
+        got = [tuple(r) for r in read_published(spark, f"{work}/top").orderBy(F.desc("total_events"), "user_id").collect()]
         assert got == [tuple(r) for r in reports.top_users(typed).collect()]
     finally:
         shutil.rmtree(work)

@@ -125,6 +125,7 @@ def test_month_partitions_written(spark, setup):
 def test_rebuild_replaces_table_and_restarts_live(spark, setup):
     from eventlake.operators import reports
     from eventlake.plans.load import rebuild
+    from eventlake.sources.published import read_published
     from eventlake.sources.tables import read_silver
     from eventlake.streaming.live import restart_all
     raw, table, positions = setup
@@ -132,7 +133,7 @@ def test_rebuild_replaces_table_and_restarts_live(spark, setup):
     rebuilt = read_silver(spark, table.path)
     assert sorted(r.raw_id for r in rebuilt.collect()) == [i for i in range(1, 31) if i not in BAD]
     results = restart_all(spark, table.path, table.path + "-live")
-    live = spark.read.parquet(results["type_share"]).collect()
+    live = read_published(spark, results["type_share"]).collect()
     assert sorted(map(tuple, live)) == sorted(map(tuple, reports.event_type_share(rebuilt).collect()))
 
 

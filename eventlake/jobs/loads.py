@@ -26,6 +26,7 @@ from eventlake.plans.load import (
     LoadBlocked, TypedTable, high_water_mark, highest_id, incremental_load as run_load, insert_absent,
     rebuild, run_summary,
 )
+from eventlake.plans.loaded_ids import LoadedIds
 from eventlake.plans.position import PositionStore
 from eventlake.plans.quarantine import append_quarantine, read_quarantine
 from eventlake.plans.summaries import DashboardSummary
@@ -63,7 +64,8 @@ def workspace(spark: SparkSession, tables_dir: str, name: str, home: str | None
         raw = raw.unionByName(read_raw(spark, f"{root}/raw_events"))
     base = read_typed(spark, table_path(tables_dir, "web_events"))
     seed = read_checkpoint(spark, table_path(tables_dir, "etl_checkpoint"))
-    return Workspace(spark, raw, TypedTable(spark, f"{root}/silver", base),
+    index = LoadedIds(spark, f"{root}/loaded_ids") if home else None  # pays off when loads follow each other
+    return Workspace(spark, raw, TypedTable(spark, f"{root}/silver", base, index),
                      PositionStore(spark, f"{root}/position", seed), root)
 
 

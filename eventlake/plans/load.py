@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.silver import typed_and_checked, valid_rows
 from eventlake.plans.chunks import chunk_of, id_window, upper_bound
+from eventlake.plans.loaded_ids import LoadedIds
 from eventlake.plans.position import PositionStore
 from eventlake.schema import SILVER_COLUMNS, SILVER_SCHEMA
 from eventlake.session import new_run_dir
@@ -34,11 +35,13 @@ DEFAULT_ROWS_PER_COMMIT = 20_000_000
 class TypedTable:
     """The typed event table: a month-partitioned folder we append to, plus
     optionally rows an earlier system loaded elsewhere (read-only, same columns
-    without the month)."""
+    without the month). With an `index` of the raw ids held, loads look there
+    instead of reading the table."""
 
     spark: SparkSession
     path: str
     base: DataFrame | None = None
+    index: LoadedIds | None = None
 
     def appended(self) -> DataFrame:
         if path_exists(self.spark, self.path):
@@ -98,6 +101,9 @@ def insert_absent(new: DataFrame, table: TypedTable, lo: int | None = None, hi:
     The existing side is cut to the batch's id range, so only the matching
     slice of the typed table is scanned and shuffled.
     """
+    if table.index is not None:
+        table.index.refresh(table.parts())
+        return table.index.absent(new.dropDuplicates(["raw_id"]), lo, hi).select(*SILVER_COLUMNS)
     held = table.raw_ids(lo, hi)
     return new.dropDuplicates(["raw_id"]).join(held, "raw_id", "left_anti").select(*SILVER_COLUMNS)
 

@@ -1,31 +1,12 @@
-"""Stored event counts behind the dashboard, kept up to date by adding only new rows.
-
-Counts per hour and event type and per month and user are stored in parts. The
-first part counts the whole typed table. Every refresh adds a part with the
-rows of files that no earlier part has counted, and readers add up the parts.
-
-All files of one write share an id in their names, so a part is recorded
-together with the ids of the writes it counts, in one small file. If a refresh
-stops before that file is written, its part is never read and the next refresh
-counts the same rows again. When files that were counted are gone, because
-months were replaced, everything is counted afresh.
-"""
+"""Stored event counts behind the dashboard: per hour and event type, and per month and user."""
 
 from __future__ import annotations
 
-import re
-import time
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.operators.reports import hour_start, with_share
-from eventlake.sources.tables import child_folders, path_exists
-
-COUNTS = "summary string, time timestamp, name string, events bigint"
-REFRESH = "refresh bigint, parts array<bigint>, writes array<string>"
-MERGE_EVERY = 20  # refreshes after which all parts become one
-_WRITE = "^part-[0-9]+-([0-9a-f-]{36}).*$"  # how Spark names the files of a write; other names stand for themselves
+from eventlake.plans.stored import StoredAggregate
 
 
 def count_events(events: DataFrame) -> DataFrame:
@@ -36,65 +17,17 @@ def count_events(events: DataFrame) -> DataFrame:
     return by_type.unionByName(by_user)
 
 
-def _added_up(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("summary", "time", "name").agg(F.sum("events").alias("events"))
-
-
-class DashboardSummary:
-    """The stored counts at `path`. One refresh at a time, and none while a load runs."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
-
-    def _state(self) -> tuple[int, list[int], set[str]]:
-        """Number of the last refresh, the parts to read, and the writes they count."""
-        log = f"{self.path}/refreshes"
-        blocks = child_folders(self.spark, log) if path_exists(self.spark, log) else []
-        for block in sorted((int(b.removeprefix("block=")) for b in blocks), reverse=True):
-            rows = self.spark.read.schema(REFRESH).parquet(f"{log}/block={block}").orderBy("refresh").collect()
-            if rows:  # a refresh that failed may have left an empty block
-                # The first refresh of a block merges all parts, so a block tells everything.
-                last = rows[-1]
-                return last["refresh"], last["parts"], {w for r in rows if r["parts"][-1] in last["parts"] for w in r["writes"]}
-        return -1, [], set()
-
-    def read(self) -> DataFrame:
-        """summary, time, name, events."""
-        parts = self._state()[1]
-        if not parts:
-            return self.spark.createDataFrame([], COUNTS)
-        return _added_up(self.spark.read.schema(COUNTS).parquet(*[f"{self.path}/counts/{p}" for p in parts]))
-
-    def refresh(self, tables: list[tuple[DataFrame, list[str]]]) -> int:
-        """Take in what the files of the tables hold beyond the stored counts; returns how many writes that were.
-
-        Each table comes with the names of its files.
-        """
-        refresh, parts, counted = self._state()
-        held = {re.sub(_WRITE, r"\1", file.rpartition("/")[2]) for _, files in tables for file in files}
-        if counted - held:
-            parts, counted = [], set()
-        new = sorted(held - counted)
-        if not new and (parts or refresh < 0):
-            return 0
-        refresh += 1
-        write = F.regexp_replace("_metadata.file_name", _WRITE, "$1")
-        added = None
-        for table, _ in tables:
-            rows = table.where(write.isin(new)).select("timestamp", "event_type", "user_id")
-            added = rows if added is None else added.unionByName(rows)
-        counts = self.spark.createDataFrame([], COUNTS) if added is None else count_events(added)
-        if refresh % MERGE_EVERY == 0 and parts:
-            counts = _added_up(counts.unionByName(self.read()))
-            parts, new = [], sorted(held)
-        part = time.time_ns() // 1000
-        counts.write.parquet(f"{self.path}/counts/{part}")
-        self._record(refresh, [*parts, part], new)
-        return len(new)
-
-    def _record(self, refresh: int, parts: list[int], writes: list[str]) -> None:
-        (self.spark.createDataFrame([(refresh, parts, writes)], REFRESH).coalesce(1)
-         .write.mode("append").parquet(f"{self.path}/refreshes/block={refresh // MERGE_EVERY}"))
+class DashboardSummary(StoredAggregate):
+    """summary, time, name, events, from which every panel of the dashboard can be read."""
+
+    schema = "summary string, time timestamp, name string, events bigint"
+    reads = ["timestamp", "event_type", "user_id"]
+
+    def measure(self, rows: DataFrame) -> DataFrame:
+        return count_events(rows)
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy("summary", "time", "name").agg(F.sum("events").alias("events"))
 
 
 # The dashboard's panels, from the stored counts.

@@ -18,9 +18,12 @@ from pyspark.sql import functions as F
 
 from eventlake.operators import reports
 from eventlake.schema import TYPED_SCHEMA
-from eventlake.sources.published import Publisher
+from eventlake.sources.published import Publisher, read_published
 from eventlake.sources.tables import silver_stream
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def typed_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -34,14 +37,20 @@ def typed_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
 
 
 def _run(agg: DataFrame, finish: Callable[[DataFrame], DataFrame], result_path: str, checkpoint: str,
-         available_now: bool = True, processing_time: str = "30 seconds", wait: bool = True):
-    """Start the query; with `available_now` it stops once caught up, and `wait` blocks until then."""
+         available_now: bool = True, processing_time: str = "30 seconds", wait: bool = True, changes_only: bool = False):
+    """Start the query; with `available_now` it stops once caught up, and `wait` blocks until then.
+
+    With `changes_only`, `finish` gets the groups that a batch has changed,
+    together with the rows of the last result.
+    """
     publisher = Publisher(agg.sparkSession, result_path)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        if changes_only and batch_id > 0:  # the first batch of new progress starts from nothing
+            batch = batch.unionByName(read_published(batch.sparkSession, result_path))
         publisher.publish(finish(batch))
 
-    w = agg.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
+    w = agg.writeStream.outputMode("update" if changes_only else "complete").option("checkpointLocation", checkpoint).foreachBatch(publish)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
     q = w.start()
     if available_now and wait:
@@ -83,9 +92,22 @@ def live_type_share(events: DataFrame, result_path: str, checkpoint: str, places
 
 
 def live_top_users(events: DataFrame, result_path: str, checkpoint: str, k: int = 10, **kw):
-    def top(b: DataFrame) -> DataFrame:
-        return b.orderBy(F.desc("total_events"), "user_id").limit(k)
-    return _run(user_counts(events), top, result_path, checkpoint, **kw)
+    """The k most active users. Each batch brings only the users whose counts it raised.
+
+    Counts never fall, so whoever is new among the top was raised by this batch,
+    and the last result with the raised users holds all of the next one. Counts
+    of all users stay in the state store, on the executors' disks.
+    """
+    def top(raised: DataFrame) -> DataFrame:
+        return raised.groupBy("user_id").agg(F.max("total_events").alias("total_events")).orderBy(F.desc("total_events"), "user_id").limit(k)
+
+    spark = events.sparkSession
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # a query keeps the settings it starts with
+    try:
+        return _run(user_counts(events), top, result_path, checkpoint, changes_only=True, **kw)
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 LIVE_REPORTS = {

@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from eventlake.jobs.loads import bronze_append, consecutive_scheduled_runs, incremental_load_skip_ids, refresh_dashboard_summary, workspace
 from eventlake.operators import reports
+from eventlake.plans import stored as stored_aggregates
 from eventlake.plans import summaries
 from eventlake.plans.compaction import compact, month_files
+from eventlake.plans.load import insert_absent
+from eventlake.plans.loaded_ids import LoadedIds
 from eventlake.plans.summaries import DashboardSummary, count_events
 from eventlake.sources.published import KEPT, Publisher, read_published
 from eventlake.sources.tables import read_silver, read_typed, replace_months, replaced_folders, silver_files, with_month, write_silver
+from eventlake.streaming import live
 
 TABLES = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
@@ -61,7 +65,7 @@ def test_summary_equals_counting_the_table_after_each_load(spark, tmp_path, monk
 
 
 def test_summary_merges_its_parts_and_counts_afresh_after_months_are_replaced(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(summaries, "MERGE_EVERY", 2)
+    monkeypatch.setattr(stored_aggregates, "MERGE_EVERY", 2)
     path, summary = str(tmp_path / "silver"), DashboardSummary(spark, str(tmp_path / "summary"))
     assert summary.refresh([]) == 0 and summary.read().count() == 0
     typed = with_month(read_typed(spark, TABLES + "/web_events.parquet"))
@@ -138,3 +142,42 @@ def test_runs_carry_on_from_each_other(spark, tmp_path):
     assert (first.from_id, first.to_id, second.from_id, second.to_id) == (position, top + 500, top + 500, top + 1000)
     assert first.typed_rows == held + first.rows_added and first.rows_added >= 500 == second.rows_added
     assert tuple(third) == (3, None, None, top + 1000, top + 1000, 0, second.typed_rows)
+
+
+def test_loaded_ids_stand_for_the_typed_table(spark, tmp_path):
+    home = str(tmp_path / "home")
+    ws = workspace(spark, TABLES, "ids", home)
+    assert isinstance(ws.typed.index, LoadedIds) and workspace(spark, TABLES, "ids").typed.index is None
+    incremental_load_skip_ids(spark, TABLES, home)
+    assert ws.typed.index.refresh(ws.typed.parts()) == 1  # the load's own write; what was there before is covered
+    loaded = ws.typed.read()
+    assert ws.typed.index.read().agg(F.sum(F.bitmap_count("ids"))).first()[0] == loaded.count()
+
+    new = loaded.limit(50).unionByName(loaded.limit(1).withColumn("raw_id", F.lit(10**12)))
+    new = new.unionByName(loaded.limit(1).withColumn("raw_id", F.lit(-5).cast("long")))
+    for lo, hi in ((None, None), (-10, 10**12)):
+        absent = insert_absent(new.unionByName(new), ws.typed, lo, hi)
+        assert sorted(r.raw_id for r in absent.collect()) == [-5, 10**12]
+    plan = absent._jdf.queryExecution().executedPlan().toString()
+    assert "web_events" not in plan.split("bitmap")[-1]
+
+    ws.positions.record(0)  # a replay of everything adds what lies below the old position, then nothing
+    incremental_load_skip_ids(spark, TABLES, home)
+    once = rows(ws.typed.read())
+    ws.positions.record(0)
+    incremental_load_skip_ids(spark, TABLES, home)
+    assert rows(ws.typed.read()) == once and len({r[1] for r in once}) == len(once)
+
+
+def test_top_users_stay_exact_from_changed_users_alone(spark, tmp_path):
+    events = with_month(read_typed(spark, TABLES + "/web_events.parquet")).select("user_id", "timestamp", "event_type")
+    landing = str(tmp_path / "landing")
+    for run in range(3):
+        events.where(F.col("timestamp").cast("long") % 3 == run).repartition(3).write.mode("append").parquet(landing)
+        stream = live.typed_stream(spark, landing, max_files_per_trigger=1)
+        live.live_top_users(stream, str(tmp_path / "top"), str(tmp_path / "progress"), k=4)
+        top = reports.top_users(spark.read.parquet(landing), 4)
+        assert read_published(spark, str(tmp_path / "top")).orderBy(F.desc("total_events"), "user_id").collect() == top.collect()
+    # Fresh progress at the same place counts from the beginning.
+    live.live_top_users(live.typed_stream(spark, landing), str(tmp_path / "top"), str(tmp_path / "other"), k=4)
+    assert rows(read_published(spark, str(tmp_path / "top"))) == rows(top)

@@ -14,6 +14,7 @@ month-partitioned folder of the run. The position starts from `etl_checkpoint`.
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators import audit, reports, silver
 from eventlake.operators.order_stats import lower_median
+from eventlake.plans import erasure as erasing
 from eventlake.plans.chunks import chunk_plan, id_window
 from eventlake.plans.load import (
     LoadBlocked, TypedTable, high_water_mark, highest_id, incremental_load as run_load, insert_absent,
@@ -50,6 +52,12 @@ class Workspace:
     typed: TypedTable
     positions: PositionStore
     root: str
+    raw_path: str  # where this run's raw rows are appended
+    id_floor: int = 0  # the highest raw id that was ever erased
+
+    def last_raw_id(self) -> int:
+        """The id that new raw rows continue from. Ids of erased rows aren't given again."""
+        return max(highest_id(self.raw, self.positions.position()) or 0, self.id_floor)
 
     @property
     def quarantine_path(self) -> str:
@@ -59,14 +67,20 @@ class Workspace:
 def workspace(spark: SparkSession, tables_dir: str, name: str, home: str | None = None) -> Workspace:
     use_utc(spark)
     root = home.rstrip("/") if home else new_run_dir(spark, name)
-    raw = read_raw(spark, table_path(tables_dir, "raw_events"))
-    if path_exists(spark, f"{root}/raw_events"):
-        raw = raw.unionByName(read_raw(spark, f"{root}/raw_events"))
-    base = read_typed(spark, table_path(tables_dir, "web_events"))
     seed = read_checkpoint(spark, table_path(tables_dir, "etl_checkpoint"))
+    positions = PositionStore(spark, f"{root}/position", seed)
     index = LoadedIds(spark, f"{root}/loaded_ids") if home else None  # pays off when loads follow each other
-    return Workspace(spark, raw, TypedTable(spark, f"{root}/silver", base, index),
-                     PositionStore(spark, f"{root}/position", seed), root)
+    erasure = PositionStore(spark, f"{root}/erasures").position() if home else 0
+    if erasure:  # since then this folder holds whole tables of its own
+        floor = spark.read.parquet(f"{root}/erased-{erasure}/highest_id").first()[0]
+        raw_path = f"{root}/raw_events-{erasure}"
+        return Workspace(spark, read_raw(spark, raw_path), TypedTable(spark, f"{root}/silver-{erasure}", None, index), positions, root, raw_path, floor)
+    raw_path = f"{root}/raw_events"
+    raw = read_raw(spark, table_path(tables_dir, "raw_events"))
+    if path_exists(spark, raw_path):
+        raw = raw.unionByName(read_raw(spark, raw_path))
+    base = read_typed(spark, table_path(tables_dir, "web_events"))
+    return Workspace(spark, raw, TypedTable(spark, f"{root}/silver", base, index), positions, root, raw_path)
 
 
 def _added(ws: Workspace) -> DataFrame:
@@ -193,10 +207,8 @@ def id_range_slice(spark, tables_dir):
 def bronze_append(spark, tables_dir, n: int = 1000, seed: int = 7, home: str | None = None):
     """Append n synthetic events as JSON payloads with ids continuing after the highest raw id."""
     ws = workspace(spark, tables_dir, "bronze-append", home)
-    start = highest_id(ws.raw, ws.positions.position()) or 0
-    path = f"{ws.root}/raw_events"
-    append_raw(events_to_raw(synthetic_events(spark, n, seed=seed), start), path)
-    return read_raw(spark, path)
+    append_raw(events_to_raw(synthetic_events(spark, n, seed=seed), ws.last_raw_id()), ws.raw_path)
+    return read_raw(spark, ws.raw_path)
 
 
 def _scheduled_run(spark, tables_dir, root: str, n_events: int, seed: int) -> tuple[Workspace, int | None]:
@@ -207,8 +219,8 @@ def _scheduled_run(spark, tables_dir, root: str, n_events: int, seed: int) -> tu
     ws = workspace(spark, tables_dir, "scheduled-run", root)
     start = None
     if n_events:
-        start = highest_id(ws.raw, ws.positions.position()) or 0
-        append_raw(events_to_raw(synthetic_events(spark, n_events, seed=seed), start), f"{root}/raw_events")
+        start = ws.last_raw_id()
+        append_raw(events_to_raw(synthetic_events(spark, n_events, seed=seed), start), ws.raw_path)
         ws = workspace(spark, tables_dir, "scheduled-run", root)  # with the new arrivals
     run_load(ws.raw, ws.typed, ws.positions, skip_invalid=True)
     return ws, start
@@ -250,6 +262,31 @@ def refresh_dashboard_summary(spark, tables_dir, home: str | None = None):
     return summary.read().orderBy("summary", "time", "name")
 
 
+def erase_users(spark, tables_dir, users: list[str] | None = None, home: str | None = None):
+    """Erase users' events from both tables, by default those of the ten most active users; returns the erased rows.
+
+    Both tables are stored anew without them, and runs with the same `home` use
+    the new tables once both are whole. The load position stays. Files written
+    before, the given tables among them, still hold the events until their owner
+    deletes them.
+    """
+    ws = workspace(spark, tables_dir, "erase", home)
+    typed = ws.typed.read()
+    if users is None:
+        users = [r["user_id"] for r in reports.top_users(typed).collect()]
+    erasure = time.time_ns() // 1000
+    notes = f"{ws.root}/erased-{erasure}"
+    erasing.events_of_users(ws.raw, typed, users).write.parquet(f"{notes}/events")
+    events = spark.read.parquet(f"{notes}/events")
+    erasing.erased_rows(ws.raw, typed, events).write.parquet(f"{notes}/rows")
+    spark.createDataFrame([(ws.last_raw_id(),)], "id bigint").write.parquet(f"{notes}/highest_id")
+    ws.raw.join(events.withColumnRenamed("raw_id", "id"), "id", "left_anti").select("id", "received_at", "payload").write.parquet(
+        f"{ws.root}/raw_events-{erasure}")
+    write_silver(typed.join(events, "raw_id", "left_anti").select(*SILVER_COLUMNS), f"{ws.root}/silver-{erasure}")
+    PositionStore(spark, f"{ws.root}/erasures").record(erasure)
+    return spark.read.parquet(f"{notes}/rows")
+
+
 # Reference SQL (DuckDB, tables as views under their names) for the jobs whose
 # result SQL can state; tests compare each job with it.
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
-from eventlake.jobs.loads import bronze_append, consecutive_scheduled_runs, incremental_load_skip_ids, refresh_dashboard_summary, workspace
+from eventlake.jobs.loads import bronze_append, consecutive_scheduled_runs, erase_users, incremental_load_skip_ids, refresh_dashboard_summary, workspace
 from eventlake.operators import reports
 from eventlake.plans import stored as stored_aggregates
 from eventlake.plans import summaries
@@ -158,8 +159,8 @@ def test_loaded_ids_stand_for_the_typed_table(spark, tmp_path):
     for lo, hi in ((None, None), (-10, 10**12)):
         absent = insert_absent(new.unionByName(new), ws.typed, lo, hi)
         assert sorted(r.raw_id for r in absent.collect()) == [-5, 10**12]
-    plan = absent._jdf.queryExecution().executedPlan().toString()
-    assert "web_events" not in plan.split("bitmap")[-1]
+    given = spark.range(5).withColumnRenamed("id", "raw_id")
+    assert "web_events" not in ws.typed.index.absent(given)._jdf.queryExecution().executedPlan().toString()
 
     ws.positions.record(0)  # a replay of everything adds what lies below the old position, then nothing
     incremental_load_skip_ids(spark, TABLES, home)
@@ -181,3 +182,34 @@ def test_top_users_stay_exact_from_changed_users_alone(spark, tmp_path):
     # Fresh progress at the same place counts from the beginning.
     live.live_top_users(live.typed_stream(spark, landing), str(tmp_path / "top"), str(tmp_path / "other"), k=4)
     assert rows(read_published(spark, str(tmp_path / "top"))) == rows(top)
+
+
+def test_erased_users_never_come_back(spark, tmp_path):
+    home = str(tmp_path / "home")
+    ws = workspace(spark, TABLES, "erase", home)
+    raw, typed = ws.raw.collect(), ws.typed.read().collect()
+    users = [r.user_id for r in reports.top_users(ws.typed.read()).collect()]
+
+    def names(payload):
+        try:
+            held = json.loads(payload)
+        except ValueError:
+            held = None
+        return {held.get("user_id")} if isinstance(held, dict) else {u for u in users if f'"{u}"' in payload}
+
+    events = {r.id for r in raw if names(r.payload) & set(users)} | {r.raw_id for r in typed if r.user_id in users}
+    expected = [("raw_events", r.id) for r in raw if r.id in events] + [("web_events", r.id) for r in typed if r.raw_id in events]
+    position = ws.positions.position()
+    assert rows(erase_users(spark, TABLES, home=home)) == sorted(expected, key=str)
+
+    ws = workspace(spark, TABLES, "erase", home)
+    assert ws.positions.position() == position
+    assert rows(ws.raw) == sorted((tuple(r) for r in raw if r.id not in events), key=str)
+    assert rows(ws.typed.read()) == sorted((tuple(r) for r in typed if r.raw_id not in events), key=str)
+    assert erase_users(spark, TABLES, users, home).count() == 0
+    everyone = [r[0] for r in workspace(spark, TABLES, "erase", home).typed.read().select("user_id").distinct().collect()]
+    erase_users(spark, TABLES, everyone, home)
+    arrived = bronze_append(spark, TABLES, n=3, home=home).agg(F.max("id")).first()[0]
+    assert arrived == max(r.id for r in raw) + 3
+    incremental_load_skip_ids(spark, TABLES, home)
+    assert not {r[0] for r in workspace(spark, TABLES, "erase", home).typed.read().select("raw_id").collect()} & events

@@ -6,10 +6,11 @@ the same paragraphs in any order have equal fingerprints, and a paragraph can
 be added to or taken from a fingerprint without reading the rest of the text.
 
 The first lanes are plain hashes of the whole paragraph and decide equality.
-The others count, for each of 64 hash bits, the word pairs of the paragraph
-whose hash has that bit set. Their deviations from a half are random projections
-of the pair counts, so the cosine of two documents' deviations estimates how
-much text they share.
+The others count, for each of 64 hash bits, the different word pairs of the
+paragraph whose hash has that bit set. Their deviations from a half are random
+projections of the pair counts, so the cosine of two documents' deviations
+estimates how much text they share. A pair counts once in each paragraph, or a
+long run of one symbol would outweigh all the rest.
 """
 
 from __future__ import annotations
@@ -39,9 +40,9 @@ def _once(value: Column, use) -> Column:
 
 
 def _pair_hashes(paragraph: Column) -> Column:
-    """Hashes of each word of `paragraph` together with the next; the last word stands alone."""
-    return _once(F.split(paragraph, WORD_BREAK), lambda words: F.transform(
-        words, lambda word, i: F.xxhash64(word, F.get(words, i + 1))))
+    """Distinct hashes of each word of `paragraph` together with the next; the last word stands alone."""
+    return _once(F.split(paragraph, WORD_BREAK), lambda words: F.array_distinct(F.transform(
+        words, lambda word, i: F.xxhash64(word, F.get(words, i + 1)))))
 
 
 def _bit_counts(hashes: Column) -> Column:

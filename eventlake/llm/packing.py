@@ -13,6 +13,7 @@ packed as often as they come; null keys are kept.
 
 from __future__ import annotations
 
+import heapq
 import os
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -54,26 +55,37 @@ def cut(key: object, tokens: bytes, max_tokens: int) -> Iterator[Piece]:
 
 
 def best_fit(lengths: np.ndarray, max_tokens: int, max_documents: int, max_attention: float) -> np.ndarray:
-    """The sequence number, from 0, of each piece; pieces are taken from the longest to the shortest."""
-    needs = np.stack([lengths / max_tokens, np.full(len(lengths), 1 / max_documents), lengths.astype(float)**2 / max_attention])
-    left = np.empty((3, len(lengths)))
-    placed, used, first_open = np.empty(len(lengths), np.int64), 0, 0
+    """The sequence number, from 0, of each piece; pieces are taken from the longest to the shortest.
+
+    Pieces of one length need the same of every sequence. So the norms are
+    computed once for each length, and then only anew for sequences that took a piece.
+    """
+    left = np.empty((len(lengths), 3))
+    placed, used = np.empty(len(lengths), np.int64), 0
     slack = 1e-9
-    for i in np.argsort(-lengths, kind="stable"):
-        need = needs[:, i, None]
-        if lengths[i] < max_tokens and first_open < used:
-            after = left[:, first_open:used] - need
-            norm = np.where(after.min(axis=0) >= -slack, WEIGHTS @ (after * after), np.inf)
-            best = int(norm.argmin())
-            if norm[best] < np.inf:
-                left[:, first_open + best] = after[:, best]
-                placed[i] = first_open + best
-                continue
-        left[:, used] = 1 - needs[:, i]
-        placed[i] = used
-        used += 1
-        if lengths[i] == max_tokens:
-            first_open = used
+    order = np.argsort(-lengths, kind="stable")
+    for same in np.split(order, np.flatnonzero(np.diff(lengths[order])) + 1) if len(order) else []:
+        length = int(lengths[same[0]])
+        need = np.array([length / max_tokens, 1 / max_documents, length**2 / max_attention])
+        after = left[:used] - need
+        fits = np.flatnonzero(after.min(axis=1) >= -slack)
+        norms = after[fits]**2 @ WEIGHTS
+        # No more sequences than pieces can be chosen. Sorted, the list is a heap.
+        heap = [(norms[i], fits[i]) for i in np.argsort(norms, kind="stable")[:len(same)]]
+        for piece in same:
+            if heap:
+                at = heap[0][1]
+            else:
+                at, used = used, used + 1
+                left[at] = 1
+                heap.append((0.0, at))
+            placed[piece] = at
+            left[at] -= need
+            rest = left[at] - need
+            if rest.min() >= -slack:
+                heapq.heapreplace(heap, (rest**2 @ WEIGHTS, at))
+            else:
+                heapq.heappop(heap)
     return placed
 
 
@@ -93,8 +105,9 @@ def _packer(vocabulary: str, max_tokens: int, max_documents: int, max_attention:
             placed = best_fit(lengths, max_tokens, max_documents, max_attention)
             filled = np.bincount(placed, lengths)
             done = (filled >= WELL_FILLED * max_tokens) | last
-            if filled[~done].sum() > BLOCK_TOKENS / 2:  # pieces that hardly fit together would pile up
-                done[:] = True
+            # Pieces that hardly fit together would pile up, so at most half a block waits, the worst filled.
+            worst = np.argsort(filled, kind="stable")
+            done[worst[np.cumsum(filled[worst]) > BLOCK_TOKENS / 2]] = True
             order = np.argsort(placed, kind="stable")
             order = order[done[placed[order]]]
             sequence = placed[order]

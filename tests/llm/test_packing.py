@@ -5,7 +5,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from eventlake.llm.encoding import bpe_encoder
-from eventlake.llm.packing import VOCABULARY, best_fit, pack_documents
+from eventlake.llm.packing import VOCABULARY, WEIGHTS, best_fit, pack_documents
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 RANKS = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
@@ -54,5 +54,22 @@ def test_best_fit_keeps_every_capacity_and_wastes_little():
     assert np.bincount(cheap).max() == 5
 
 
+def test_each_piece_goes_to_the_fitting_sequence_with_the_least_left():
+    made = np.random.default_rng(4)
+    for limits in [(100, 9, 100.0**2), (100, 5, 3000.0)]:
+        lengths = made.integers(1, 55, 400)
+        placed = best_fit(lengths, *limits)
+        sequences = []
+        for piece in np.argsort(-lengths, kind="stable"):
+            need = np.array([lengths[piece], 1, lengths[piece]**2]) / limits
+            norms = [((left - need)**2 @ WEIGHTS).round(12) if (left - need).min() >= -1e-9 else np.inf for left in sequences]
+            if min(norms, default=np.inf) == np.inf:
+                sequences.append(np.ones(3))
+                norms.append(0.0)
+                assert placed[piece] == len(sequences) - 1
+            assert norms[placed[piece]] <= min(norms) + 1e-9
+            sequences[placed[piece]] = sequences[placed[piece]] - need
+
+
 def test_empty_table(spark):
     assert pack_documents(documents(spark, []), RANKS).count() == 0

@@ -73,14 +73,14 @@ def test_likeness_needs_no_certain_letter_or_space(spark):
     assert {r.name for r in found.collect() if r.edited > 0.4 > r.other} == set(changes)
 
 
-def test_fingerprints_count_every_word_pair(spark):
-    texts = [prose(3, n) for n in (1, 127, 128, 1000)]
+def test_fingerprints_count_every_different_word_pair(spark):
+    texts = [*(prose(3, n) for n in (1, 127, 128, 1000)), "a b a b a b b c"]
     rows = documents(spark, texts).select("text", vector(F.col("text")).alias("v")).collect()
     for row in rows:
         words = row.text.split()
-        pairs = spark.createDataFrame(list(zip(words, [*words[1:], None], strict=True)), "a string, b string")
+        pairs = spark.createDataFrame(list(set(zip(words, [*words[1:], None], strict=True))), "a string, b string")
         hashes = [r.h for r in pairs.select(F.xxhash64("a", "b").alias("h")).collect()]
-        assert row.v[4] == len(words)
+        assert row.v[4] == len(hashes)
         assert sorted(row.v[5:]) == sorted(sum(h >> bit & 1 for h in hashes) for bit in range(64))
 
 

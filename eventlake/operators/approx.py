@@ -1,11 +1,9 @@
 """Approximate reports for very large inputs: heavy users and distinct users per hour.
 
-Top users: every task folds its rows into a Misra-Gries summary of at most
-`counters` users, summaries are added per user across tasks, and the sum is
-reduced once more. Each estimate undercounts a user's true count by at most
-N / (counters + 1), so with 2000 counters the error stays under 0.05% of N,
-whatever the number of users, and the shuffle carries at most `counters` rows
-per task instead of every distinct user.
+Top users: every task keeps a DataSketches frequent-items sketch of at most
+`counters` users, and the sketches merge after the shuffle, which carries one
+small sketch per task however many users there are. An estimate is off by at
+most 3.5 N / `counters`, so by less than 0.04% of N with 10,000 counters.
 
 Distinct users per hour: a DataSketches HLL sketch per hour (partial per task,
 merged after the shuffle). Below a few hundred values the sketch keeps exact
@@ -18,41 +16,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-MG_SCHEMA = "user_id string, est_events long"
-DEFAULT_COUNTERS = 2000
-
-
-def _summaries(counters: int):
-    """The per-task Misra-Gries fold, as a closure that needs only pandas.
-
-    Everything it calls is defined inside it, so the function shipped to the
-    Python workers carries its own code and never imports this package there.
-    """
-    def summarise(batches):
-        import pandas as pd
-
-        def reduce(counts):
-            # Keep at most `counters` keys: subtract the (counters+1)-th largest count from all.
-            if len(counts) <= counters:
-                return counts
-            cut = counts.nlargest(counters + 1).iloc[-1]
-            kept = counts - cut
-            return kept[kept > 0]
-
-        acc = pd.Series(dtype="int64")
-        for b in batches:
-            vc = b["user_id"].value_counts(dropna=False)
-            acc = reduce(acc.add(vc, fill_value=0).astype("int64"))
-        if len(acc):
-            yield pd.DataFrame({"user_id": acc.index.astype(object), "est_events": acc.values.astype("int64")})
-    return summarise
+DEFAULT_COUNTERS = 10_000
 
 
 def approx_top_users(events: DataFrame, k: int = 10, counters: int = DEFAULT_COUNTERS) -> DataFrame:
     """Up to k users by estimated count (descending, then user_id) with rank 1..k."""
-    local = events.select("user_id").where(F.col("user_id").isNotNull()).mapInPandas(_summaries(counters), MG_SCHEMA)
-    merged = local.groupBy("user_id").agg(F.sum("est_events").alias("est_events"))
-    top = merged.orderBy(F.desc("est_events"), "user_id").limit(k)
+    # All users that the sketch still counts, `counters` at most, so that user_id decides among equal estimates.
+    counted = events.where(F.col("user_id").isNotNull()).agg(F.expr(f"approx_top_k(user_id, {counters}, {counters})").alias("users"))
+    top = (counted.select(F.inline("users")).select(F.col("item").alias("user_id"), F.col("count").alias("est_events"))
+           .orderBy(F.desc("est_events"), "user_id").limit(k))
     return top.select(F.row_number().over(Window.orderBy(F.desc("est_events"), "user_id")).cast("int").alias("rank"),
                       "user_id", "est_events")
 

@@ -52,7 +52,7 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, key: str = "doc_id", s
 
     `rates` has name and rate; a source it lacks is left out, a rate of zero
     too. The columns of `docs` are kept, and `copy`, if named, numbers a
-    document's copies from 1. Texts are shuffled once, by a hash of document
+    document's copies from 1 and replaces a column of that name. Texts are shuffled once, by a hash of document
     and copy, so neither a hot source nor a much repeated document gathers in
     one task.
     """
@@ -66,7 +66,7 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, key: str = "doc_id", s
            .withColumn(number, F.explode(F.sequence(F.lit(1), F.col(number))))
            .withColumn(place, F.xxhash64(F.lit(seed + 1), F.col(key), F.col(number), F.col(text))))
     out = out.repartition(F.col(place)).sortWithinPartitions(place)
-    return out.select(*[F.col(f"`{c}`") for c in docs.columns], *([F.col(number).alias(copy)] if copy else []))
+    return out.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != (copy or "").lower()], *([F.col(number).alias(copy)] if copy else []))
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,14 +43,15 @@ class Piece(NamedTuple):
     start: int
     length: int
     tokens: bytes
+    document: int
 
 
-def cut(key: object, tokens: bytes, max_tokens: int) -> Iterator[Piece]:
+def cut(key: object, tokens: bytes, max_tokens: int, document: int) -> Iterator[Piece]:
     """Pieces of one document; all but the first are of full length."""
     n = len(tokens) // 4
     start, length = 0, (n - 1) % max_tokens + 1
     for i in range(-(-n // max_tokens)):
-        yield Piece(key, i, start, length, tokens[4 * start:4 * (start + length)])
+        yield Piece(key, i, start, length, tokens[4 * start:4 * (start + length)], document)
         start, length = start + length, max_tokens
 
 
@@ -94,7 +95,7 @@ def _packer(vocabulary: str, max_tokens: int, max_documents: int, max_attention:
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = bpe_encoder(vocabulary)
-        next_id = TaskContext.get().partitionId() << 40
+        next_id = next_document = TaskContext.get().partitionId() << 40
         waiting: list[Piece] = []
         size = 0
         kind = None
@@ -116,11 +117,12 @@ def _packer(vocabulary: str, max_tokens: int, max_documents: int, max_attention:
             offset = before - np.repeat(before[starts], np.diff(np.append(starts, len(order))))
             for i in range(0, len(order), 2000):
                 some = [waiting[j] for j in order[i:i + 2000]]
-                keys, pieces, begins, sizes, tokens = zip(*some, strict=True)
+                keys, pieces, begins, sizes, tokens, documents = zip(*some, strict=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(keys, kind), pa.array(pieces, pa.int32()), pa.array(begins, pa.int64()), pa.array(sizes, pa.int64()),
-                     pa.array(tokens, pa.binary()), pa.array(next_id + sequence[i:i + 2000]), pa.array(offset[i:i + 2000])],
-                    ["key", "piece", "start", "length", "tokens", "sequence_id", "offset"])
+                     pa.array(tokens, pa.binary()), pa.array(next_id + sequence[i:i + 2000]), pa.array(offset[i:i + 2000]),
+                     pa.array(documents, pa.int64())],
+                    ["key", "piece", "start", "length", "tokens", "sequence_id", "offset", "document"])
             next_id += len(filled)
             waiting = [p for p, at in zip(waiting, placed, strict=True) if not done[at]]
 
@@ -128,7 +130,8 @@ def _packer(vocabulary: str, max_tokens: int, max_documents: int, max_attention:
             kind = batch.schema.field(0).type
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 tokens = encode(text.as_py() or "") + end
-                waiting.extend(cut(key, tokens, max_tokens))
+                waiting.extend(cut(key, tokens, max_tokens, next_document))
+                next_document += 1
                 size += len(tokens) // 4
                 if size >= BLOCK_TOKENS:
                     yield from settle(last=False)
@@ -141,17 +144,18 @@ def _packer(vocabulary: str, max_tokens: int, max_documents: int, max_attention:
 
 def pack_documents(docs: DataFrame, vocabulary: str, key: str = "doc_id", text: str = "text", max_tokens: int = MAX_TOKENS,
                    max_documents: int = MAX_DOCUMENTS, max_attention: float | None = None) -> DataFrame:
-    """One row for each piece of a document: `key`, piece, start, length, tokens, sequence_id, offset.
+    """One row for each piece of a document: `key`, piece, start, length, tokens, sequence_id, offset, document.
 
     `tokens` holds the piece's ids as unsigned 32-bit little-endian numbers. A
-    sequence is its pieces' tokens by offset, without gaps. `vocabulary` is a
+    sequence is its pieces' tokens by offset, without gaps. `document` numbers
+    the rows of `docs`, so that pieces of rows with the same key can be told apart. `vocabulary` is a
     file of BPE ranks that every executor can open. `max_attention` bounds the
     sum of squared piece lengths, by default to that of one full piece.
     """
     kind = docs.schema[key].dataType.simpleString()
     pack = _packer(vocabulary, max_tokens, max_documents, max_attention or float(max_tokens)**2)
     packed = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).mapInArrow(
-        pack, f"key {kind}, piece int, start long, length long, tokens binary, sequence_id long, offset long")
+        pack, f"key {kind}, piece int, start long, length long, tokens binary, sequence_id long, offset long, document long")
     return packed.withColumnRenamed("key", key)
 
 

@@ -22,18 +22,19 @@ MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW_WORDS = 8
 MAX_HOST_FAILURE_RATE = 0.7
+RESULTS = ("n_symbols", "n_words", "word_chars", "n_dup_lines", "n_repeat_words", "base_failed", "host_rate", "kept")
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts the rules use, and `base_failed`, to the columns of `docs` other than `text`.
+    """Add the counts the rules use, and `base_failed`, to the columns of `docs` other than `text` and the `RESULTS`.
 
     `n_repeat_words` counts the words inside windows of eight words that occur
     at least twice in the text. Windows are compared by 64-bit hash within one
     text. Only texts with a repeated hash go on to the sort that places equal
     windows side by side, so clean texts cost one hash per word.
     """
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    kept = F.struct(*others, F.lit(0).alias("_")).alias("row")
+    others = [c for c in docs.columns if c != text and c.lower() not in RESULTS]
+    kept = F.struct(*[F.col(f"`{c}`") for c in others], F.lit(0).alias("_")).alias("row")
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     work = docs.select(kept, body.alias("body")).select(
         "row", F.regexp_count("body", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -65,7 +66,7 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     repeated = F.coalesce(covered, F.lit(0)).cast("long")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return (work.select("row", *counts, repeated.alias("n_repeat_words"))
-            .select(*[F.col("row")[c].alias(c) for c in docs.columns if c != text],
+            .select(*[F.col("row")[c].alias(c) for c in others],
                     *counts, "n_repeat_words", failed.alias("base_failed")))
 
 
@@ -91,7 +92,7 @@ def host_rates(measured: DataFrame, host: str) -> DataFrame:
 
 
 def judge(docs: DataFrame, host: str, text: str = "text") -> DataFrame:
-    """`measure`, with `host_rate` and the final verdict `kept`.
+    """`measure`, with `host_rate` and the final verdict `kept`; columns of `docs` named like a result are replaced.
 
     The measured counts, without the texts, are staged once: they feed both the
     host rates and the join back. The host table is staged too, so Spark sends

@@ -37,16 +37,12 @@ def _digest(host: Column, path: Column) -> Column:
 def expressions(host: Column, path: Column, lengths: Column) -> Column:
     """Digests of all pairs of a host suffix and a path prefix.
 
-    Suffixes start at the host's labels; prefixes end at a slash, have one of
-    `lengths`, or are the whole path. An empty host or path has no pair, as no rule fits it.
+    Suffixes start at the host's labels; prefixes have the distinct `lengths`
+    that rule paths have. An empty host or path has no pair, as no rule fits it.
     """
     labels = F.split(host, r"\.")
     suffixes = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    # Every piece runs up to its slash; the last is what follows the last slash.
-    pieces = F.split(path, "(?<=/)")
-    ended = F.transform(pieces, lambda _, i: F.array_join(F.slice(pieces, 1, i + 1), ""))
-    cut = F.transform(F.filter(lengths, lambda n: n <= F.length(path)), lambda n: F.substring(path, 1, n))
-    prefixes = F.array_distinct(F.concat(ended, cut))
+    prefixes = F.transform(F.filter(lengths, lambda n: n <= F.length(path)), lambda n: F.substring(path, 1, n))
     pairs = F.flatten(F.transform(suffixes, lambda s: F.transform(prefixes, lambda p: _digest(s, p))))
     return F.when((host != "") & (path != ""), pairs).otherwise(F.array().cast("array<string>"))
 
@@ -62,23 +58,22 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url") -> DataFram
 
     Each distinct URL is matched once, however many pages share it.
     """
-    key = free_name(pages, "judged_url")
+    key, best = free_name(pages, "judged_url"), free_name(pages, "best_rule")
     known = rules.select(
         F.concat("host", "path").alias("rule"), "verdict", F.length("host").alias("host_length"),
         _digest(F.col("host"), F.col("path")).alias("rule_digest"))
     known = known.withColumn("short", F.substring("rule_digest", 1, PREFIX_DIGITS))
     # One row, as paths have few distinct lengths however many rules there are.
-    lengths = (rules.where(F.col("path").startswith("/") & ~F.col("path").endswith("/"))
-               .agg(F.collect_set(F.length("path")).alias("lengths")))
+    lengths = rules.where(F.col("path").startswith("/")).agg(F.collect_set(F.length("path")).alias("lengths"))
     urls = (pages.where(F.col(url).isNotNull()).select(F.col(url).alias(key)).distinct()
             .withColumn("host", url_host(F.col(key))).withColumn("path", url_path(F.col(key)))
             .crossJoin(F.broadcast(lengths))
             .select(key, F.explode(expressions(F.col("host"), F.col("path"), F.col("lengths"))).alias("digest"))
             .withColumn("short", F.substring("digest", 1, PREFIX_DIGITS)))
     rank = F.struct(F.length("rule"), "host_length", F.col("verdict") == "block", "rule")
-    best = (urls.join(known, "short").where("digest = rule_digest")
-            .groupBy(key).agg(F.max_by(F.struct("rule", "verdict"), rank).alias("best")))
-    others = [c for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
-    return (pages.select(*others).join(best, F.col(url) == F.col(key), "left")
+    found = (urls.join(known, "short").where("digest = rule_digest")
+             .groupBy(key).agg(F.max_by(F.struct("rule", "verdict"), rank).alias(best)))
+    others = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
+    return (pages.select(*others).join(found, F.col(url) == F.col(key), "left")
             .select(*others, url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"),
-                    F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(DEFAULT_VERDICT)).alias("verdict")))
+                    F.col(best)["rule"].alias("rule"), F.coalesce(F.col(best)["verdict"], F.lit(DEFAULT_VERDICT)).alias("verdict")))

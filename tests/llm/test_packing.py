@@ -37,6 +37,7 @@ def test_pieces_hold_every_token_and_sequences_are_gapless(spark):
         assert tokens == [*expected_ids(None if key is None else texts[key]), 0]
         assert [r.start for r in pieces] == np.cumsum([0, *(r.length for r in pieces)])[:-1].tolist()
         assert all(r.length == 256 for r in pieces[1:]) and pieces[0].length <= 256
+    assert len({r.document for r in rows}) == len(texts) + 1
     for pieces in by_sequence.values():
         pieces.sort(key=lambda r: r.offset)
         assert [r.offset for r in pieces] == np.cumsum([0, *(r.length for r in pieces)])[:-1].tolist()

@@ -1,6 +1,7 @@
 """Quality rules, fingerprints, URL rules, chat format and source mixing."""
 
 import json
+import math
 import re
 from collections import Counter
 
@@ -153,3 +154,32 @@ def test_mixing_meets_its_rates(spark):
     assert mixed.groupBy("doc_id", "copy").count().where("count > 1").count() == 0
     assert sorted(mixed.collect()) == sorted(mix(docs.repartition(5), rates, copy="copy").collect())
     assert mix(docs.limit(0), source_rates(docs.limit(0))).count() == 0
+
+
+def test_copies_follow_the_poisson_distribution(spark):
+    docs = documents(spark, [f"text {i}" for i in range(500)], ["rare", "frequent"] * 250)
+    rates = {"rare": 0.7, "frequent": 40.0}
+    mixed = mix(docs, spark.createDataFrame(list(rates.items()), "name string, rate double"), seed=3)
+    drawn = docs.select("doc_id", "source", F.xxhash64(F.lit(3), "doc_id", "text").alias("hash")).collect()
+    expected = {}
+    for row in drawn:
+        share, copies, rate = row.hash % 2**53 / 2**53, 0, rates[row.source]
+        while sum(math.exp(-rate) * rate**k / math.factorial(k) for k in range(copies + 1)) <= share:
+            copies += 1
+        expected[row.doc_id] = copies
+    assert {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()} == {i: n for i, n in expected.items() if n}
+
+
+def test_columns_named_like_results_are_replaced(spark):
+    docs = documents(spark, [prose(1, 30), "few words", None], ["a", "a", None])
+    names = ["n_words", "kept", "host_rate", "base_failed", "best", "best_rule", "copy", "judged_url", "host", "verdict"]
+    clashing = docs.select("*", *[F.lit("given").alias(n) for n in names])
+    judged = judge(clashing, "source")
+    assert {r.doc_id: (r.n_words, r.base_failed, r.best, r.host) for r in judged.collect()} == {
+        0: (30, False, "given", "given"), 1: (2, True, "given", "given"), 2: (0, True, "given", "given")}
+    assert judge(clashing.limit(0), "source").count() == 0
+    rules = spark.createDataFrame([("test", "/", "block")], "host string, path string, verdict string")
+    row = judge_urls(clashing.limit(1).withColumn("url", F.lit("http://a.test/x")), rules).first()
+    assert (row.host, row.verdict, row.best, row.best_rule, row.judged_url) == ("a.test", "block", "given", "given", "given")
+    mixed = mix(clashing, source_rates(clashing), copy="copy")
+    assert mixed.columns.count("copy") == 1 and mixed.where("copy < 1").count() == 0

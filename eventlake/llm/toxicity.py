@@ -1,26 +1,31 @@
 """Score documents for toxicity by their nearest labelled examples.
 
-Features are words and word beginnings, which stand in for stems in any
-language. Only those that labelled toxic texts hold significantly more often
-than others are kept, as random prose would drown them. A document is its
-TF-IDF vector over these features, with document frequencies from the whole
-corpus. Its nearest examples by exact cosine vote, the closer the more, and a
-prior worth one exact neighbour pulls thin evidence towards the overall rate,
-so that a score is an estimated probability.
+A document's vector has two parts, each of a fixed share of its length. One is
+the TF-IDF vector of its whole text over the words of the examples. The other
+weights up what tells toxic texts apart: words and word beginnings, which stand
+in for stems in any language, that toxic examples hold significantly more often
+than others. Documents without such a feature share one mark in its place.
+Document frequencies come from the whole corpus. The nearest examples by exact
+cosine vote, the closer the more, and a prior worth one exact neighbour pulls
+thin evidence towards the overall rate, so that a score is an estimated
+probability. An exact copy of an example has that example as its evidence.
 
 The examples lie in an inverted index in blocks. Each feature knows its highest
-weight in every block, which bounds the cosine of all examples there; blocks
-are scored from the highest bound down until no other can matter.
-
-Examples are a sample of the labelled rows, `max_examples` on average. Null and
-empty texts, and all others without a feature, get the toxic share of the
-examples without one. Without any examples every score is 0.
+weight in every block, which bounds the cosine of all examples there. The
+blocks of the highest bounds are scored first, then all others that can still
+matter.
+
+The telling features are learned from a sample of the labelled rows,
+`max_examples` on average, and `max_indexed` of these are searched. Null and
+empty texts, and all others without a known word, get the toxic share of the
+examples without a telling feature and no evidence. Without any examples every
+score is 0.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -31,12 +36,15 @@ from pyspark.sql import functions as F
 from eventlake.llm.common import read_table, staged
 
 MAX_EXAMPLES = 20_000
+MAX_INDEXED = 5_000
 MAX_FEATURES = 5_000
 MIN_EXAMPLES_WITH_FEATURE = 5
 MIN_G2 = 25.0  # of the log-likelihood ratio test: chance gives less than one such feature in a million
 BEGINNINGS = (4, 5, 6)
+TELLING_SHARE = 0.75  # of a vector's squared length
 NEIGHBOURS = 15
 BLOCK = 64
+FIRST_BLOCKS = 4
 SOFTEN = 0.1  # added to a neighbour's distance before it divides its vote
 MIN_TOXIC = 0.3
 
@@ -51,14 +59,28 @@ def beginnings(word: str) -> list[str]:
     return [word[:n] + "-" for n in BEGINNINGS if len(word) > n]
 
 
-def features_of(text: str | None, known: dict[str, int]) -> dict[int, int]:
-    """How often each known feature occurs in `text`, by its number."""
-    found: dict[int, int] = defaultdict(int)
-    for word, n in word_counts(text).items():
-        for feature in (word, *beginnings(word)):
-            if feature in known:
-                found[known[feature]] += n
-    return found
+class Vocabulary:
+    """Numbers of the known words, then of the telling features, then of the mark of texts without any of these."""
+
+    def __init__(self, words: list[str], telling: list[str]) -> None:
+        self.words = {word: i for i, word in enumerate(words)}
+        self.telling = {feature: len(words) + i for i, feature in enumerate(telling)}
+        self.stems = {feature[:min(BEGINNINGS)] for feature in telling}
+        self.mark = len(words) + len(telling)
+
+    def features(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Sorted numbers of the features of `text` and how often each occurs; none for a text without known words."""
+        found, telling = {}, Counter()
+        for word, n in word_counts(text).items():
+            if word in self.words:
+                found[self.words[word]] = n
+            if word[:min(BEGINNINGS)] in self.stems:
+                telling.update({self.telling[f]: n for f in (word, *beginnings(word)) if f in self.telling})
+        if found or telling:
+            found |= telling or {self.mark: 1}
+        ids = np.fromiter(found, np.int64, len(found))
+        order = np.argsort(ids)
+        return ids[order], np.fromiter(found.values(), np.int64, len(found))[order]
 
 
 def _count_by_label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -97,110 +119,151 @@ def toxic_features(examples: DataFrame) -> list[str]:
     return [row.feature for row in telling.orderBy(F.desc("g2"), "feature").limit(MAX_FEATURES).select("feature").collect()]
 
 
-def inverse_frequencies(docs: DataFrame, text: str, known: dict[str, int]) -> np.ndarray:
-    """Inverse document frequency of every feature over all of `docs`."""
+def words_of(examples: DataFrame) -> list[str]:
+    """The different words of the examples' texts."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"word": list(set().union(*map(word_counts, batch["text"])))}, dtype=object)
+
+    return sorted(examples.select("text").mapInPandas(find, "word string").distinct().toArrow()["word"].to_pylist())
+
+
+def inverse_frequencies(docs: DataFrame, text: str, known) -> np.ndarray:
+    """Inverse document frequency over all of `docs` of every feature of `known`, a broadcast vocabulary."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        found, n = Counter(), 0
+        total, n = np.zeros(known.value.mark + 1, np.int64), 0
         for batch in batches:
             n += len(batch)
             for one in batch["text"]:
-                found.update(features_of(one, known).keys())
-        yield pd.DataFrame({"feature": [-1, *found], "n": [n, *found.values()]})
+                total[known.value.features(one)[0]] += 1
+        found = np.flatnonzero(total)
+        yield pd.DataFrame({"feature": np.append(found, -1), "n": np.append(total[found], n)})
+
+    rows = (docs.select(F.col(text).alias("text")).mapInPandas(count, "feature long, n long")
+            .groupBy("feature").agg(F.sum("n").alias("n")).toArrow())  # at most one row for each feature
+    frequency = np.zeros(known.value.mark + 2)
+    frequency[rows["feature"].to_numpy()] = rows["n"].to_numpy()  # the number of documents comes last
+    return np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
 
-    rows = docs.select(F.col(text).alias("text")).mapInPandas(count, "feature int, n long").groupBy("feature").agg(F.sum("n").alias("n")).collect()
-    frequency = {row.feature: row.n for row in rows}
-    return np.array([np.log((1 + frequency.get(-1, 0)) / (1 + frequency.get(i, 0))) + 1 for i in range(len(known))])
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All whole numbers of the ranges from `starts` to before `ends`, one range after the other."""
+    lengths = ends - starts
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
 
 
 class Examples:
-    """Block-max inverted index of labelled vectors; examples with equal vectors are one entry."""
+    """Block-max inverted index of labelled vectors; examples with equal vectors are one entry.
+
+    `vectors` are sorted feature numbers with their counts, `idf` the weight of each
+    feature. Those from `first_telling` on, the last of which is the mark of vectors
+    without any other of them, make up `TELLING_SHARE` of a vector's squared length.
+    """
 
-    def __init__(self, vectors: list[dict[int, int]], toxic: list[int], keys: list, idf: np.ndarray) -> None:
-        self.idf = idf
+    def __init__(self, vectors: list[tuple[np.ndarray, np.ndarray]], toxic: list[int], keys: list, idf: np.ndarray,
+                 first_telling: int) -> None:
+        self.idf, self.first_telling = idf, first_telling
         self.rate = sum(toxic) / max(len(toxic), 1)
+        plain = [label for (ids, _), label in zip(vectors, toxic, strict=True) if not len(ids) or ids[-1] == len(idf) - 1]
+        # The share of examples without telling features, with one example's worth of the overall rate.
+        self.without = (sum(plain) + self.rate) / (len(plain) + 1)
         entries: dict[tuple, list] = {}
-        for vector, label, key in zip(vectors, toxic, keys, strict=True):
-            entry = entries.setdefault(tuple(sorted(vector.items())), [0, 0, key])
-            entry[0] += 1
-            entry[1] += label
-            entry[2] = min(entry[2], key)
-        without = entries.pop((), [0, 0, None])
-        # The share of examples without any feature, with one example's worth of the overall rate.
-        self.without = (without[1] + self.rate) / (without[0] + 1)
-        # Entries with the same rarest feature lie together, which keeps the bounds tight.
-        order = sorted(entries, key=lambda v: (max((idf[i], i) for i, _ in v), v))
-        self.n, self.toxic, self.keys = (list(x) for x in zip(*(entries[v] for v in order), strict=True)) if order else ([], [], [])
-        self.n, self.toxic = np.array(self.n, float), np.array(self.toxic, float)
-        self.blocks = []
-        postings: dict[int, list] = defaultdict(list)
-        for start in range(0, len(order), BLOCK):
-            weighted = [self.weigh(dict(v)) for v in order[start:start + BLOCK]]
-            here = np.unique(np.concatenate([ids for ids, _ in weighted]))
-            matrix = np.zeros((len(weighted), len(here)))
-            for row, (ids, weights) in enumerate(weighted):
-                matrix[row, np.searchsorted(here, ids)] = weights
-            for i, most in zip(here, matrix.max(axis=0), strict=True):
-                postings[int(i)].append((len(self.blocks), most))
-            self.blocks.append((here, matrix))
-        self.postings = {i: (np.array([b for b, _ in p]), np.array([w for _, w in p])) for i, p in postings.items()}
-
-    def weigh(self, vector: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and weights of a vector's features, of length 1."""
-        ids = np.fromiter(vector, int, len(vector))
-        weights = (1 + np.log(np.fromiter(vector.values(), float, len(vector)))) * self.idf[ids]
-        return ids, weights / np.linalg.norm(weights)
-
-    def nearest(self, vector: dict[int, int], k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
+        for (ids, counts), label, key in zip(vectors, toxic, keys, strict=True):
+            if len(ids):
+                entry = entries.setdefault((ids.tobytes(), counts.tobytes()), [0, 0, key, ids, counts])
+                entry[0] += 1
+                entry[1] += label
+                entry[2] = min(entry[2], key)
+        # Entries with the same telling features and the same most frequent word lie together, which keeps the bounds tight.
+        order = sorted(entries.values(), key=lambda e: (*self._leading(e[3], e[4]), e[2]))
+        self.n, self.toxic = np.array([e[0] for e in order], float), np.array([e[1] for e in order], float)
+        self.keys = [e[2] for e in order]
+
+        weighted = [self.weigh(e[3], e[4]) for e in order]
+        feature = np.concatenate([np.empty(0, np.int64), *(e[3] for e in order)])
+        entry = np.repeat(np.arange(len(order)), [len(e[3]) for e in order])
+        by_feature = np.argsort(feature, kind="stable")
+        feature, self.entry = feature[by_feature], entry[by_feature]
+        self.weight = np.concatenate([np.empty(0), *weighted])[by_feature]
+        # One part for each feature and block that holds it: where its postings begin, and the highest weight there.
+        block = self.entry // BLOCK
+        begins = np.flatnonzero(np.diff(feature, prepend=-1) | np.diff(block, prepend=-1))
+        self.block, self.postings_from = block[begins], np.append(begins, len(feature))
+        self.most = np.maximum.reduceat(self.weight, begins) if len(begins) else np.empty(0)
+        self.parts_from = np.searchsorted(feature[begins], np.arange(len(idf) + 1))
+
+    def _leading(self, ids: np.ndarray, counts: np.ndarray) -> tuple[int, int]:
+        """The rarest telling feature and the most frequent word of a vector."""
+        at = np.searchsorted(ids, self.first_telling)
+        return (int(ids[at:][np.argmax(self.idf[ids[at:]])]) if at < len(ids) else -1), (int(ids[:at][np.argmax(counts[:at])]) if at else -1)
+
+    def weigh(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """Weights of a vector's features, of length 1."""
+        weights = (1 + np.log(counts)) * self.idf[ids]
+        at = np.searchsorted(ids, self.first_telling)
+        for part, share in ((weights[:at], 1 - TELLING_SHARE), (weights[at:], TELLING_SHARE)):
+            if len(part):
+                part *= np.sqrt(share) / np.linalg.norm(part)
+        return weights / np.linalg.norm(weights)
+
+    def nearest(self, ids: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Entries with the `k` highest cosines above 0, and these; of equal ones those that come first."""
-        ids, weights = self.weigh(vector)
-        bounds, query = np.zeros(len(self.blocks)), np.zeros(len(self.idf))
-        query[ids] = weights
-        for i, weight in zip(ids, weights, strict=True):
-            if i in self.postings:
-                blocks, most = self.postings[i]
-                bounds[blocks] += weight * most
-        entries, cosines = np.empty(0, int), np.empty(0)
-        for b in np.argsort(-bounds, kind="stable"):
-            if bounds[b] <= 0 or (len(cosines) == k and bounds[b] < cosines[-1] - 1e-9):
-                break
-            here, matrix = self.blocks[b]
-            found = matrix @ query[here]
-            entries = np.concatenate((entries, b * BLOCK + np.arange(len(found))))
-            cosines = np.concatenate((cosines, found))
-            best = np.lexsort((entries, -cosines.round(9)))[:k]
-            entries, cosines = entries[best], cosines[best]
-        return entries[cosines > 0], cosines[cosines > 0]
-
-    def score(self, vector: dict[int, int]) -> tuple[float, list]:
+        starts, ends = self.parts_from[ids], self.parts_from[ids + 1]
+        parts, weights = _ranges(starts, ends), np.repeat(weights, ends - starts)
+        blocks = self.block[parts]
+        bounds = np.bincount(blocks, weights * self.most[parts], minlength=-(-len(self.n) // BLOCK))
+
+        def cosines_in(chosen: np.ndarray) -> np.ndarray:
+            here = chosen[blocks]
+            starts, ends = self.postings_from[parts[here]], self.postings_from[parts[here] + 1]
+            postings = _ranges(starts, ends)
+            return np.bincount(self.entry[postings], np.repeat(weights[here], ends - starts) * self.weight[postings], minlength=len(self.n))
+
+        def kth(cosines: np.ndarray) -> float:
+            return np.partition(cosines, -k)[-k] if len(cosines) > k else 0.0
+
+        first = np.zeros(len(bounds), bool)
+        first[np.argsort(-bounds, kind="stable")[:FIRST_BLOCKS]] = True
+        cosines = cosines_in(first)
+        cosines += cosines_in(~first & (bounds > 0) & (bounds >= kth(cosines) - 1e-8))
+        entries = np.flatnonzero((cosines > 0) & (cosines >= kth(cosines) - 1e-8))
+        best = entries[np.lexsort((entries, -cosines[entries].round(9)))][:k]
+        return best, cosines[best]
+
+    def score(self, ids: np.ndarray, counts: np.ndarray) -> tuple[float, list]:
         """Estimated probability that a text is toxic, and the keys of the three nearest examples."""
-        if not vector:
+        if not len(ids) or not len(self.n):
             return self.without, []
-        entries, cosines = self.nearest(vector)
+        entries, cosines = self.nearest(ids, self.weigh(ids, counts))
         votes = self.n[entries] * SOFTEN / (1 - np.minimum(cosines, 1) + SOFTEN)
         share = self.toxic[entries] / self.n[entries]
         return float((votes @ share + self.rate) / (votes.sum() + 1)), [self.keys[e] for e in entries[:3]]
 
 
 def toxicity_scorer(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
-                    max_examples: int = MAX_EXAMPLES) -> Callable:
+                    max_examples: int = MAX_EXAMPLES, max_indexed: int = MAX_INDEXED) -> Callable:
     """A function from a text column to a struct of score (0 to 1) and evidence, the keys of the nearest examples."""
+    context = docs.sparkSession.sparkContext
     examples = choose_examples(docs, labels, key, text, label, max_examples)
-    known = {feature: i for i, feature in enumerate(toxic_features(examples))}
+    share = max_indexed / max(examples.count(), max_indexed)
+    indexed = examples.where(F.pmod(F.xxhash64("example", F.lit("indexed")), F.lit(2**20)) < share * 2**20)
+    # The examples are a sample of bounded size, so their words and vectors are too.
+    known = context.broadcast(Vocabulary(words_of(indexed), toxic_features(examples)))
     idf = inverse_frequencies(docs, text, known)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [features_of(one, known) for one in batch["text"]]
-            yield pd.DataFrame({"example": batch["example"], "toxic": batch["toxic"], "ids": [list(f) for f in found],
-                                "counts": [list(f.values()) for f in found]})
+            found = [known.value.features(one) for one in batch["text"]]
+            yield pd.DataFrame({"example": batch["example"], "toxic": batch["toxic"], "ids": [f[0] for f in found], "counts": [f[1] for f in found]})
 
     kind = docs.schema[key].dataType.simpleString()
-    rows = examples.mapInPandas(describe, f"example {kind}, toxic int, ids array<int>, counts array<int>").collect()  # max_examples rows
-    index = Examples([dict(zip(r.ids, r.counts, strict=True)) for r in rows], [r.toxic for r in rows], [r.example for r in rows], idf)
+    rows = indexed.mapInPandas(describe, f"example {kind}, toxic int, ids array<long>, counts array<long>").toArrow()
+    vectors = [tuple(np.asarray(part.values, np.int64) for part in pair) for pair in zip(rows["ids"], rows["counts"], strict=True)]
+    index = context.broadcast(Examples(vectors, rows["toxic"].to_pylist(), rows["example"].to_pylist(), idf, len(known.value.words)))
 
     @F.pandas_udf(f"score double, evidence array<{kind}>")
     def score(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([index.score(features_of(one, known)) for one in texts], columns=["score", "evidence"])
+        return pd.DataFrame([index.value.score(*known.value.features(one)) for one in texts], columns=["score", "evidence"])
 
     return score
 

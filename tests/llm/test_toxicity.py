@@ -1,22 +1,32 @@
 import numpy as np
 
-from eventlake.llm.toxicity import Examples, keep_clean, scored_documents
+from eventlake.llm.toxicity import Examples, keep_clean, scored_documents, toxicity_scorer
 from tests.conftest import tables
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
 def test_nearest_examples_equal_a_full_search():
     made = np.random.default_rng(3)
-    vectors = [{int(f): int(made.integers(1, 4)) for f in made.choice(40, made.integers(0, 6), replace=False)} for _ in range(1500)]
-    idf = made.uniform(1, 5, 40)
-    index = Examples(vectors, made.integers(0, 2, 1500).tolist(), list(range(1500)), idf)
+    vectors = []
+    for _ in range(1500):
+        ids = np.sort(made.choice(39, made.integers(0, 9), replace=False))
+        ids = ids if not len(ids) or ids[-1] >= 30 else np.append(ids, 39)
+        vectors.append((ids, made.integers(1, 4, len(ids))))
+    index = Examples(vectors, made.integers(0, 2, 1500).tolist(), list(range(1500)), made.uniform(1, 5, 40), 30)
     whole = np.zeros((len(index.n), 40))
-    for b, (here, matrix) in enumerate(index.blocks):
-        whole[64 * b:64 * b + len(matrix), here] = matrix
-    for vector in [v for v in vectors if v][:200]:
-        ids, weights = index.weigh(vector)
+    for row, key in enumerate(index.keys):
+        whole[row, vectors[key][0]] = index.weigh(*vectors[key])
+    for ids, counts in [v for v in vectors if len(v[0])][:200]:
+        weights = index.weigh(ids, counts)
         cosines = np.sort(whole[:, ids] @ weights)[::-1][:15]
-        np.testing.assert_allclose(index.nearest(vector)[1], cosines[cosines > 0], atol=1e-8)
+        np.testing.assert_allclose(index.nearest(ids, weights)[1], cosines[cosines > 0], atol=1e-8)
+
+
+def test_copies_of_examples_have_them_as_evidence(spark):
+    docs = documents(spark, [prose(i % 60, 40) for i in range(120)])
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(60)], "doc_id long, toxic int")
+    found = docs.select("doc_id", toxicity_scorer(docs, labels)("text")["evidence"].alias("evidence")).collect()
+    assert all(r.evidence[0] == r.doc_id % 60 for r in found)
 
 
 def test_held_out_accuracy(spark):

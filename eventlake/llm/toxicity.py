@@ -6,9 +6,8 @@ weights up what tells toxic texts apart: words and word beginnings, which stand
 in for stems in any language, that toxic examples hold significantly more often
 than others. Documents without such a feature share one mark in its place.
 Document frequencies come from the whole corpus. The nearest examples by exact
-cosine vote, the closer the more, and a prior worth one exact neighbour pulls
-thin evidence towards the overall rate, so that a score is an estimated
-probability. An exact copy of an example has that example as its evidence.
+cosine vote, the closer the more, and a small prior pulls thin evidence towards
+the overall rate, so that a score is an estimated probability. An exact copy of an example has that example as its evidence.
 
 The examples lie in an inverted index in blocks. Each feature knows its highest
 weight in every block, which bounds the cosine of all examples there. The
@@ -36,15 +35,16 @@ from pyspark.sql import functions as F
 from eventlake.llm.common import read_table, staged
 
 MAX_EXAMPLES = 20_000
-MAX_INDEXED = 5_000
+MAX_INDEXED = 2_000
 MAX_FEATURES = 5_000
 MIN_EXAMPLES_WITH_FEATURE = 5
 MIN_G2 = 25.0  # of the log-likelihood ratio test: chance gives less than one such feature in a million
 BEGINNINGS = (4, 5, 6)
 TELLING_SHARE = 0.75  # of a vector's squared length
 NEIGHBOURS = 15
-BLOCK = 64
+BLOCK = 128
 FIRST_BLOCKS = 4
+PRIOR = 0.3  # votes for the overall rate; an exact neighbour has one
 SOFTEN = 0.1  # added to a neighbour's distance before it divides its vote
 MIN_TOXIC = 0.3
 
@@ -65,17 +65,38 @@ class Vocabulary:
     def __init__(self, words: list[str], telling: list[str]) -> None:
         self.words = {word: i for i, word in enumerate(words)}
         self.telling = {feature: len(words) + i for i, feature in enumerate(telling)}
-        self.stems = {feature[:min(BEGINNINGS)] for feature in telling}
         self.mark = len(words) + len(telling)
+        self.stems = {feature[:min(BEGINNINGS)] for feature in telling}
+        # Most words need no further look.
+        self.plain = {word for word in words if not self._telling_in(word)}
+
+    def _telling_in(self, word: str) -> list[int]:
+        if word[:min(BEGINNINGS)] not in self.stems:
+            return []
+        return [self.telling[f] for f in (word, *beginnings(word)) if f in self.telling]
+
+    def count_texts(self, texts: pd.Series) -> np.ndarray:
+        """In how many of the texts each feature occurs."""
+        total, seen = np.zeros(self.mark + 1, np.int64), Counter()
+        for text in texts:
+            words = set(_WORD.findall((text or "").lower()))
+            seen.update(words)
+            telling = {i for word in words.difference(self.plain) for i in self._telling_in(word)}
+            total[list(telling) or [self.mark]] += 1
+        for word, n in seen.items():
+            if word in self.words:
+                total[self.words[word]] += n
+        return total
 
     def features(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """Sorted numbers of the features of `text` and how often each occurs; none for a text without known words."""
-        found, telling = {}, Counter()
-        for word, n in word_counts(text).items():
-            if word in self.words:
-                found[self.words[word]] = n
-            if word[:min(BEGINNINGS)] in self.stems:
-                telling.update({self.telling[f]: n for f in (word, *beginnings(word)) if f in self.telling})
+        counts = word_counts(text)
+        found = dict(zip(map(self.words.get, counts), counts.values(), strict=True))
+        found.pop(None, None)
+        telling: dict[int, int] = {}
+        for word in set(counts).difference(self.plain):
+            for i in self._telling_in(word):
+                telling[i] = telling.get(i, 0) + counts[word]
         if found or telling:
             found |= telling or {self.mark: 1}
         ids = np.fromiter(found, np.int64, len(found))
@@ -134,8 +155,7 @@ def inverse_frequencies(docs: DataFrame, text: str, known) -> np.ndarray:
         total, n = np.zeros(known.value.mark + 1, np.int64), 0
         for batch in batches:
             n += len(batch)
-            for one in batch["text"]:
-                total[known.value.features(one)[0]] += 1
+            total += known.value.count_texts(batch["text"])
         found = np.flatnonzero(total)
         yield pd.DataFrame({"feature": np.append(found, -1), "n": np.append(total[found], n)})
 
@@ -237,7 +257,7 @@ class Examples:
         entries, cosines = self.nearest(ids, self.weigh(ids, counts))
         votes = self.n[entries] * SOFTEN / (1 - np.minimum(cosines, 1) + SOFTEN)
         share = self.toxic[entries] / self.n[entries]
-        return float((votes @ share + self.rate) / (votes.sum() + 1)), [self.keys[e] for e in entries[:3]]
+        return float((votes @ share + PRIOR * self.rate) / (votes.sum() + PRIOR)), [self.keys[e] for e in entries[:3]]
 
 
 def toxicity_scorer(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",

@@ -34,9 +34,13 @@ def _ledger(raw_path: str) -> str:
 def _high_water_before(spark: SparkSession, raw_path: str, batch_id: int) -> int:
     """Highest id written by batches before `batch_id`, from the ledger of one row per batch.
 
-    The ledger keeps this read at one small row per micro-batch however large
-    the raw table grows; a table without ledger rows is scanned once instead.
+    Usually that is the row of the batch just before, so the read stays the same
+    however many batches there were. Without that row the whole ledger is read,
+    and a table without ledger rows is scanned once instead.
     """
+    before = f"{_ledger(raw_path)}/batch={batch_id - 1}"
+    if path_exists(spark, before) and (row := spark.read.schema(LEDGER_SCHEMA).parquet(before).first()):
+        return int(row["last_id"])
     if path_exists(spark, _ledger(raw_path)):
         m = (spark.read.schema(LEDGER_SCHEMA).parquet(_ledger(raw_path))
              .where(F.col("batch_id") < F.lit(batch_id)).agg(F.max("last_id")).first()[0])

@@ -1,14 +1,19 @@
 """Merge the small files that many loads leave in each month of the typed table.
 
 A month is rewritten when it has more files than its size calls for. Its rows
-are cut into equal spans of time, one for each file to be, and sorted by time
-inside them, so time-range reads open few files and skip row groups. The new
-files replace the month's old ones at once.
+are cut by time into parts of about equally many rows, one for each file to be,
+and sorted by time inside them, so time-range reads open few files and skip row
+groups. A task reads the stored files of its part without a shuffle, so it reads
+about as many bytes as it writes. The new files replace the month's old ones at once.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +21,6 @@ from pyspark.sql import functions as F
 from eventlake.sources.tables import read_silver, replace_months
 
 FILE_BYTES = 128 * 2**20
-MONTH_MICROS = 31 * 86400 * 1_000_000
 
 
 def month_files(spark: SparkSession, path: str) -> DataFrame:
@@ -25,6 +29,39 @@ def month_files(spark: SparkSession, path: str) -> DataFrame:
     return files.groupBy("event_month").agg(F.sum("n").alias("rows"), F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
 
+def parts_by_time(rows: DataFrame, wanted: dict[str, int]) -> list[DataFrame]:
+    """The rows of each month in `wanted`, cut by time into as many parts as it names, each read by one task.
+
+    Stored files are sorted by time, so a task reads little more than its own part of them.
+    """
+    time = F.unix_micros("timestamp")
+    cuts = {n: [i / n for i in range(1, n)] for n in set(wanted.values()) if n > 1}
+    ends = {}
+    if cuts:
+        large = rows.where(F.col("event_month").isin([month for month, n in wanted.items() if n > 1]))
+        measured = large.groupBy("event_month").agg(*[F.percentile_approx(time, at).alias(str(n)) for n, at in cuts.items()])
+        ends = {r["event_month"]: sorted(set(r[str(wanted[r["event_month"]])])) for r in measured.collect()}
+    parts = []
+    for month in wanted:
+        of_month = rows.where(F.col("event_month") == month)
+        for after, upto in pairwise([None, *ends.get(month, []), None]):
+            part = of_month if after is None else of_month.where(F.col("timestamp") > F.timestamp_micros(F.lit(after)))
+            parts.append((part if upto is None else part.where(F.col("timestamp") <= F.timestamp_micros(F.lit(upto)))).coalesce(1))
+    return parts
+
+
+@contextmanager
+def parts_kept_apart(spark: SparkSession) -> Iterator[None]:
+    """Keep one task for each part of a union. By default Spark puts parts of one partition each into a single task."""
+    name = "spark.sql.unionOutputPartitioning"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "false")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def compact(spark: SparkSession, path: str, file_bytes: int = FILE_BYTES) -> DataFrame:
     """Merge files and return one row for each month: event_month, rows, files_before, files_after.
 
@@ -34,11 +71,9 @@ def compact(spark: SparkSession, path: str, file_bytes: int = FILE_BYTES) -> Dat
     before = {r["event_month"]: r for r in month_files(spark, path).collect()}
     wanted = {month: math.ceil(r["bytes"] / file_bytes) for month, r in before.items() if r["files"] > math.ceil(r["bytes"] / file_bytes)}
     if wanted:
-        rows = read_silver(spark, path).where(F.col("event_month").isin(list(wanted)))
-        n_files = F.create_map(*[F.lit(v) for pair in wanted.items() for v in pair])[F.col("event_month")]
-        into = F.unix_micros("timestamp") - F.unix_micros(F.date_trunc("month", "timestamp"))
-        span = F.call_function("div", into * n_files, F.lit(MONTH_MICROS))
-        replace_months(rows.repartition(sum(wanted.values()), "event_month", span), path, list(wanted))
+        with parts_kept_apart(spark):
+            parts = parts_by_time(read_silver(spark, path), wanted)
+            replace_months(reduce(DataFrame.unionByName, parts), path, list(wanted))
     files_before = F.create_map(*[F.lit(v) for month, r in before.items() for v in (month, r["files"])]) if before else F.lit(None)
     after = month_files(spark, path)
     return after.select("event_month", "rows", (files_before[F.col("event_month")] if before else files_before).cast("long").alias("files_before"),

@@ -106,6 +106,19 @@ def test_large_months_are_cut_by_time(spark, tmp_path):
     assert rows(read_silver(spark, path)) == rows(typed)
 
 
+def test_a_month_of_busy_hours_is_cut_into_equal_files(spark, tmp_path):
+    path = str(tmp_path / "silver")
+    busy = F.timestamp_micros(F.lit(1_778_000_000_000_000) + F.col("id") * 1000)
+    typed = with_month(read_typed(spark, TABLES + "/web_events.parquet").withColumn("timestamp", busy))
+    for load in range(6):
+        write_silver(typed.where(F.col("id") % 6 == load), path)
+    size = month_files(spark, path).first()["bytes"]
+    assert compact(spark, path, size // 3).first()["files_after"] == 4
+    files = [r["count"] for r in read_silver(spark, path).groupBy("_metadata.file_path").count().collect()]
+    assert max(files) <= 1.2 * sum(files) / 4
+    assert rows(read_silver(spark, path)) == rows(typed)
+
+
 def test_a_failed_replacement_leaves_the_old_rows(spark, tmp_path, monkeypatch):
     path = str(tmp_path / "silver")
     typed = stored(spark, path)

@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.llm.common import components, free_name, read_table, staged
+from eventlake.llm.common import components, free_name, in_slices, read_table, staged
 
 WORDS = 5
 MIN_PERCENT = 75
@@ -137,7 +137,7 @@ def signatures(shingles: np.ndarray, least_by_hash: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     powers = _Powers()
-    for batch in batches:
+    for batch in in_slices(batches):
         rows = []
         for i, text in zip(batch["id"], batch["text"], strict=True):
             found = shingle_set(text, powers)
@@ -152,7 +152,7 @@ def _describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     powers = _Powers()
-    for batch in batches:
+    for batch in in_slices(batches):
         yield pd.DataFrame({"id": batch["id"], "shingles": [shingle_set(t, powers).view(np.int64) for t in batch["text"]]})
 
 

@@ -1,6 +1,8 @@
 from itertools import combinations
 
-from eventlake.llm.similarity_join import first_of_each_group, link_documents
+import pandas as pd
+
+from eventlake.llm.similarity_join import _describe, _shingles, first_of_each_group, link_documents
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
 
@@ -40,3 +42,11 @@ def test_one_of_each_group_stays_with_its_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(str(r.doc_id) for r in kept.collect()) == ["0", "1", "3", "4", "None"]
     assert first_of_each_group(docs.limit(0)).count() == 0
+
+
+def test_shingles_leave_a_large_batch_in_small_frames():
+    batch = pd.DataFrame({"id": range(1200), "text": [f"one two three four {i}" for i in range(1200)]})
+    for step in (_describe, _shingles):
+        frames = list(step(iter([batch])))
+        assert max(map(len, frames)) <= 500
+        assert [i for frame in frames for i in frame["id"]] == list(range(1200))

@@ -11,6 +11,7 @@ from decimal import Decimal
 
 import pytest
 
+from eventlake.functions.times import INSTANT_PATTERN
 from eventlake.operators import fields, silver
 from eventlake.schema import RAW_SCHEMA
 
@@ -198,3 +199,9 @@ def test_payload_numbers_keep_their_written_form(spark):
     r = fields.payload_fields(raw).first()
     assert (r.amount, r.duration_ms, r.error_code, r.page) == ("1.500", "1e2", "12345678901234567890123", "1.50")
     assert (r.referrer, r.user_agent, r.product_id) == ('{"amount":7.0}', "123456789.12", "2.5E-7")
+
+
+def test_typed_values_are_worked_out_once_for_a_row(spark):
+    rows = spark.createDataFrame([(1, None, "{}")], "id long, received_at timestamp, payload string")
+    plan = silver.typed_and_checked(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(INSTANT_PATTERN) == 1

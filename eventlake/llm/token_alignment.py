@@ -48,39 +48,45 @@ from eventlake.llm.common import read_table, staged
 RADIX_PARTS = 256
 RUN_CHARS = 2**23
 KEPT_CHARS = 2**25  # of parts of text that a task keeps the tokens of
+NEW_CHARS = 2**18  # of parts of text that are encoded together
 FAN_IN = 128
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"  # how byte-level BPE splits text first
 
 
 class Aligned(NamedTuple):
-    """The tokens of a part of text, by both tokenizers."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str  # a1,a2|b1;a3|b2,b3
-    links: list[int]  # pairs of ids, the first id in the upper 32 bits
-
-
-def align(a: list[int], b: list[int], a_sizes: list[int], b_sizes: list[int]) -> Aligned:
-    """Groups and links of two token lists that cover the same bytes."""
-    links, groups = [], []
-    i = j = a_from = b_from = 0
-    a_end, b_end = (a_sizes[0], b_sizes[0]) if a else (0, 0)
-    while i < len(a):
-        links.append(a[i] << 32 | b[j])
-        step_a, step_b = a_end <= b_end, b_end <= a_end
-        if step_a:
-            i += 1
-            a_end += a_sizes[i] if i < len(a) else 0
-        if step_b:
-            j += 1
-            b_end += b_sizes[j] if j < len(b) else 0
-        if step_a and step_b:
-            groups.append(",".join(map(str, a[a_from:i])) + "|" + ",".join(map(str, b[b_from:j])))
-            a_from, b_from = i, j
-    return Aligned(len(a), len(b), len(groups), ";".join(groups), links)
+    """The tokens of some parts of text, by both tokenizers; a part whose bytes a tokenizer doesn't keep has none."""
+
+    n_a: np.ndarray
+    n_b: np.ndarray
+    n_groups: np.ndarray
+    n_links: np.ndarray
+    groups: list[bytes | None]  # a1,a2|b1;a3|b2,b3; with None for a part without tokens
+    links: np.ndarray  # pairs of ids, the first id in the upper 32 bits, part after part
+
+
+def align(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray, part_ends: np.ndarray) -> Aligned:
+    """Groups and links of two token lists that cover the same bytes, and where tokens of both end with each part."""
+    # Between two neighbouring token ends, whichever side they are of, lies one link.
+    ends = np.union1d(a_ends, b_ends)
+    links = a[np.searchsorted(a_ends, ends)] << 32 | b[np.searchsorted(b_ends, ends)]
+    group_ends = np.intersect1d(a_ends, b_ends, assume_unique=True)
+
+    # Tokens in the order they are written: by group, those of a first.
+    group = np.concatenate([np.searchsorted(group_ends, a_ends), np.searchsorted(group_ends, b_ends)])
+    order = np.argsort(group, kind="stable")
+    last = np.concatenate([np.isin(a_ends, group_ends), np.isin(b_ends, group_ends)])[order]
+    of_b = order >= len(a)
+    marks = np.where(last, np.where(of_b, ";", "|"), ",").tolist()
+    written = "".join([f"{i}{mark}" for i, mark in zip(np.concatenate([a, b])[order].tolist(), marks, strict=True)])
+
+    n_a, n_b, n_groups, n_links = (np.diff(np.searchsorted(e, part_ends, "right"), prepend=0) for e in (a_ends, b_ends, group_ends, ends))
+    groups, at = written.encode().split(b";"), 0
+    of_part = []
+    for n in n_groups.tolist():
+        of_part.append(b";".join(groups[at:at + n]) + b";")
+        at += n
+    return Aligned(n_a, n_b, n_groups, n_links, of_part, links)
 
 
 class Tokenizers:
@@ -97,14 +103,25 @@ class Tokenizers:
         self.b = sentencepiece.SentencePieceProcessor(model_file=model)
         self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
                         for i, p in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
-
-    def align(self, parts: list[str]) -> Iterator[Aligned | None]:
-        """For each part, which starts with a space; None where the bytes of its tokens aren't its own."""
-        for part, b in zip(parts, self.b.encode([part[1:] for part in parts], num_threads=1), strict=True):
-            body, a = part.encode(), self.a.encode_ordinary(part)
-            a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-            same = b"".join(a_parts) == body == b"".join(b_parts)
-            yield align(a, b, list(map(len, a_parts)), list(map(len, b_parts))) if same else None
+        self.a_sizes = np.zeros(max(self.a_bytes) + 1, np.int64)
+        self.a_sizes[list(self.a_bytes)] = list(map(len, self.a_bytes.values()))
+        self.b_sizes = np.array(list(map(len, self.b_bytes)), np.int64)
+
+    def align(self, parts: list[str]) -> Aligned:
+        """The tokens of each part, which starts with a space."""
+        a = [self.a.encode_ordinary(part) for part in parts]
+        b = self.b.encode([part[1:] for part in parts], num_threads=1)
+        kept = [b"".join([self.a_bytes[i] for i in x]) == part.encode() == b"".join([self.b_bytes[i] for i in y])
+                for part, x, y in zip(parts, a, b, strict=True)]
+        a_ids, b_ids = (np.array([i for ids, k in zip(side, kept, strict=True) if k for i in ids], np.int64) for side in (a, b))
+        sizes = np.array([len(part.encode()) for part, k in zip(parts, kept, strict=True) if k], np.int64)
+        found = align(a_ids, b_ids, np.cumsum(self.a_sizes[a_ids]), np.cumsum(self.b_sizes[b_ids]), np.cumsum(sizes))
+        if all(kept):
+            return found
+        groups, at = iter(found.groups), np.flatnonzero(kept)
+        numbers = np.zeros((4, len(parts)), np.int64)
+        numbers[:, at] = found[:4]
+        return Aligned(*numbers, [next(groups) if k else None for k in kept], found.links)
 
 
 @cache
@@ -141,52 +158,70 @@ class Run:
     def forget(self) -> None:
         """Drop the parts of text met so far; only between runs."""
         self.numbers: dict[str, int] = {}
-        self.known: list[Aligned | None] = []
-        self.kept_chars = 0
+        self.new: list[str] = []  # the last parts met, not encoded yet
+        self.new_chars = self.kept_chars = 0
+        self.groups: list[bytes | None] = []
+        self.counts = [array("q") for _ in range(4)]  # n_a, n_b, n_groups and n_links of each part
+        self.links = array("q")
 
     def clear(self) -> None:
-        self.keys, self.places, self.digests, self.chars = [], [], [], 0
+        self.keys, self.places, self.chars = [], [], 0
 
     def add(self, key: object, text: str | None) -> None:
         parts = _CUT.split(" " + text) if text else []
         if new := list(set(parts).difference(self.numbers)):
-            self.numbers.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.known += self.tokenizers.align(new)
-            self.kept_chars += sum(map(len, new))
-        places = [self.numbers[p] for p in parts]
-        found = [self.known[i] for i in places]
-        if None in found:
-            places, found = [], []
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new)), strict=True))
+            self.new += new
+            self.new_chars += sum(map(len, new))
+            if self.new_chars >= NEW_CHARS:
+                self.encode()
         self.keys.append(key)
-        self.places.append(np.array(places, np.int64))
-        self.digests.append(hashlib.sha256(";".join([f.groups for f in found]).encode()).hexdigest() if found else "")
+        self.places.append(np.fromiter(map(self.numbers.__getitem__, parts), np.int64, len(parts)))
         self.chars += len(text or "")
 
-    def finish(self, radix_parts: int) -> tuple[dict[int, bytes], dict[str, list], bytes]:
-        """Sorted pairs by radix part; the documents' numbers; and which pairs each document holds how often."""
+    def encode(self) -> None:
+        """Encode the new parts, many in one call, as each call costs as much as hundreds of words."""
+        if self.new:
+            found = self.tokenizers.align(self.new)
+            for kept, some in zip([*self.counts, self.links], [*found[:4], found.links], strict=True):
+                kept.frombytes(some.astype(np.int64).tobytes())
+            self.groups += found.groups
+        self.kept_chars += self.new_chars
+        self.new, self.new_chars = [], 0
+
+    def finish(self, radix_parts: int) -> tuple[dict[int, bytes], dict[str, list], list[str], bytes]:
+        """Sorted pairs by radix part; the documents' numbers and digests; and which pairs each document holds how often."""
+        self.encode()
+        digests = []
+        for i, place in enumerate(self.places):
+            groups = [self.groups[p] for p in place.tolist()]
+            if None in groups:
+                self.places[i], groups = place[:0], []
+            digests.append(hashlib.sha256(b"".join(groups)[:-1]).hexdigest() if groups else "")
+
         sizes = np.array([len(p) for p in self.places])
         used, place = np.unique(np.concatenate(self.places), return_inverse=True)
-        known = [self.known[i] for i in used]
         document = np.repeat(np.arange(len(sizes)), sizes)
+        counts = [np.array(c, np.int64) for c in self.counts]
 
-        def total(of_part: list[int]) -> np.ndarray:
-            sums = np.append(0, np.cumsum(np.array(of_part, np.int64)[place]))
+        def total(of_part: np.ndarray) -> np.ndarray:
+            sums = np.append(0, np.cumsum(of_part[used][place]))
             ends = np.cumsum(sizes)
             return sums[ends] - sums[ends - sizes]
 
-        numbers = {"n_a": total([k.n_a for k in known]), "n_b": total([k.n_b for k in known]), "n_groups": total([k.n_groups for k in known]),
-                   "n_links": total([len(k.links) for k in known])}
+        numbers = dict(zip(("n_a", "n_b", "n_groups", "n_links"), map(total, counts), strict=True))
 
         # Pairs by radix part, then by first and second id.
-        links = np.array([pair for k in known for pair in k.links], np.int64)
+        link_counts = counts[3][used]
+        firsts = np.cumsum(link_counts) - link_counts
+        starts = (np.cumsum(counts[3]) - counts[3])[used]
+        links = np.array(self.links, np.int64)[np.repeat(starts - firsts, link_counts) + np.arange(link_counts.sum())]
         pairs, link = np.unique(links, return_inverse=True)
         part = (pairs >> 32) % radix_parts
         order = np.lexsort((pairs, part))
         pairs, part, link = pairs[order], part[order], np.argsort(order)[link]
 
         # Every document's distinct pairs, with how many links each has there.
-        link_counts = np.array([len(k.links) for k in known], np.int64)
-        firsts = np.cumsum(link_counts) - link_counts
         repeats = link_counts[place]
         inside = np.arange(repeats.sum()) - np.repeat(np.cumsum(repeats) - repeats, repeats)
         held = np.repeat(document, repeats) * (len(pairs) + 1) + link[np.repeat(firsts[place], repeats) + inside]
@@ -195,7 +230,7 @@ class Run:
         documents = np.bincount(pair, minlength=len(pairs))
         cuts = np.searchsorted(part, np.arange(radix_parts + 1))
         runs = {p: _pack(pairs[lo:hi], documents[lo:hi]) for p, (lo, hi) in enumerate(zip(cuts, cuts[1:])) if lo < hi}
-        return runs, numbers, _pack(np.bincount(holder, minlength=len(sizes)), pair, n_links)
+        return runs, numbers, digests, _pack(np.bincount(holder, minlength=len(sizes)), pair, n_links)
 
 
 def merge(runs: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -240,12 +275,12 @@ def written_runs(docs: DataFrame, ranks: str, model: str, key: str = "doc_id", t
 
         def finish() -> pa.RecordBatch:
             nonlocal number
-            runs, numbers, held = run.finish(radix_parts)
+            runs, numbers, digests, held = run.finish(radix_parts)
             empty = [None] * len(runs)
             made = pa.RecordBatch.from_arrays(
                 [pa.array([number] * (len(runs) + 1), pa.int64()), pa.array([*runs, None], pa.int32()), pa.array([*runs.values(), held], pa.binary()),
                  pa.array([*empty, run.keys], pa.list_(key_type)), *[pa.array([*empty, n.tolist()], pa.list_(pa.int64())) for n in numbers.values()],
-                 pa.array([*empty, run.digests], pa.list_(pa.string()))],
+                 pa.array([*empty, digests], pa.list_(pa.string()))],
                 ["run", "radix", "data", "keys", *numbers, "groups_sha256"])
             number += 1
             run.clear()

@@ -5,7 +5,7 @@ from itertools import accumulate, takewhile
 
 import pytest
 
-from eventlake.llm.token_alignment import align_documents, aligned_documents, merged_pairs, pair_counts, written_runs
+from eventlake.llm.token_alignment import Run, Tokenizers, align_documents, aligned_documents, merged_pairs, pair_counts, written_runs
 from tests.conftest import tables
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -85,3 +85,19 @@ def test_no_documents_give_no_rows(spark):
     folder = os.environ["TOKENIZER_DIR"]
     runs = written_runs(documents(spark, ["a"]).limit(0), folder + "/byte_bpe_50k.tiktoken", folder + "/piece_bpe_32k.model")
     assert align_documents(runs, merged_pairs(runs)).count() == 0
+
+
+def test_new_words_of_many_documents_are_encoded_together():
+    calls = []
+
+    class Counted(Tokenizers):
+        def align(self, parts):
+            calls.append(len(parts))
+            return super().align(parts)
+
+    folder = os.environ["TOKENIZER_DIR"]
+    run = Run(Counted(folder + "/byte_bpe_50k.tiktoken", folder + "/piece_bpe_32k.model"))
+    for i in range(50):
+        run.add(i, prose(i, 60))
+    run.finish(7)
+    assert len(calls) == 1

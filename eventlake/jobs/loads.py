insert_if_absent: shuffle ids, not whole rows, to find what is new

Symptom: insert_if_absent took a little more CPU per row as data grew (power 1.06 of the input) and shuffled every new row twice, 118 MB for 800,000 raw rows.
Evidence: all columns of the new rows were sorted, grouped and shuffled by raw_id only to find repeated ids; with 8 million raw rows that sort took up to 403 MB in a task.
Fix: the id column alone shows whether an id repeats, and rows are grouped only if one does. Ids held above the position are kept as bitmaps, which are small enough to send to every task.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 730 -> 629 s, shuffle 2.05 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.10 GB, longest task 46 -> 36 s, peak JVM execution memory of a task 268 -> 185 MB; at 6 GB of input CPU 2550 -> 2081 s, shuffle 12.80 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 6.84 -> 6.85 GB, longest task 55 -> 50 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 690 -> 628 s, shuffle 2.05 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 1.08 -> 1.10 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 import time
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +25,8 @@ from eventlake.operators.order_stats import lower_median
 from eventlake.plans import erasure as erasing
 from eventlake.plans.chunks import chunk_plan, id_window
 from eventlake.plans.load import (
-    LoadBlocked, TypedTable, high_water_mark, highest_id, incremental_load as run_load, insert_absent,
-    rebuild, run_summary,
+    LoadBlocked, TypedTable, high_water_mark, highest_id, ids_are_unique, incremental_load as run_load,
+    insert_absent, rebuild, run_summary,
 )
 from eventlake.plans.loaded_ids import LoadedIds
 from eventlake.plans.position import PositionStore
@@ -133,8 +133,10 @@ def insert_if_absent(spark, tables_dir):
     """Parse raw rows above the position and append those whose raw_id the typed table lacks."""
     ws = workspace(spark, tables_dir, "insert-absent")
     p = ws.positions.position()
-    new = silver.silver_events(ws.raw.where(F.col("id") > F.lit(p)))
-    write_silver(insert_absent(new, ws.typed, lo=p), ws.typed.path)
+    raw = ws.raw.where(F.col("id") > F.lit(p))
+    # As bitmaps, the ids held above the position are small enough for every task, so the new rows aren't shuffled to find them.
+    held = replace(ws.typed, base=ws.typed.base.where(F.col("raw_id") > F.lit(p)), index=LoadedIds(spark, f"{ws.root}/loaded_ids"))
+    write_silver(insert_absent(silver.silver_events(raw), held, lo=p, unique=ids_are_unique(raw)), ws.typed.path)
     return _added(ws)
 
 

@@ -95,17 +95,28 @@ class LoadReport:
     failed_chunk: int | None = None
 
 
-def insert_absent(new: DataFrame, table: TypedTable, lo: int | None = None, hi: int | None = None) -> DataFrame:
+def insert_absent(new: DataFrame, table: TypedTable, lo: int | None = None, hi: int | None = None,
+                  unique: bool = False) -> DataFrame:
     """New silver rows whose raw_id the table lacks; one row per raw_id.
 
     The existing side is cut to the batch's id range, so only the matching
-    slice of the typed table is scanned and shuffled.
+    slice of the typed table is scanned and shuffled. With `unique`, the caller
+    knows that no raw_id is in `new` twice, and the rows needn't be shuffled to
+    find that out.
     """
+    if not unique:
+        new = new.dropDuplicates(["raw_id"])
     if table.index is not None:
         table.index.refresh(table.parts())
-        return table.index.absent(new.dropDuplicates(["raw_id"]), lo, hi).select(*SILVER_COLUMNS)
+        return table.index.absent(new, lo, hi).select(*SILVER_COLUMNS)
     held = table.raw_ids(lo, hi)
-    return new.dropDuplicates(["raw_id"]).join(held, "raw_id", "left_anti").select(*SILVER_COLUMNS)
+    return new.join(held, "raw_id", "left_anti").select(*SILVER_COLUMNS)
+
+
+def ids_are_unique(raw: DataFrame) -> bool:
+    """True when no id is in `raw` twice. Only the id column is read and shuffled."""
+    most = raw.groupBy("id").count().agg(F.max("count")).first()[0]
+    return most is None or most == 1
 
 
 def _skip(df: DataFrame, skip_ids: Iterable[int] | DataFrame | None) -> DataFrame:

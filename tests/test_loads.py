@@ -13,13 +13,14 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from eventlake.jobs import loads
 from eventlake.operators.silver import silver_events
 from eventlake.plans.chunks import chunk_plan
 from eventlake.plans.load import LoadBlocked, TypedTable, incremental_load, invalid_raw_ids, insert_absent, run_summary
 from eventlake.plans.position import PositionStore
 from eventlake.schema import RAW_SCHEMA, SILVER_COLUMNS, TYPED_COLUMNS
 from eventlake.session import new_run_dir
-from eventlake.sources.tables import write_silver
+from eventlake.sources.tables import CHECKPOINT_SCHEMA, write_silver
 
 BAD = {17, 25}
 T0 = dt.datetime(2026, 6, 1)
@@ -98,6 +99,28 @@ def test_insert_absent_keeps_existing_rows(spark, setup):
     assert got == [i for i in range(11, 31) if i not in BAD]
 
 
+@pytest.mark.parametrize("repeated", [False, True])
+def test_merge_shuffles_new_rows_by_id_only_when_an_id_repeats(spark, setup, tmp_path, monkeypatch, repeated):
+    raw, table, _ = setup
+    odd = spark.createDataFrame([(31, T0, None), (32, None, ""), (None, T0, payload(33))], RAW_SCHEMA)
+    raw = raw.unionByName(odd)
+    if repeated:
+        raw = raw.unionByName(raw.where("id IN (9, 12, 17, 20)"))
+    held = table.base.unionByName(silver_events(raw.where("id = 20")).select(*TYPED_COLUMNS).withColumn("page", F.lit("/as-held")))
+    for name, rows in (("raw_events", raw), ("web_events", held), ("etl_checkpoint", spark.createDataFrame([(1, 10, T0)], CHECKPOINT_SCHEMA))):
+        rows.write.parquet(f"{tmp_path}/{name}.parquet")
+    plans = []
+
+    def noted(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write_silver(rows, path)
+
+    monkeypatch.setattr(loads, "write_silver", noted)
+    added = loads.insert_if_absent(spark, str(tmp_path))
+    assert sorted(r.raw_id for r in added.collect()) == [i for i in range(11, 31) if i not in BAD | {20}]
+    assert ("hashpartitioning(raw_id" in plans[0]) == repeated
+
+
 def test_chunk_plan_and_summary(setup):
     raw, table, positions = setup
     plan = [(r.chunk, r.from_id, r.to_id, r.rows, r.bad_rows) for r in chunk_plan(raw, 10, 30, step=5).collect()]

silver_stream_load: stage valid and bad rows of a batch apart

Symptom: silver_stream_load read 4.0 million rows to load 800,000, and used 4.12 times its input in disk when projected to 30 GB.
Evidence: every parsed row was stored with its payload, and the stored batch was read whole three times: for its id range, for its bad rows and for its valid rows.
Fix: valid and bad rows go to folders of their own, so the quarantine reads only bad rows and the typed table only valid ones. Only bad rows keep their payload, which no other step needs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 914 -> 766 s, shuffle 2.16 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.02 GB, longest task 47 -> 35 s, peak JVM execution memory of a task 226 -> 268 MB; at 6 GB of input CPU 2831 -> 2652 s, shuffle 12.99 -> 12.97 GB, spill 0.00 -> 0.00 GB, read 20.51 -> 12.33 GB, longest task 66 -> 59 s, peak JVM execution memory of a task 218 -> 403 MB; with hot keys, at 1 GB of input CPU 626 -> 643 s, shuffle 2.17 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 3.38 -> 2.02 GB, longest task 31 -> 30 s, peak JVM execution memory of a task 226 -> 268 MB.

@@ -2,9 +2,9 @@
 
 A micro-batch takes files up to a number of bytes, so a first start over a
 large table makes many batches. Each is parsed once, into a table on shared
-storage that the batch's other steps read and that is deleted with its end; bad rows go to the quarantine
-with their rules, valid rows whose raw_id the typed table lacks are appended
-by event month. A replayed batch (after a crash between the write and the
+storage that holds valid and bad rows apart and is deleted with the batch's
+end. Bad rows go to the quarantine with their rules, valid rows whose raw_id
+the typed table lacks are appended by event month. A replayed batch (after a crash between the write and the
 commit of the stream's offsets) meets the anti join and adds nothing. No late
 event is dropped: there is no watermark, rows are placed by event time.
 """
@@ -24,6 +24,8 @@ from eventlake.sources.tables import delete_own, write_silver
 BATCH_BYTES = 32 * 2**30
 TASK_BYTES = "16MB"  # of raw files; parsing takes long for their size, so Spark's default would leave cores idle
 
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class BatchRejected(RuntimeError):
     """A strict micro-batch held rows that break the schema."""
@@ -42,19 +44,34 @@ def raw_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
     return r.parquet(source_dir)
 
 
+def _staged(checked: DataFrame, path: str) -> DataFrame:
+    """The checked rows, written to `path` with `bad` rows in a folder apart, so each row is read by the one step that needs it.
+
+    Only bad rows keep their payload, for the quarantine.
+    """
+    spark = checked.sparkSession
+    rows = checked.withColumn("bad", F.size("violations") > 0).withColumn("payload", F.when(F.col("bad"), F.col("payload")))
+    writers = spark.conf.get(OPEN_WRITERS)
+    spark.conf.set(OPEN_WRITERS, 2)  # both folders are written at once; otherwise each task would sort its rows first
+    try:
+        rows.write.partitionBy("bad").parquet(path)
+    finally:
+        spark.conf.set(OPEN_WRITERS, writers)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def load_batch(batch: DataFrame, table: TypedTable, quarantine_path: str | None, strict: bool = False) -> None:
     """Validate one batch of raw rows and append it; see the module notes."""
     spark = batch.sparkSession  # the stream's own, so this setting holds for no other query
     spark.conf.set("spark.sql.files.maxPartitionBytes", TASK_BYTES)
     stage = new_run_dir(spark, "stream-batch")
     try:
-        typed_and_checked(batch).write.parquet(stage)
-        checked = spark.read.parquet(stage)
+        checked = _staged(typed_and_checked(batch), stage)
         lo, hi = checked.agg(F.min("raw_id"), F.max("raw_id")).first()
         if lo is None:
             return
         lo -= 1  # the batch's ids lie in (lo, hi]; only that slice of each table is read
-        bad = checked.where(F.size("violations") > 0)
+        bad = checked.where("bad")
         if quarantine_path is not None:
             rules = F.array_sort(F.array_distinct(F.col("violations.rule")))
             append_quarantine(spark, bad.select("raw_id", "received_at", "payload", rules.alias("rules")),
@@ -62,7 +79,7 @@ def load_batch(batch: DataFrame, table: TypedTable, quarantine_path: str | None,
         if strict and (n := bad.count()):
             raise BatchRejected(f"{n} raw rows with ids from {lo + 1} to {hi} break the schema; "
                                 f"see {quarantine_path or 'their schema violations'}")
-        write_silver(insert_absent(valid_rows(checked), table, lo, hi), table.path)
+        write_silver(insert_absent(valid_rows(checked.where("NOT bad")), table, lo, hi), table.path)
     finally:
         delete_own(spark, stage)
 

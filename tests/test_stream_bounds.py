@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.jobs.loads import workspace
 from eventlake.operators.order_stats import with_row_number
-from eventlake.operators.silver import silver_events, typed_and_checked
+from eventlake.operators.silver import bad_rows, silver_events, typed_and_checked
+from eventlake.plans.quarantine import read_quarantine
 from eventlake.session import shared_dir
 from eventlake.sources.tables import read_raw
+from eventlake.streaming import silver_stream
 from eventlake.streaming.ingest import start_file_ingest
 from eventlake.streaming.silver_stream import raw_stream, start_silver_stream
 
@@ -48,6 +52,32 @@ def test_a_first_start_makes_several_batches_and_keeps_the_clean_ones(spark, tmp
     assert [f for f in os.listdir(shared_dir(spark).removeprefix("file:")) if "stream-batch" in f] == stages
 
 
+def test_valid_and_bad_rows_of_a_batch_are_read_apart(spark, tmp_path, monkeypatch):
+    ws = workspace(spark.newSession(), TABLES, "apart", str(tmp_path / "home"))
+    # Made up for the test: payloads that are missing, empty or broken, and rows that arrive twice.
+    odd = ws.spark.createDataFrame([(10**6, None, None), (10**6 + 1, None, ""), (10**6 + 2, None, "{broken")], ws.raw.schema)
+    raw = ws.raw.unionByName(odd).unionByName(odd).unionByName(ws.raw.where("id % 7 = 0"))
+    plans = []
+
+    def noted(step):
+        def run(*args):
+            plans.extend(arg._jdf.queryExecution().executedPlan().toString() for arg in args if isinstance(arg, DataFrame))
+            return step(*args)
+        return run
+
+    for step in (silver_stream.insert_absent, silver_stream.append_quarantine):
+        monkeypatch.setattr(silver_stream, step.__name__, noted(step))
+    silver_stream.load_batch(raw, ws.typed, ws.quarantine_path)
+    # Folders of the other kind aren't opened.
+    assert [re.search(r"PartitionFilters: \[isnotnull\(bad#\d+\), (NOT )?bad#", plan)[1] for plan in plans] == [None, "NOT "]
+
+    def rows(frame):
+        return sorted(map(tuple, frame.select(sorted(frame.columns)).collect()), key=str)
+
+    assert rows(ws.typed.appended()) == rows(silver_events(ws.raw).join(ws.typed.base.select("raw_id"), "raw_id", "left_anti"))
+    assert rows(read_quarantine(ws.spark, ws.quarantine_path)) == rows(bad_rows(ws.raw.unionByName(odd)))
+
+
 def test_ids_are_dense_over_batches_of_many_files(spark, tmp_path):
     ws = workspace(spark, TABLES, "ingest", str(tmp_path / "home"))
     landing, raw = f"{ws.root}/landing", f"{ws.root}/raw"

@@ -78,6 +78,17 @@ def test_valid_and_bad_rows_of_a_batch_are_read_apart(spark, tmp_path, monkeypat
     assert rows(read_quarantine(ws.spark, ws.quarantine_path)) == rows(bad_rows(ws.raw.unionByName(odd)))
 
 
+@pytest.mark.parametrize("ids", [[5, None, -3, 9, 9], [None], []])
+def test_the_id_range_of_a_batch_is_known_once_it_is_written(spark, tmp_path, ids):
+    ws = workspace(spark.newSession(), TABLES, "range", str(tmp_path / "home"))
+    raw = ws.spark.createDataFrame([(i, None, "{}") for i in ids], ws.raw.schema)
+    staged, lowest, highest = silver_stream._staged(typed_and_checked(raw), str(tmp_path / "stage"))
+    assert (lowest, highest) == ((-3, 9) if 5 in ids else (None, None))
+    assert staged.count() == len(ids)
+    silver_stream.load_batch(raw.where("id IS NULL"), ws.typed, ws.quarantine_path)  # without ids there is nothing to load
+    assert ws.typed.appended().count() == 0 == read_quarantine(ws.spark, ws.quarantine_path).count()
+
+
 def test_ids_are_dense_over_batches_of_many_files(spark, tmp_path):
     ws = workspace(spark, TABLES, "ingest", str(tmp_path / "home"))
     landing, raw = f"{ws.root}/landing", f"{ws.root}/raw"
